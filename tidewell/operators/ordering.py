@@ -112,3 +112,27 @@ def order_by_list(df: DataFrame, key: str, labels: list[str], name: str = "posit
 def is_empty(df: DataFrame) -> bool:
     """Whether ``df`` has no rows, reading at most one."""
     return df.isEmpty()
+
+
+def prefix_sums(df: DataFrame, order_col: str, value_cols: list[str], inclusive: bool = True) -> DataFrame:
+    """Add running totals of ``value_cols`` in ascending ``order_col`` (unique) order.
+
+    Adds ``<c>_cum`` (through the row) or, with ``inclusive=False``,
+    ``<c>_before`` (strictly before it). Rows are range-partitioned on the
+    order, totals run inside each partition, and one offset row per
+    partition (a bound set by the partition count, not the data) is
+    broadcast to shift them into global totals.
+    """
+    ranged = cut_lineage(df.repartitionByRange(F.col(order_col)).withColumn("_part", F.spark_partition_id()))
+    upto = 0 if inclusive else -1
+    w = Window.partitionBy("_part").orderBy(order_col).rowsBetween(Window.unboundedPreceding, upto)
+    suffix = "cum" if inclusive else "before"
+    local = ranged.withColumns({f"_{c}_local": F.coalesce(F.sum(c).over(w), F.lit(0)) for c in value_cols})
+    totals = ranged.groupBy("_part").agg(*[F.sum(c).alias(f"_{c}_total") for c in value_cols])
+    before = Window.orderBy("_part").rowsBetween(Window.unboundedPreceding, -1)
+    offsets = totals.select(
+        "_part", *[F.coalesce(F.sum(f"_{c}_total").over(before), F.lit(0)).alias(f"_{c}_offset") for c in value_cols]
+    )
+    joined = local.join(F.broadcast(offsets), "_part")
+    out = joined.withColumns({f"{c}_{suffix}": F.col(f"_{c}_local") + F.col(f"_{c}_offset") for c in value_cols})
+    return out.drop("_part", *[f"_{c}_local" for c in value_cols], *[f"_{c}_offset" for c in value_cols])
