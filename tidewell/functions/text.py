@@ -19,8 +19,12 @@ def join_text(title: Column | str, body: Column | str, sep: str = ". ") -> Colum
 
 
 def percent(part: Column | str, whole: Column | str, places: int = 2) -> Column:
-    """``100 * part / whole`` rounded half-to-even; NULL when ``whole`` is 0 or NULL."""
-    return F.bround(F.try_divide(_col(part).cast("double"), _col(whole)) * 100, places)
+    """``100 * part / whole`` rounded half-to-even; NULL when ``whole`` is 0 or NULL.
+
+    The product is taken before the division, so the rounding sees the
+    correctly rounded quotient (1 of 32 gives 3.12, 1 of 160 gives 0.62).
+    """
+    return F.bround(F.try_divide(_col(part).cast("double") * 100.0, _col(whole).cast("double")), places)
 
 
 def threshold_flag(c: Column | str, threshold: float, inclusive: bool = False) -> Column:

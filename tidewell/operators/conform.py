@@ -127,9 +127,10 @@ def conform_flights(raw: DataFrame, per_file_flag_limit: int = 2_000_000) -> Dat
     """Map raw export rows onto the canonical flight columns plus lineage.
 
     One output row per input row; copies are kept. A frame that already has the
-    canonical ``fl_date`` column is returned unchanged. A plain delay column that
-    is NULL in every row of a source file means that file lacks it, and the
-    ``..._minutes`` column is read instead for that file. The per-file flags are
+    canonical ``fl_date`` column is returned unchanged. A plain delay column
+    with no readable number in any row of a source file (only NULL or junk
+    such as ``NA``) means that file lacks it, and the ``..._minutes`` column is
+    read instead for that file. The per-file flags are
     one row per source file; they are broadcast only after their size is checked.
     """
     if "fl_date" in raw.columns and "source_path" not in raw.columns:
@@ -154,7 +155,8 @@ def conform_flights(raw: DataFrame, per_file_flag_limit: int = 2_000_000) -> Dat
             raise ValueError(f"required column {target!r} missing: none of {list(plain + minutes)}")
         delay_inputs[target] = (p, m)
         if p is not None and m is not None:
-            flag_exprs.append(F.max(F.col(f"`{p}`").isNotNull()).alias(f"_has_{target}"))
+            readable = _double(F.col(f"`{p}`"), _dtype(raw, p)).isNotNull()
+            flag_exprs.append(F.max(readable).alias(f"_has_{target}"))
 
     df = raw
     if flag_exprs:

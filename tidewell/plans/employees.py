@@ -16,14 +16,13 @@ import time
 from pyspark import StorageLevel
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
-from pyspark.sql.types import StructType
 
 from tidewell.operators.ordering import with_position
 from tidewell.plans.runs import RUN_LOG_SCHEMA
 from tidewell.session import new_work_dir
 from tidewell.sources.files import append_jsonl, read_csv, read_text_csv, write_text_csv
 
-ROSTER_SCHEMA = StructType.fromDDL(
+ROSTER_SCHEMA = (
     "emp_id BIGINT, age INT, salary DOUBLE, department STRING, join_date DATE, performance_score DOUBLE"
 )
 # Departments whose mean salary is above this are reported.

@@ -19,7 +19,6 @@ from pyspark.ml.regression import GBTRegressor, LinearRegression, RandomForestRe
 from pyspark.ml.tuning import CrossValidator
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
-from pyspark.sql.types import StructType
 
 from tidewell.ml import features as feat
 from tidewell.ml import metrics
@@ -39,7 +38,7 @@ BOOSTING_ROUNDS = 50
 GRID = [(0.01, 0.0), (0.01, 0.5), (0.1, 0.0), (0.1, 0.5)]
 GRID_FOLDS = 3
 REQUIRED = ["features_vector", "arr_delay", "is_delayed", "year"]
-RUN_SCHEMA = StructType.fromDDL(
+RUN_SCHEMA = (
     "run_id STRING, task STRING, model STRING, name STRING, value DOUBLE, data_version BIGINT"
 )
 

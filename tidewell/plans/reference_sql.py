@@ -1,20 +1,14 @@
 """Reference SQL of the jobs, in DuckDB dialect over the raw tables registered as views.
 
-Each ``sql/<name>.sql`` file states what the job of that name returns; the
-tests run it next to the job and compare the rows.
+Each statement states what the job of that name returns; the tests run it
+next to the job and compare the rows.
 """
 
 from __future__ import annotations
 
-from importlib import resources
+from tidewell.plans.flights_sql import FLIGHT_SQL
+from tidewell.plans.other_sql import OTHER_SQL
 
 
 def reference_sql() -> dict[str, str]:
-    folder = resources.files("tidewell.plans") / "sql"
-    if not folder.is_dir():
-        return {}
-    return {
-        entry.name[: -len(".sql")]: entry.read_text(encoding="utf-8")
-        for entry in folder.iterdir()
-        if entry.name.endswith(".sql")
-    }
+    return {**FLIGHT_SQL, **OTHER_SQL}

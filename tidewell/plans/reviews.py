@@ -12,16 +12,16 @@ from __future__ import annotations
 from pyspark.ml import PipelineModel
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
-from pyspark.sql.types import StructType
 
 from tidewell.functions import join_text, polarity_rating
 from tidewell.ml import text as text_ml
 from tidewell.operators.ordering import sequence_ids
-from tidewell.session import new_work_dir
+from tidewell.session import ddl_names, new_work_dir
 from tidewell.sources.files import read_text_csv, write_text_csv
 
-LABELLED_SCHEMA = StructType.fromDDL("line_no BIGINT, label INT, title STRING, content STRING")
-REVIEW_SCHEMA = StructType.fromDDL(
+LABELLED_SCHEMA = (
+    "line_no BIGINT, label INT, title STRING, content STRING")
+REVIEW_SCHEMA = (
     "review_id BIGINT, user_id BIGINT, product_category STRING, text STRING, rating INT, timestamp TIMESTAMP"
 )
 # Product categories a review is assigned to.
@@ -85,7 +85,7 @@ def review_sequence_ids(spark: SparkSession, data_dir: str) -> DataFrame:
 def review_csv_roundtrip(spark: SparkSession, data_dir: str) -> DataFrame:
     """Labelled reviews written to headerless CSV and read back with their names and types."""
     path = new_work_dir(spark, "labelled-csv")
-    write_text_csv(labelled_reviews(spark, data_dir).select(*LABELLED_SCHEMA.fieldNames()), path)
+    write_text_csv(labelled_reviews(spark, data_dir).select(*ddl_names(LABELLED_SCHEMA)), path)
     return read_text_csv(spark, path, LABELLED_SCHEMA)
 
 

@@ -4,14 +4,13 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
-from pyspark.sql.types import StructType
 
 from tidewell.functions import default_label
 from tidewell.operators.ordering import order_by_list
-from tidewell.session import new_work_dir
+from tidewell.session import ddl_names, new_work_dir
 from tidewell.sources.files import append_jsonl, read_jsonl
 
-RUN_LOG_SCHEMA = StructType.fromDDL(
+RUN_LOG_SCHEMA = (
     "line_no BIGINT, experiment STRING, optimize BOOLEAN, hdfs_url STRING, shuffle_partitions BIGINT, "
     "repartition BIGINT, duration_sec DOUBLE, driver_ram_delta_mb DOUBLE, result_rows BIGINT, ts_utc STRING"
 )
@@ -46,7 +45,7 @@ def run_history_latest(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def run_log_jsonl_roundtrip(spark: SparkSession, data_dir: str) -> DataFrame:
     """The run log appended to a JSON-lines log in two appends and read back with its schema."""
-    log = spark.read.parquet(f"{data_dir}/run_log.parquet").select(*RUN_LOG_SCHEMA.fieldNames())
+    log = spark.read.parquet(f"{data_dir}/run_log.parquet").select(*ddl_names(RUN_LOG_SCHEMA))
     cut = log.agg(F.percentile_approx("line_no", 0.5)).first()[0]
     path = new_work_dir(spark, "run-log")
     append_jsonl(log.where(F.col("line_no") < cut), path)

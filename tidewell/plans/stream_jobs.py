@@ -8,7 +8,6 @@ beside its output, and returns what it wrote.
 from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
-from pyspark.sql.types import StructType
 
 from tidewell.plans.reviews import save_sentiment_model
 from tidewell.session import new_work_dir
@@ -16,7 +15,7 @@ from tidewell.streaming import jobs
 from tidewell.streaming.decode import decode_messages
 
 TOPIC_FILE = "review_messages.parquet"
-SCORED_SCHEMA = StructType.fromDDL(
+SCORED_SCHEMA = (
     "seq BIGINT, arrived_at TIMESTAMP, review_id BIGINT, text STRING, rating INT, event_time TIMESTAMP, "
     "sentiment STRING, confidence DOUBLE"
 )

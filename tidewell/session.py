@@ -63,3 +63,8 @@ def cut_lineage(df: DataFrame) -> DataFrame:
     """
     shared_dir(df.sparkSession)
     return df.checkpoint(eager=True)
+
+
+def ddl_names(ddl: str) -> list[str]:
+    """Column names of a flat ``name TYPE, ...`` schema string."""
+    return [part.split()[0] for part in ddl.split(",") if part.strip()]

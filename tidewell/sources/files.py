@@ -22,12 +22,15 @@ CSV_WRITE_OPTIONS = {
     "emptyValue": '""',
     "encoding": "UTF-8",
 }
+# On read, an unquoted empty field becomes this marker (then NULL) while a
+# quoted empty field stays the empty string.
+NULL_MARKER = "\ue000null\ue000"
 CSV_READ_OPTIONS = {
     "quote": '"',
     "escape": '"',
     "ignoreLeadingWhiteSpace": "false",
     "ignoreTrailingWhiteSpace": "false",
-    "nullValue": "",
+    "nullValue": NULL_MARKER,
     "multiLine": "true",
     "encoding": "UTF-8",
     "mode": "FAILFAST",

@@ -20,7 +20,6 @@ from collections.abc import Callable
 from pyspark.ml import PipelineModel
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
-from pyspark.sql.types import StructType
 
 from tidewell.functions import bucket_start, percent
 from tidewell.ml.text import predict_sentiment
@@ -28,7 +27,8 @@ from tidewell.operators.ordering import sequence_ids, trailing_counts
 from tidewell.sources.tables import table_exists
 from tidewell.streaming.decode import decode_fields, decoded, quarantined
 
-MESSAGE_SCHEMA = StructType.fromDDL("seq BIGINT, arrived_at TIMESTAMP, value STRING")
+MESSAGE_SCHEMA = (
+    "seq BIGINT, arrived_at TIMESTAMP, value STRING")
 WINDOW_SIZE = 200
 RECENT_SIZE = 500
 
