@@ -50,10 +50,26 @@ def sequence_ids(df: DataFrame, order: list[Column | str], id_col: str = "id", s
     )
 
 
-def with_position(df: DataFrame, order: list[Column | str], name: str = "position") -> DataFrame:
-    """Add a 1-based ``position`` column for a sorted report; positions are distinct and gap-free."""
-    out = sequence_ids(df, order, name, 1).withColumn(name, F.col(name).cast("int"))
-    return out.select(name, *df.columns)
+# Reports with at most this many rows are numbered by one window over all of
+# them; larger ones are numbered by the distributed ``sequence_ids``.
+SMALL_REPORT_ROWS = 100_000
+
+
+def with_position(df: DataFrame, order: list[Column | str], name: str = "position", small_limit: int = SMALL_REPORT_ROWS) -> DataFrame:
+    """Add a 1-based ``position`` column for a sorted report; positions are distinct and gap-free.
+
+    The report is cached and counted first. Up to ``small_limit`` rows (a
+    measured bound) it is numbered by a single window; above that, by the
+    distributed range-partitioned numbering, so a large report never lands
+    on one task.
+    """
+    sort = [_as_sort(c) for c in order]
+    cached = df.persist()
+    if cached.count() <= small_limit:
+        numbered = cached.withColumn(name, F.row_number().over(Window.orderBy(*sort)).cast("int"))
+    else:
+        numbered = sequence_ids(cached, order, name, 1).withColumn(name, F.col(name).cast("int"))
+    return numbered.select(name, *df.columns)
 
 
 def trailing_counts(
