@@ -35,12 +35,39 @@ def order_code(c: Column, dtype) -> Column:
     return F.coalesce(code, F.lit(0).cast("long"))
 
 
+# Masks of the binary "spread" that moves bit i of a 32-bit value to bit 2i,
+# one halving step at a time (the classic Morton-code construction).
+_SPREAD2 = [
+    (16, 0x0000FFFF0000FFFF),
+    (8, 0x00FF00FF00FF00FF),
+    (4, 0x0F0F0F0F0F0F0F0F),
+    (2, 0x3333333333333333),
+    (1, 0x5555555555555555),
+]
+
+
+def _spread2(code: Column) -> Column:
+    """The bits of ``code`` moved to the even bit positions, in five shift-and-mask steps."""
+    x = code.bitwiseAND(F.lit((1 << CODE_BITS) - 1))
+    for shift, mask in _SPREAD2:
+        x = x.bitwiseOR(F.shiftleft(x, shift)).bitwiseAND(F.lit(mask))
+    return x
+
+
 def interleave(codes: list[Column]) -> Column:
-    """Interleave the low CODE_BITS bits of each code, most significant bit first."""
+    """Interleave the codes' bits, most significant bit first, the first code leading each group.
+
+    Two codes use the five-step bit spread; any other count places bits one by
+    one, keeping the top ``63 // n`` bits of each code so the key fits a long.
+    """
     n = len(codes)
+    if n == 2:
+        return F.shiftleft(_spread2(codes[0]), 1).bitwiseOR(_spread2(codes[1]))
+    bits = min(CODE_BITS, 63 // n)
+    top = [F.shiftright(code, CODE_BITS - bits) for code in codes]
     key = F.lit(0).cast("long")
-    for bit in range(CODE_BITS):
-        for j, code in enumerate(codes):
+    for bit in range(bits):
+        for j, code in enumerate(top):
             src = F.shiftright(code, bit).bitwiseAND(F.lit(1))
             key = key.bitwiseOR(F.shiftleft(src, bit * n + (n - 1 - j)))
     return key

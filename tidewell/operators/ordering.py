@@ -59,16 +59,19 @@ def with_position(df: DataFrame, order: list[Column | str], name: str = "positio
     """Add a 1-based ``position`` column for a sorted report; positions are distinct and gap-free.
 
     The report is cached and counted first. Up to ``small_limit`` rows (a
-    measured bound) it is numbered by a single window; above that, by the
+    measured bound) it is numbered by a single window over the cached rows,
+    which stay cached as the returned frame's input; above that, by the
     distributed range-partitioned numbering, so a large report never lands
-    on one task.
+    on one task and is not kept in memory.
     """
     sort = [_as_sort(c) for c in order]
     cached = df.persist()
     if cached.count() <= small_limit:
         numbered = cached.withColumn(name, F.row_number().over(Window.orderBy(*sort)).cast("int"))
     else:
+        # sequence_ids checkpoints its input eagerly, so the cached copy is no longer needed.
         numbered = sequence_ids(cached, order, name, 1).withColumn(name, F.col(name).cast("int"))
+        cached.unpersist()
     return numbered.select(name, *df.columns)
 
 
