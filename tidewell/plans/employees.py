@@ -19,7 +19,7 @@ from pyspark.sql import functions as F
 
 from tidewell.operators.ordering import with_position
 from tidewell.plans.runs import RUN_LOG_SCHEMA
-from tidewell.session import new_work_dir
+from tidewell.session import literal_row, new_work_dir
 from tidewell.sources.files import append_jsonl, read_csv, read_text_csv, write_text_csv
 
 ROSTER_SCHEMA = (
@@ -105,22 +105,21 @@ def run_report(
     duration = time.perf_counter() - start
     if cached is not None:
         cached.unpersist()
-    record = spark.createDataFrame(
+    record = literal_row(
+        spark,
+        RUN_LOG_SCHEMA,
         [
-            (
-                1,
-                experiment,
-                optimize,
-                roster_path,
-                width,
-                partitions if optimize else None,
-                round(duration, 4),
-                round(_rss_mb() - rss0, 2),
-                rows,
-                dt.datetime.now(dt.timezone.utc).isoformat(timespec="microseconds"),
-            )
+            1,
+            experiment,
+            optimize,
+            roster_path,
+            width,
+            partitions if optimize else None,
+            round(duration, 4),
+            round(_rss_mb() - rss0, 2),
+            rows,
+            dt.datetime.now(dt.timezone.utc).isoformat(timespec="microseconds"),
         ],
-        RUN_LOG_SCHEMA,
     ).withColumn("warmup_rows", F.lit(warm).cast("long"))
     append_jsonl(record, f"{out_dir}/run_log")
     return result

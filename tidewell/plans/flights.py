@@ -25,7 +25,7 @@ from tidewell.sources.tables import (
     read_table,
     write_batches,
 )
-from tidewell.session import new_work_dir
+from tidewell.session import cut_lineage, new_work_dir
 
 SILVER_PARTITIONS = ["year", "month"]
 SILVER_CLUSTER = ["airline", "origin_airport"]
@@ -260,7 +260,8 @@ def refresh_marts(spark: SparkSession, silver_path: str, out_dir: str) -> DataFr
     result = summaries[0]
     for s in summaries[1:]:
         result = result.unionByName(s)
-    result = spark.createDataFrame(result.collect(), result.schema)
+    # Pinned in the shared folder: a later refresh of the same marts must not change this summary.
+    result = cut_lineage(result)
     airline.unpersist()
     silver.unpersist()
     return result

@@ -65,6 +65,18 @@ def cut_lineage(df: DataFrame) -> DataFrame:
     return df.checkpoint(eager=True)
 
 
+def literal_row(spark: SparkSession, ddl: str, values: list) -> DataFrame:
+    """A one-row frame of ``values`` typed by the flat schema ``ddl``, built from literals on the JVM.
+
+    Unlike ``createDataFrame`` over a Python list, this starts no Python worker.
+    """
+    names = ddl_names(ddl)
+    types = [part.split(None, 1)[1].strip() for part in ddl.split(",") if part.strip()]
+    return spark.range(1).select(
+        *[F.lit(v).cast(t).alias(n) for n, t, v in zip(names, types, values, strict=True)]
+    )
+
+
 def ddl_names(ddl: str) -> list[str]:
     """Column names of a flat ``name TYPE, ...`` schema string."""
     return [part.split()[0] for part in ddl.split(",") if part.strip()]
