@@ -17,6 +17,9 @@ JOBS = {
     "airline_delay_mart": flights.airline_delay_mart,
     "hourly_delay_mart": flights.hourly_delay_mart,
     "seasonal_delay_mart": flights.seasonal_delay_mart,
+    "route_delay_mart": flights.route_delay_mart,
+    "weekday_delay_mart": flights.weekday_delay_mart,
+    "rush_hour_delay_mart": flights.rush_hour_delay_mart,
     "late_flights_by_airline_season": flights.late_flights_by_airline_season,
     "gold_marts_refresh": flights.gold_marts_refresh,
     "delay_linear_fit": flights.delay_linear_fit,
@@ -30,6 +33,7 @@ JOBS = {
     "employee_csv_roundtrip": employees.employee_csv_roundtrip,
     "run_history_latest": runs.run_history_latest,
     "run_log_jsonl_roundtrip": runs.run_log_jsonl_roundtrip,
+    "run_log_speedup": runs.run_log_speedup,
     "review_sequence_ids": reviews.review_sequence_ids,
     "review_csv_roundtrip": reviews.review_csv_roundtrip,
     "text_vocabulary": reviews.text_vocabulary,
@@ -52,7 +56,8 @@ def test_job_matches_sql(spark, sf001, name):
 
 
 @pytest.mark.parametrize("name", ["conform_flights", "silver_refresh", "airline_delay_mart", "department_report",
-                                  "run_history_latest", "review_csv_roundtrip", "decode_review_stream",
+                                  "run_history_latest", "run_log_speedup", "route_delay_mart",
+                                  "review_csv_roundtrip", "decode_review_stream",
                                   "bad_message_quarantine", "text_vocabulary"])
 def test_job_matches_sql_on_odd_rows(spark, odd, name):
     helpers.assert_same_rows(JOBS[name](spark, odd), odd, SQL[name])

@@ -227,6 +227,21 @@ def seasonal_delay_mart(spark: SparkSession, data_dir: str) -> DataFrame:
     return marts.seasonal_delays(silver_frame(spark, data_dir))
 
 
+def route_delay_mart(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Delay statistics per route and year, for ranking the most delay-prone routes."""
+    return marts.route_delays(silver_frame(spark, data_dir))
+
+
+def weekday_delay_mart(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Mean arrival delay per weekday, weekend flag and year."""
+    return marts.weekday_delays(silver_frame(spark, data_dir))
+
+
+def rush_hour_delay_mart(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Mean arrival delay inside and outside the rush hours, per airline and year."""
+    return marts.rush_hour_delays(silver_frame(spark, data_dir))
+
+
 MART_NAMES = ["airport_delays", "airline_delays", "hourly_delays", "seasonal_delays"]
 
 

@@ -115,6 +115,23 @@ SELECT season, airline, year, avg(arr_delay) AS avg_delay, CAST(count(*) AS BIGI
 FROM ({SILVER_SQL}) s GROUP BY season, airline, year
 """
 
+ROUTE_DELAY_MART_SQL = f"""
+SELECT route, year, avg(arr_delay) AS avg_delay, CAST(count(*) AS BIGINT) AS flights_count,
+       CAST(count(*) FILTER (WHERE arr_delay > 15) AS BIGINT) AS delayed_flights,
+       count(*) FILTER (WHERE arr_delay > 15) / count(*) AS delayed_share
+FROM ({SILVER_SQL}) s GROUP BY route, year
+"""
+
+WEEKDAY_DELAY_MART_SQL = f"""
+SELECT day_of_week, is_weekend, year, avg(arr_delay) AS avg_delay, CAST(count(*) AS BIGINT) AS flights_count
+FROM ({SILVER_SQL}) s GROUP BY day_of_week, is_weekend, year
+"""
+
+RUSH_HOUR_DELAY_MART_SQL = f"""
+SELECT is_rush_hour, airline, year, avg(arr_delay) AS avg_delay, CAST(count(*) AS BIGINT) AS flights_count
+FROM ({SILVER_SQL}) s GROUP BY is_rush_hour, airline, year
+"""
+
 LATE_FLIGHTS_BY_AIRLINE_SEASON_SQL = f"""
 SELECT CAST(row_number() OVER (ORDER BY airline ASC NULLS FIRST, avg_delay DESC, season ASC) AS INTEGER) AS position,
        airline, season, avg_delay, flight_count
@@ -183,6 +200,9 @@ FLIGHT_SQL = {
     "airline_delay_mart": AIRLINE_DELAY_MART_SQL,
     "hourly_delay_mart": HOURLY_DELAY_MART_SQL,
     "seasonal_delay_mart": SEASONAL_DELAY_MART_SQL,
+    "route_delay_mart": ROUTE_DELAY_MART_SQL,
+    "weekday_delay_mart": WEEKDAY_DELAY_MART_SQL,
+    "rush_hour_delay_mart": RUSH_HOUR_DELAY_MART_SQL,
     "late_flights_by_airline_season": LATE_FLIGHTS_BY_AIRLINE_SEASON_SQL,
     "gold_marts_refresh": GOLD_MARTS_REFRESH_SQL,
     "delay_linear_fit": DELAY_LINEAR_FIT_SQL,

@@ -40,6 +40,19 @@ SELECT line_no, experiment, optimize, hdfs_url, shuffle_partitions, repartition,
        driver_ram_delta_mb, result_rows, ts_utc FROM run_log
 """
 
+RUN_LOG_SPEEDUP_SQL = """
+SELECT hdfs_url, plain_runs, optimized_runs, plain_duration_sec, optimized_duration_sec,
+       CASE WHEN optimized_duration_sec <> 0 THEN plain_duration_sec / optimized_duration_sec END AS speedup
+FROM (
+    SELECT hdfs_url,
+           CAST(count(*) FILTER (WHERE NOT optimize) AS BIGINT) AS plain_runs,
+           CAST(count(*) FILTER (WHERE optimize) AS BIGINT) AS optimized_runs,
+           arg_max(duration_sec, line_no) FILTER (WHERE NOT optimize) AS plain_duration_sec,
+           arg_max(duration_sec, line_no) FILTER (WHERE optimize) AS optimized_duration_sec
+    FROM run_log GROUP BY hdfs_url
+) p
+"""
+
 REVIEW_SEQUENCE_IDS_SQL = "SELECT line_no, CAST(row_number() OVER (ORDER BY line_no) AS BIGINT) AS review_id FROM labelled_reviews"
 
 REVIEW_CSV_ROUNDTRIP_SQL = "SELECT line_no, label, title, content FROM labelled_reviews"
@@ -114,6 +127,7 @@ OTHER_SQL = {
     "employee_csv_roundtrip": EMPLOYEE_CSV_ROUNDTRIP_SQL,
     "run_history_latest": RUN_HISTORY_LATEST_SQL,
     "run_log_jsonl_roundtrip": RUN_LOG_JSONL_ROUNDTRIP_SQL,
+    "run_log_speedup": RUN_LOG_SPEEDUP_SQL,
     "review_sequence_ids": REVIEW_SEQUENCE_IDS_SQL,
     "review_csv_roundtrip": REVIEW_CSV_ROUNDTRIP_SQL,
     "text_vocabulary": TEXT_VOCABULARY_SQL,

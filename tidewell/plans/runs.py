@@ -38,6 +38,30 @@ def run_history(log: DataFrame, labels: list[str] = CHART_ORDER) -> DataFrame:
     return ordered.select("position", "experiment", *RECORD_FIELDS)
 
 
+def speedup_by_dataset(log: DataFrame) -> DataFrame:
+    """Per input path: the latest plain and latest optimised run times and their ratio.
+
+    Latest means the highest ``line_no`` among that path's plain (or
+    optimised) runs. ``speedup`` is plain over optimised time, so a value
+    above 1 means the optimised run was faster; it is NULL when either side
+    has no run or the optimised time is 0. One grouped aggregate with a
+    map-side partial step, so a path that fills most of the log is reduced
+    per task before the shuffle.
+    """
+    plain = ~F.col("optimize")
+    tuned = F.col("optimize")
+    per_path = log.groupBy("hdfs_url").agg(
+        F.count_if(plain).alias("plain_runs"),
+        F.count_if(tuned).alias("optimized_runs"),
+        F.max_by("duration_sec", F.when(plain, F.col("line_no"))).alias("plain_duration_sec"),
+        F.max_by("duration_sec", F.when(tuned, F.col("line_no"))).alias("optimized_duration_sec"),
+    )
+    ratio = F.when(
+        F.col("optimized_duration_sec") != 0, F.col("plain_duration_sec") / F.col("optimized_duration_sec")
+    )
+    return per_path.withColumn("speedup", ratio)
+
+
 def run_history_latest(spark: SparkSession, data_dir: str) -> DataFrame:
     """The chart's rows from the run log table."""
     return run_history(spark.read.parquet(f"{data_dir}/run_log.parquet"))
@@ -51,3 +75,8 @@ def run_log_jsonl_roundtrip(spark: SparkSession, data_dir: str) -> DataFrame:
     append_jsonl(log.where(F.col("line_no") < cut), path)
     append_jsonl(log.where(~(F.col("line_no") < cut)), path)
     return read_jsonl(spark, path, RUN_LOG_SCHEMA)
+
+
+def run_log_speedup(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Plain against optimised report time per input path, from the run log table."""
+    return speedup_by_dataset(spark.read.parquet(f"{data_dir}/run_log.parquet"))
