@@ -41,6 +41,7 @@ JOBS = {
     "decode_review_stream": stream_jobs.decode_review_stream,
     "bad_message_quarantine": stream_jobs.bad_message_quarantine,
     "rating_counts": stream_jobs.rating_counts,
+    "review_rating_by_category": stream_jobs.review_rating_by_category,
 }
 
 SQL = reference_sql()
@@ -58,6 +59,7 @@ def test_job_matches_sql(spark, sf001, name):
 @pytest.mark.parametrize("name", ["conform_flights", "silver_refresh", "airline_delay_mart", "department_report",
                                   "run_history_latest", "run_log_speedup", "route_delay_mart",
                                   "review_csv_roundtrip", "decode_review_stream",
-                                  "bad_message_quarantine", "text_vocabulary"])
+                                  "bad_message_quarantine", "text_vocabulary",
+                                  "review_rating_by_category"])
 def test_job_matches_sql_on_odd_rows(spark, odd, name):
     helpers.assert_same_rows(JOBS[name](spark, odd), odd, SQL[name])

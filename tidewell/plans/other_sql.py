@@ -117,6 +117,14 @@ SELECT seq, value, CASE WHEN kind IS DISTINCT FROM 'OBJECT' THEN 'not_json' ELSE
 FROM fields WHERE kind IS DISTINCT FROM 'OBJECT' OR text_kind IS DISTINCT FROM 'VARCHAR'
 """
 
+REVIEW_RATING_BY_CATEGORY_SQL = f"""
+WITH {_DECODED}
+SELECT product_category, to_timestamp(floor(epoch(event_time) / 300) * 300) AS time_group,
+       CAST(count(*) AS BIGINT) AS messages, CAST(count(rating) AS BIGINT) AS rated_messages,
+       avg(rating) AS avg_rating
+FROM decoded WHERE product_category IS NOT NULL AND event_time IS NOT NULL GROUP BY 1, 2
+"""
+
 RATING_COUNTS_SQL = f"WITH {_DECODED} SELECT rating, CAST(count(*) AS BIGINT) AS n FROM recent GROUP BY rating"
 
 
@@ -135,4 +143,5 @@ OTHER_SQL = {
     "decode_review_stream": DECODE_REVIEW_STREAM_SQL,
     "bad_message_quarantine": BAD_MESSAGE_QUARANTINE_SQL,
     "rating_counts": RATING_COUNTS_SQL,
+    "review_rating_by_category": REVIEW_RATING_BY_CATEGORY_SQL,
 }

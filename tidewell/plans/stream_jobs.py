@@ -12,7 +12,7 @@ from pyspark.sql import DataFrame, SparkSession
 from tidewell.plans.reviews import save_sentiment_model
 from tidewell.session import new_work_dir
 from tidewell.streaming import jobs
-from tidewell.streaming.decode import decode_messages
+from tidewell.streaming.decode import decode_fields, decode_messages, decoded
 
 TOPIC_FILE = "review_messages.parquet"
 SCORED_SCHEMA = (
@@ -67,3 +67,9 @@ def decoded_messages(spark: SparkSession, data_dir: str) -> DataFrame:
 def rating_counts(spark: SparkSession, data_dir: str) -> DataFrame:
     """Messages per rating among the 500 most recently arrived valid messages."""
     return jobs.rating_counts(jobs.recent(decoded_messages(spark, data_dir)))
+
+
+def review_rating_by_category(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Message count and mean rating per product category and five-minute event-time bucket."""
+    fields = decode_fields(topic_table(spark, data_dir), extra=True)
+    return jobs.category_rating_trend(decoded(fields, extra=True))

@@ -212,6 +212,22 @@ def category_summary(df: DataFrame) -> DataFrame:
     )
 
 
+def category_rating_trend(df: DataFrame, minutes: int = 5) -> DataFrame:
+    """Per product category and ``minutes`` event-time bucket: messages, rated messages and mean rating.
+
+    Only messages that carry both a category and an event time count; the
+    mean is over the messages with a rating (NULL when none has one). Keyed
+    on (category, bucket), so a hot category is spread over its buckets and
+    reduced per task before the shuffle.
+    """
+    carried = df.where(F.col("product_category").isNotNull() & F.col("event_time").isNotNull())
+    return carried.groupBy("product_category", bucket_start("event_time", minutes).alias("time_group")).agg(
+        F.count(F.lit(1)).alias("messages"),
+        F.count("rating").alias("rated_messages"),
+        F.avg("rating").alias("avg_rating"),
+    )
+
+
 DASHBOARD_COLUMNS = ["seq", "rating", "sentiment", "event_time"]
 
 
