@@ -287,6 +287,27 @@ def model_run_records(spark: SparkSession, data_dir: str) -> DataFrame:
     return record_runs(spark, train, test, latest_batch(spark, bronze), out)
 
 
+# Metric columns of the comparison report, in report order.
+COMPARISON_FIELDS = ["rmse", "r2", "mae", "accuracy", "f1", "auc", "train_rows", "test_rows", "reg_param", "elastic_net_param"]
+
+
+def compare_models(records: DataFrame) -> DataFrame:
+    """Run records side by side: one row per run, task and model with a column per metric.
+
+    Metrics a task does not report (accuracy for a regressor, say) are NULL.
+    The metric names are fixed, so the pivot needs no pass to find them, and
+    the grouping is partially aggregated per task before the shuffle.
+    """
+    return records.groupBy("run_id", "data_version", "task", "model").pivot("name", COMPARISON_FIELDS).agg(
+        F.max("value")
+    )
+
+
+def model_comparison_report(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The five models of one training run with their test metrics side by side."""
+    return compare_models(model_run_records(spark, data_dir))
+
+
 # ---------------------------------------------------------------- saved models
 
 
