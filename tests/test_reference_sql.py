@@ -58,6 +58,7 @@ def test_job_matches_sql(spark, sf001, name):
 
 @pytest.mark.parametrize("name", ["conform_flights", "silver_refresh", "airline_delay_mart", "department_report",
                                   "run_history_latest", "run_log_speedup", "route_delay_mart",
+                                  "weekday_delay_mart", "rush_hour_delay_mart",
                                   "review_csv_roundtrip", "decode_review_stream",
                                   "bad_message_quarantine", "text_vocabulary",
                                   "review_rating_by_category"])
