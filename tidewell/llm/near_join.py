@@ -31,7 +31,10 @@ from tidewell.session import cut_lineage
 
 # Token classes come from a table of counts by hashed token. It only affects speed: any table gives the same links.
 CELL_BITS, SEGMENTS = 20, 64
+# Least bits of a parity bitmap; a larger set has at least as many bits as tokens, so that bitmaps of unrelated sets differ.
 BITMAP = 1024
+# Bits of the table that spares most texts outside all families the shuffle.
+MEMBER_BITS = 1 << 23
 # Buckets of up to this many sets are compared pair by pair, larger ones breadth first.
 SMALL_BUCKET = 16
 # Most sets of one part of a family in a task. Larger families are compared part by part.
@@ -111,7 +114,8 @@ def describe(docs: DataFrame, size: int, percent: int, frequent: np.ndarray) ->
                 tokens = shingle_set(hashes.of(lower_words(text)), size)
                 sizes.append(len(tokens))
                 keys.append(hashlib.blake2b(tokens.tobytes(), digest_size=16).digest())
-                bits = np.bincount((tokens % np.uint64(BITMAP)).astype(np.int64), minlength=BITMAP) & 1
+                width = max(BITMAP, 1 << (len(tokens) - 1).bit_length())
+                bits = np.bincount((tokens % np.uint64(width)).astype(np.int64), minlength=width) & 1
                 bitmaps.append(np.packbits(bits.astype(np.uint8)).view(np.int64))
                 signs.append(signatures(tokens, shared.value, percent).view(np.int64))
             yield pa.RecordBatch.from_arrays(
@@ -128,19 +132,29 @@ def most_apart(a, b, percent: int):
     return (100 - percent) * (a + b) // (100 + percent)
 
 
+def folded(bitmap: np.ndarray, longs: int) -> np.ndarray:
+    """A parity bitmap of the same set with fewer bits."""
+    return np.bitwise_xor.reduce(bitmap.reshape(-1, longs), axis=0)
+
+
 def near_in_bucket(percent: int):
     """Connect the close bitmaps of a large bucket breadth first: a tree for each group, not all its pairs."""
 
     def connect(rows: pa.Table) -> pa.Table:
         ids, sizes = rows["rep"].to_numpy(), rows["n"].to_numpy()
-        bitmaps = rows["bitmap"].combine_chunks().flatten().to_numpy().reshape(len(ids), -1)
+        bitmaps = [np.array(x.as_py(), np.int64) for x in rows["bitmap"]]
+        widths = np.array([len(x) for x in bitmaps])
+        narrow = {w: np.stack([folded(x, w) if len(x) >= w else np.zeros(w, np.int64) for x in bitmaps]) for w in set(widths)}
         left, found, queue = np.arange(len(ids)), [], []
         while len(left):
             if not queue:
                 queue, left = [left[0]], left[1:]
             at = queue.pop()
-            apart = np.bitwise_count(bitmaps[left] ^ bitmaps[at]).sum(axis=1)
-            near = apart <= most_apart(sizes[left], sizes[at], percent)
+            near = np.minimum(sizes[left], sizes[at]) * 100 >= np.maximum(sizes[left], sizes[at]) * percent
+            if near.any():
+                fit = left[near]
+                bits = narrow[min(widths[fit].min(), widths[at])]
+                near[near] = np.bitwise_count(bits[fit] ^ bits[at]).sum(axis=1) <= most_apart(sizes[fit], sizes[at], percent)
             queue += list(left[near])
             found += [(ids[at], ids[i]) for i in left[near]]
             left = left[~near]
@@ -160,7 +174,9 @@ def close_sets(reps: DataFrame, percent: int) -> DataFrame:
     sized = F.least("n", "n_b") * 100 >= F.greatest("n", "n_b") * percent
     pairs = small.join(other, "sign").where((F.col("rep") < F.col("b")) & sized).select(F.col("rep").alias("a"), "b").distinct()
     side = lambda x: reps.select(F.col("rep").alias(x), F.col("n").alias(f"n_{x}"), F.col("bitmap").alias(f"bits_{x}"))
-    apart = sum(F.bit_count(F.col("bits_a")[i].bitwiseXOR(F.col("bits_b")[i])) for i in range(BITMAP // 64))
+    # Sizes so close differ in bitmap width by one fold at most.
+    fold = lambda x, y: f"if(size({x}) > size({y}), zip_with(slice({x}, 1, size({y})), slice({x}, size({y}) + 1, size({y})), (p, q) -> p ^ q), {x})"
+    apart = F.expr(f"aggregate(zip_with({fold('bits_a', 'bits_b')}, {fold('bits_b', 'bits_a')}, (p, q) -> bit_count(p ^ q)), 0, (t, x) -> t + x)")
     near = pairs.join(side("a"), "a").join(side("b"), "b").where(apart * (100 + percent) <= (F.col("n_a") + F.col("n_b")) * (100 - percent))
     large = meeting.where(F.col("members") > SMALL_BUCKET).select("sign", "rep").join(reps.select("rep", "n", "bitmap"), "rep")
     return near.select("a", "b").unionByName(large.groupBy("sign").applyInArrow(near_in_bucket(percent), "a long, b long")).distinct()
@@ -197,16 +213,26 @@ def verify(percent: int):
     return link
 
 
-def token_sets(docs: DataFrame, size: int) -> DataFrame:
-    """The packed shingle set of each row of rep, family and text."""
+def token_sets(docs: DataFrame, members: DataFrame, size: int) -> DataFrame:
+    """The packed shingle sets of the documents in ``members`` (rep, family), with some others that a join then drops."""
+    slot = F.pmod(F.xxhash64("rep"), F.lit(MEMBER_BITS)) + 1
+    bits = members.groupBy(F.bitmap_bucket_number(slot).alias("part")).agg(F.bitmap_construct_agg(F.bitmap_bit_position(slot)).alias("bits"))
+    table = np.zeros((MEMBER_BITS // 32768 + 1, 4096), np.uint8)
+    for part, held in bits.collect():  # at most MEMBER_BITS in all
+        table[part - 1] = np.frombuffer(held, np.uint8)
+    shared = docs.sparkSession.sparkContext.broadcast(table)
 
     def build(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         hashes = WordHashes()
-        for batch in steps(batches):
-            sets = [shingle_set(hashes.of(lower_words(t)), size).tobytes() for t in text_bytes(batch)]
-            yield pa.RecordBatch.from_arrays([batch.column("rep"), batch.column("family"), pa.array(sets, pa.binary())], ["rep", "family", "tokens"])
+        for batch in batches:
+            slots = batch.column("slot").to_numpy() - 1  # Spark numbers bitmap positions from 1
+            held = shared.value[slots // 32768, slots % 32768 // 8] >> (slots % 8) & 1
+            for found in steps([batch.filter(pa.array(held.astype(bool)))]):
+                sets = [shingle_set(hashes.of(lower_words(t)), size).tobytes() for t in text_bytes(found)]
+                yield pa.RecordBatch.from_arrays([found.column("doc_id"), pa.array(sets, pa.binary())], ["rep", "tokens"])
 
-    return docs.select("rep", "family", "text").mapInArrow(build, "rep long, family long, tokens binary")
+    placed = docs.where("doc_id is not null").select("doc_id", "text", (F.pmod(F.xxhash64("doc_id"), F.lit(MEMBER_BITS)) + 1).alias("slot"))
+    return placed.mapInArrow(build, "rep long, tokens binary").join(members, "rep")
 
 
 def similar_documents(docs: DataFrame, words: int = 5, percent: int = 80) -> DataFrame:
@@ -227,7 +253,7 @@ def similar_documents(docs: DataFrame, words: int = 5, percent: int = 80) -> Dat
     families = components(close_sets(reps, percent))
     parts = families.groupBy(F.col("component").alias("family")).agg(F.ceil(F.count(F.lit(1)) / PART).cast("int").alias("parts"))
     members = families.select(F.col("node").alias("rep"), F.col("component").alias("family"))
-    sets = token_sets(texts.join(members, texts["doc_id"] == members["rep"]).dropDuplicates(["rep"]), words)
+    sets = token_sets(texts, members, words)
     # Each part of a family meets every other part once; a family of one part is one group.
     part = F.pmod(F.xxhash64("rep"), F.col("parts")).cast("int")
     meets = F.transform(F.sequence(F.lit(0), F.col("parts") - 1), lambda i: F.struct(F.least(i, part).alias("low"), F.greatest(i, part).alias("high")))
