@@ -58,6 +58,12 @@ def word_pairs(sequence: np.ndarray, n_words: int) -> tuple[np.ndarray, np.ndarr
     return number, pairs
 
 
+def pair_shards(pairs: np.ndarray, word_shards: np.ndarray, shards: int) -> np.ndarray:
+    """The shard that counts each pair. It follows from the words' shards, so a block finds its answers without the keys."""
+    before, word = word_shards[pairs // len(word_shards)], word_shards[pairs % len(word_shards)]
+    return (mixed((before * shards + word).astype(np.uint64)) % np.uint64(shards)).astype(np.int64)
+
+
 def list_blocks(docs: DataFrame, shards: int) -> DataFrame:
     """Pack texts in blocks: a row with the texts as word numbers, and rows of what is to be counted for each shard.
 
@@ -80,16 +86,20 @@ def list_blocks(docs: DataFrame, shards: int) -> DataFrame:
             keys = hashes.of(list(numbers))
             keys[0] = END
             number, pairs = word_pairs(sequence, len(numbers))
-            rows = [(block, block % shards, TEXTS, pack(batch.column("doc_id").to_pylist(), np.array(lengths), batch.column("part").to_numpy(), sequence, len(numbers)))]
+            rows = [(block, block % shards, TEXTS, pack(batch.column("doc_id").to_pylist(), np.array(lengths), batch.column("part").to_numpy(), sequence, len(numbers), shards))]
+            # A shard's keys grow no more numerous with the corpus, so six bytes tell its pairs apart.
             pair_keys = mixed(keys[pairs // len(numbers)] * np.uint64(0x100000001B3) + keys[pairs % len(numbers)])
-            for kind, ids, own in ((WORDS, sequence, mixed(keys)), (PAIRS, number, pair_keys)):
+            pair_keys = np.ascontiguousarray(pair_keys.view(np.uint8).reshape(-1, 8)[:, :6])
+            keys = mixed(keys)
+            word_shards = (keys % np.uint64(shards)).astype(np.int64)
+            for kind, ids, own, shard in ((WORDS, sequence, keys, word_shards), (PAIRS, number, pair_keys, pair_shards(pairs, word_shards, shards))):
                 counts = [np.bincount(ids[part == p], minlength=len(own)).astype(np.uint32) for p in (1, 2)]
-                shard = (own % np.uint64(shards)).astype(np.int64)
                 order = np.argsort(shard, kind="stable")
                 ends = np.searchsorted(shard[order], np.arange(shards + 1))
                 for s in range(shards):
                     if len(at := order[ends[s] : ends[s + 1]]):
-                        rows.append((block, s, kind, pack(own[at], counts[0][at], counts[1][at], at.astype(np.uint32))))
+                        places = [at.astype(np.uint32)] if kind == WORDS else []
+                        rows.append((block, s, kind, pack(own[at], counts[0][at], counts[1][at], *places)))
             yield row_batch(rows)
 
     return docs.mapInArrow(build, ROW)
@@ -105,13 +115,16 @@ def add_up(rows: pa.Table) -> pa.Table:
         if not asked:
             continue
         lists = [unpack(data[i].as_py()) for i in asked]
-        keys, where = np.unique(np.concatenate([x[0] for x in lists]), return_inverse=True)
+        keys = np.concatenate([x[0] for x in lists])
+        if kind == PAIRS:
+            keys = np.pad(keys, ((0, 0), (0, 2))).view(np.uint64).ravel()
+        keys, where = np.unique(keys, return_inverse=True)
         totals = [np.bincount(where, np.concatenate([x[p] for x in lists]), len(keys)).astype(np.uint32 if kind == PAIRS else np.uint64) for p in (1, 2)]
         start = 0
         for i, x in zip(asked, lists, strict=True):
             mine = where[start : start + len(x[0])]
             start += len(x[0])
-            out.append((blocks[i], shard, kind, pack(x[3], totals[0][mine], totals[1][mine])))
+            out.append((blocks[i], shard, kind, pack(totals[0][mine], totals[1][mine], *x[3:])))
         if kind == WORDS:
             out.append((-1, shard, TOTALS, pack(int(totals[0].sum()), int(totals[1].sum()), int(np.count_nonzero(totals[0] + totals[1])))))
     out += [(blocks[i], shard, TEXTS, data[i].as_py()) for i, k in enumerate(kinds) if k == TEXTS]
@@ -124,15 +137,20 @@ def join_answers(rows: pa.Table) -> pa.Table:
     if block == -1:
         totals = [unpack(x.as_py()) for x in data]
         return pa.Table.from_batches([row_batch([(-1, 0, TOTALS, pack(*map(sum, zip(*totals, strict=True))))])])
+    ids, lengths, part, sequence, n_words, shards = unpack(data[kinds.index(TEXTS)].as_py())
+    found = {k: {s: unpack(x.as_py()) for s, x, kind in zip(rows["shard"].to_pylist(), data, kinds, strict=True) if kind == k} for k in (WORDS, PAIRS)}
+    word_shards = np.zeros(n_words, np.int64)
+    for s, (_, _, at) in found[WORDS].items():
+        word_shards[at] = s
+    _, pairs = word_pairs(sequence, n_words)
     answers = []
-    for kind in (WORDS, PAIRS):
-        found = [unpack(data[i].as_py()) for i, k in enumerate(kinds) if k == kind]
-        at = np.concatenate([x[0] for x in found])
-        for p in (1, 2):
-            total = np.zeros(len(at), found[0][p].dtype)
-            total[at] = np.concatenate([x[p] for x in found])
+    for kind, shard in ((WORDS, word_shards), (PAIRS, pair_shards(pairs, word_shards, shards))):
+        order = np.argsort(shard, kind="stable")
+        for p in (0, 1):
+            total = np.zeros(len(order), found[kind][shard[0]][p].dtype)
+            total[order] = np.concatenate([found[kind][s][p] for s in sorted(found[kind])])
             answers.append(total)
-    texts = unpack(data[kinds.index(TEXTS)].as_py())
+    texts = (ids, lengths, part, sequence, n_words)
     return pa.Table.from_batches([row_batch([(block, 0, TEXTS, pack(*texts, *answers))])])
 
 
