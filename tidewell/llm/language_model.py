@@ -36,13 +36,17 @@ ROW = "block long, shard int, kind int, data binary"
 TEXTS, WORDS, PAIRS, TOTALS = range(4)
 
 
-def pack(*arrays) -> bytes:
-    raw = pickle.dumps(arrays, protocol=5)
+def pack(*values) -> bytes:
+    """Compress arrays and other values. The bytes of numbers are stored by place, as the high ones are mostly zero."""
+    planes = [(v.dtype.str, v.view(np.uint8).reshape(len(v), -1).T.tobytes()) if isinstance(v, np.ndarray) and v.ndim == 1 and len(v) else v for v in values]
+    raw = pickle.dumps(planes, protocol=5)
     return len(raw).to_bytes(8, "little") + pa.compress(raw, codec="zstd", asbytes=True)
 
 
 def unpack(data: bytes) -> tuple:
-    return pickle.loads(pa.decompress(data[8:], int.from_bytes(data[:8], "little"), codec="zstd", asbytes=True))
+    values = pickle.loads(pa.decompress(data[8:], int.from_bytes(data[:8], "little"), codec="zstd", asbytes=True))
+    read = lambda kind, raw: np.ascontiguousarray(np.frombuffer(raw, np.uint8).reshape(np.dtype(kind).itemsize, -1).T).view(kind).ravel()
+    return tuple(read(*v) if isinstance(v, tuple) else v for v in values)
 
 
 def row_batch(rows: list[tuple]) -> pa.RecordBatch:
