@@ -16,7 +16,6 @@ from pyspark.sql import functions as F
 from pyspark.sql.types import StringType
 
 from tidewell.functions import iso_date, lenient_double, lenient_int, trimmed
-from tidewell.session import sized_broadcast
 
 CANONICAL_COLUMNS = [
     "year", "month", "day_of_month", "day_of_week", "fl_date", "airline",
@@ -60,6 +59,9 @@ class Target:
     read: Callable[[Column, object], Column]
 
 
+SOURCE_HEADERS = ("SourcePath", "source_path", "source_file")
+LANDED_HEADERS = ("LandedAt", "landed_at")
+
 # Accepted source headers per canonical column, first match wins. Both the
 # monthly on-time export headers and the snake-case landing names are accepted.
 FLIGHT_TARGETS: tuple[Target, ...] = (
@@ -78,8 +80,8 @@ FLIGHT_TARGETS: tuple[Target, ...] = (
     Target("arr_time", ("ArrTime", "arr_time"), _int),
     Target("cancelled", ("Cancelled", "cancelled"), _int),
     Target("diverted", ("Diverted", "diverted"), _int),
-    Target("source_file", ("SourcePath", "source_path", "source_file"), _same),
-    Target("landed_at", ("LandedAt", "landed_at"), _same),
+    Target("source_file", SOURCE_HEADERS, _same),
+    Target("landed_at", LANDED_HEADERS, _same),
 )
 
 # Delay columns: the plain (signed) delay, and the fallback with early times as 0.
@@ -109,33 +111,33 @@ def find_column(df: DataFrame, *candidates: str) -> str | None:
     return None
 
 
-def resolve_column(df: DataFrame, *candidates: str) -> Column:
-    """Like ``find_column`` but returns the column, raising when no candidate matches."""
-    name = find_column(df, *candidates)
-    if name is None:
-        raise ValueError(
-            f"none of the columns {list(candidates)} is present; available: {df.columns}"
-        )
-    return df[f"`{name}`"] if "." in name else df[name]
-
-
 def _dtype(df: DataFrame, name: str):
     return df.schema[name].dataType
 
 
-def conform_flights(raw: DataFrame, per_file_flag_limit: int = 2_000_000) -> DataFrame:
+def conform_flights(raw: DataFrame) -> DataFrame:
     """Map raw export rows onto the canonical flight columns plus lineage.
 
     One output row per input row; copies are kept. A frame that already has the
     canonical ``fl_date`` column is returned unchanged. A plain delay column
-    with no readable number in any row of a source file (only NULL or junk
-    such as ``NA``) means that file lacks it, and the ``..._minutes`` column is
-    read instead for that file. The per-file flags are
-    one row per source file; they are broadcast only after their size is checked.
+    that is NULL in every row of a source file means that file lacks it, and
+    the ``..._minutes`` column is read instead for that file; one with text,
+    even junk such as ``NA``, is the file's own. An export without lineage
+    columns gets the path of each row's file and the load time. Headers may
+    differ only in case or outer spaces; the first match counts.
     """
     if "fl_date" in raw.columns and "source_path" not in raw.columns:
         return raw
 
+    if find_column(raw, *SOURCE_HEADERS) is None:
+        raw = raw.withColumn("source_path", F.input_file_name())
+    if find_column(raw, *LANDED_HEADERS) is None:
+        raw = raw.withColumn("landed_at", F.current_timestamp())
+    # Names that differ only in case are ambiguous to Spark: later ones make way by position.
+    seen = [_norm(c) for c in raw.columns]
+    if len(set(seen)) < len(seen):
+        raw = raw.toDF(*[c if n not in seen[:i] else f"_repeated_{i}" for i, (c, n) in enumerate(zip(raw.columns, seen, strict=True))])
+
     exprs: dict[str, Column] = {}
     for t in FLIGHT_TARGETS:
         name = find_column(raw, *t.candidates)
@@ -145,7 +147,7 @@ def conform_flights(raw: DataFrame, per_file_flag_limit: int = 2_000_000) -> Dat
             )
         exprs[t.name] = t.read(F.col(f"`{name}`"), _dtype(raw, name)).alias(t.name)
 
-    source_col = find_column(raw, *FLIGHT_TARGETS[-2].candidates)
+    source_col = find_column(raw, *SOURCE_HEADERS)
     flag_exprs = []
     delay_inputs = {}
     for target, (plain, minutes) in DELAY_TARGETS.items():
@@ -155,13 +157,11 @@ def conform_flights(raw: DataFrame, per_file_flag_limit: int = 2_000_000) -> Dat
             raise ValueError(f"required column {target!r} missing: none of {list(plain + minutes)}")
         delay_inputs[target] = (p, m)
         if p is not None and m is not None:
-            readable = _double(F.col(f"`{p}`"), _dtype(raw, p)).isNotNull()
-            flag_exprs.append(F.max(readable).alias(f"_has_{target}"))
+            flag_exprs.append(F.max(F.col(f"`{p}`").isNotNull()).alias(f"_has_{target}"))
 
     df = raw
     if flag_exprs:
         flags = raw.groupBy(F.col(f"`{source_col}`").alias("_src")).agg(*flag_exprs)
-        flags, _ = sized_broadcast(flags, per_file_flag_limit)
         df = raw.join(flags, F.col(f"`{source_col}`").eqNullSafe(F.col("_src")), "left")
 
     for target, (p, m) in delay_inputs.items():

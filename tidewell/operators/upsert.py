@@ -12,17 +12,16 @@ overwrite from a staged copy, so no plan overwrites files it is reading.
 
 from __future__ import annotations
 
-from pyspark.sql import Column, DataFrame, SparkSession
+from functools import reduce
+from operator import and_
+
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tidewell.operators.cluster import clustered
 from tidewell.sources.tables import read_table, table_exists
 from tidewell.session import new_work_dir
 
-# Bound on the number of partitions an upsert may touch; the touched partition
-# values are gathered on the driver to build a partition filter.
-MAX_TOUCHED_PARTITIONS = 100_000
-
 
 def latest_per_key(df: DataFrame, key: list[str], order: list[str], columns: list[str] | None = None) -> DataFrame:
     """One row per ``key`` value (NULL equals NULL): the row with the greatest ``order``.
@@ -40,17 +39,6 @@ def latest_per_key(df: DataFrame, key: list[str], order: list[str], columns: lis
     return best.select(*[F.col(c) if c in key else F.col(f"_best.{c}").alias(c) for c in columns])
 
 
-def _partition_filter(values: list, partition_cols: list[str]) -> Column:
-    cond = F.lit(False)
-    for row in values:
-        term = F.lit(True)
-        for c in partition_cols:
-            v = row[c]
-            term = term & (F.col(c).isNull() if v is None else (F.col(c) == F.lit(v)))
-        cond = cond | term
-    return cond
-
-
 def write_partitioned_table(
     df: DataFrame,
     path: str,
@@ -96,10 +84,10 @@ def upsert(
         write_partitioned_table(merged, path, partition_cols, cluster_cols, key)
         return {"first_write": True, "touched_partitions": None}
 
-    touched = fresh.select(*partition_cols).distinct().limit(MAX_TOUCHED_PARTITIONS + 1).collect()
-    if len(touched) > MAX_TOUCHED_PARTITIONS:
-        raise ValueError("upsert touches too many partitions; rebuild the table instead")
-    stored = read_table(spark, path).where(_partition_filter(touched, partition_cols))
+    touched = fresh.select(*[F.col(c).alias(f"_touched_{c}") for c in partition_cols]).distinct()
+    stored = read_table(spark, path)
+    same = [stored[c].eqNullSafe(touched[f"_touched_{c}"]) for c in partition_cols]
+    stored = stored.join(touched, reduce(and_, same), "left_semi")
 
     rank = [F.lit(1).alias("_src")] + [F.col(c) for c in order]
     incoming = fresh.select(*columns, *rank[:1], *[F.col(c).alias(f"_ord{i}") for i, c in enumerate(order)])
@@ -120,4 +108,4 @@ def upsert(
         .partitionBy(*partition_cols)
         .parquet(path)
     )
-    return {"first_write": False, "touched_partitions": len(touched)}
+    return {"first_write": False, "touched_partitions": touched.count()}

@@ -30,6 +30,8 @@ from tidewell.session import cut_lineage, new_work_dir
 SILVER_PARTITIONS = ["year", "month"]
 SILVER_CLUSTER = ["airline", "origin_airport"]
 BRONZE_CLUSTER = ["year", "origin_airport"]
+# Batch of flights whose year can't be read; only a load of all years takes them.
+NO_YEAR = 0
 BRONZE_COLUMNS = CONFORMED_COLUMNS + ["batch_id", "ingestion_timestamp"]
 
 
@@ -71,14 +73,17 @@ def load_bronze(
 ) -> None:
     """Load raw exports into bronze, one replaceable batch per flight year.
 
-    The source is read once. Only years in [start_year, end_year] (or the
+    The source is a frame, or the path of Parquet or of CSV with a header.
+    Only years in [start_year, end_year] (or the
     single ``year``) are loaded; every loaded row is stamped with its
     ``batch_id`` (the year), the load time and its source file. Rewriting a
     year replaces that batch. Rows are laid out by (year, origin) inside each
     batch so origin filters skip files.
     """
-    raw = spark.read.parquet(source) if isinstance(source, str) else source
-    conformed = conform_flights(raw)
+    if isinstance(source, str):
+        is_csv = source.rstrip("/").lower().endswith((".csv", ".csv.gz"))
+        source = spark.read.option("header", True).csv(source) if is_csv else spark.read.parquet(source)
+    conformed = conform_flights(source)
     if year is not None:
         conformed = conformed.where(F.col("year") == year)
     if start_year is not None:
@@ -86,8 +91,8 @@ def load_bronze(
     if end_year is not None:
         conformed = conformed.where(F.col("year") <= end_year)
     batch = conformed.withColumns(
-        {"batch_id": F.col("year").cast("int"), "ingestion_timestamp": F.current_timestamp()}
-    ).where(F.col("batch_id").isNotNull())
+        {"batch_id": F.coalesce(F.col("year").cast("int"), F.lit(NO_YEAR)), "ingestion_timestamp": F.current_timestamp()}
+    )
     laid = clustered(batch, ["batch_id"], BRONZE_CLUSTER, ["fl_date", "crs_dep_time", "flight_num"])
     write_batches(laid, bronze_path)
 

@@ -21,8 +21,8 @@ def _int(c: str) -> str:
 CONFORMED_SQL = f"""
 WITH file_flags AS (
     SELECT source_path,
-           bool_or({_decimal('dep_delay')} IS NOT NULL) AS has_dep,
-           bool_or({_decimal('arr_delay')} IS NOT NULL) AS has_arr
+           bool_or(dep_delay IS NOT NULL) AS has_dep,
+           bool_or(arr_delay IS NOT NULL) AS has_arr
     FROM flight_records GROUP BY source_path
 )
 SELECT r.year, r.month, r.day_of_month, r.day_of_week,

@@ -23,7 +23,7 @@ SCORED_SCHEMA = (
 
 def topic_stream(spark: SparkSession, data_dir: str) -> DataFrame:
     """The raw review topic as a stream from its earliest record."""
-    return jobs.message_stream(spark, data_dir, glob=TOPIC_FILE)
+    return jobs.message_stream(spark, f"{data_dir}/{TOPIC_FILE}")
 
 
 def topic_table(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -1,4 +1,4 @@
-"""Session-level helpers: shared work folders and size-checked broadcasts."""
+"""Session-level helpers: shared work folders, stored copies and literal rows."""
 
 from __future__ import annotations
 
@@ -8,10 +8,6 @@ import uuid
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-# Default bound for a broadcast side, in rows. Sides are only broadcast after
-# their row count has been measured to be at most this.
-BROADCAST_ROW_LIMIT = 2_000_000
-
 
 def shared_dir(spark: SparkSession) -> str:
     """Return the cluster-wide folder for checkpoints and job-written tables.
@@ -42,19 +38,6 @@ def new_work_dir(spark: SparkSession, job: str) -> str:
     return f"{shared_dir(spark)}/tidewell/{job}-{uuid.uuid4().hex[:12]}"
 
 
-def sized_broadcast(small: DataFrame, limit: int = BROADCAST_ROW_LIMIT) -> tuple[DataFrame, bool]:
-    """Cache ``small``, count it and mark it for broadcast only if it fits ``limit`` rows.
-
-    Returns the (cached) frame and whether it was marked. A side that is too
-    large is returned unmarked so the join falls back to a shuffle join.
-    """
-    small = small.persist()
-    rows = small.count()
-    if rows <= limit:
-        return F.broadcast(small), True
-    return small, False
-
-
 def cut_lineage(df: DataFrame) -> DataFrame:
     """Materialise ``df`` to the shared checkpoint folder and return the stored copy.
 

@@ -13,8 +13,6 @@ from pyspark.errors import AnalysisException
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from tidewell.session import sized_broadcast
-
 
 def table_exists(spark: SparkSession, path: str) -> bool:
     """Whether a readable Parquet table exists at ``path``."""
@@ -108,7 +106,6 @@ def compact(spark: SparkSession, path: str, out_path: str, target_rows: int = 1_
     sizes = table.groupBy(batch_col).agg(
         F.greatest(F.lit(1), F.ceil(F.count(F.lit(1)) / F.lit(target_rows))).cast("int").alias("_buckets")
     )
-    sizes, _ = sized_broadcast(sizes)
     bucketed = table.join(sizes, batch_col).withColumn(
         "_bucket", F.floor(F.rand(17) * F.col("_buckets")).cast("int")
     )

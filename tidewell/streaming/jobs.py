@@ -33,14 +33,13 @@ WINDOW_SIZE = 200
 RECENT_SIZE = 500
 
 
-def message_stream(spark: SparkSession, folder: str, glob: str | None = None, files_per_batch: int | None = None) -> DataFrame:
-    """The messages in ``folder`` as a stream from the earliest file, with a fixed schema."""
+def message_stream(spark: SparkSession, topic: str, files_per_batch: int | None = None) -> DataFrame:
+    """The messages of ``topic``, a Parquet file, a folder of them or a pattern, as a stream from the earliest file."""
     reader = spark.readStream.schema(MESSAGE_SCHEMA)
-    if glob:
-        reader = reader.option("pathGlobFilter", glob)
     if files_per_batch:
         reader = reader.option("maxFilesPerTrigger", files_per_batch)
-    return reader.parquet(folder)
+    # Streams take a single file only by a pattern; this one matches nothing but the topic.
+    return reader.parquet(topic if set(topic) & set("*?[{") else f"{topic[:-1]}[{topic[-1]}]")
 
 
 def _run(stream: DataFrame, checkpoint: str, handler: Callable[[DataFrame, int], None], name: str) -> None:
