@@ -79,6 +79,13 @@ def test_report_rows_and_run_record(spark, roster_csv, optimize):
         assert rec.repartition is None and rec.warmup_rows is None
 
 
+def test_runs_share_one_log(spark, roster_csv):
+    log = os.path.join(tempfile.mkdtemp(prefix="log-"), "runs")
+    for label in ("plain", "again"):
+        employees.run_report(spark, roster_csv, tempfile.mkdtemp(prefix="report-"), experiment=label, log=log)
+    assert sorted((r.line_no, r.experiment) for r in read_jsonl(spark, log, RUN_LOG_SCHEMA).collect()) == [(1, "plain"), (2, "again")]
+
+
 def test_missing_roster_raises(spark):
     missing = os.path.join(tempfile.mkdtemp(prefix="none-"), "absent.csv")
     with pytest.raises(Exception):

@@ -3,7 +3,7 @@
 import pytest
 
 from tidewell.operators.conform import conform_flights
-from tidewell.plans.flights import bronze_table, load_bronze
+from tidewell.plans.flights import bronze_table, flight_row_accounting, load_bronze
 from tidewell.session import new_work_dir
 from tidewell.streaming import jobs
 
@@ -17,7 +17,7 @@ EXPORT = {
 
 def export(spark, *changes):
     rows = [tuple({**EXPORT, "source_path": "a.csv", **c}.values()) for c in changes]
-    return spark.createDataFrame(rows, ", ".join(f"`{c}` string" for c in {**EXPORT, "source_path": ""}))
+    return spark.createDataFrame(rows, ", ".join(f"`{c}` string" for c in {**EXPORT, "source_path": "", **changes[0]}))
 
 
 def test_minutes_count_only_where_the_plain_column_is_null_throughout(spark):
@@ -54,3 +54,11 @@ def test_a_topic_is_a_file_or_a_folder(spark, sf0001):
         jobs.run_decode(jobs.message_stream(spark, topic), out := new_work_dir(spark, "decoded"))
         rows = sum(spark.read.parquet(f"{out}/{part}").count() for part in ("decoded", "quarantine"))
         assert rows == whole.count()
+
+
+def test_every_raw_flight_row_is_accounted_for(spark):
+    late = {"landed_at": "2021-05-01"}
+    rows = [{}, {}, {"ArrDelayMinutes": "9"}, {"Cancelled": "1"}, {"Cancelled": None}, {"DepDelayMinutes": "361"}, {"Origin": "CCC"}, {"Year": "2022", "FlightDate": "2022-03-04", "Cancelled": "1"}]
+    folder = new_work_dir(spark, "flights")
+    export(spark, *[late | r for r in rows]).write.parquet(f"{folder}/flight_records.parquet")
+    assert sorted(map(tuple, flight_row_accounting(spark, folder).collect())) == [(2021, 7, 2, 1, 2, 2), (2022, 1, 1, 0, 0, 0)]

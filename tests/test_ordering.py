@@ -45,10 +45,8 @@ def test_prefix_sums_match_brute_force(spark):
 
 def test_with_position_and_list_order(spark):
     df = spark.createDataFrame([("b", 2.0), ("a", 2.0), (None, 5.0), ("c", None)], "k string, x double")
-    small = with_position(df, [F.col("x").desc_nulls_last(), F.col("k").asc_nulls_last()])
-    large = with_position(df, [F.col("x").desc_nulls_last(), F.col("k").asc_nulls_last()], small_limit=0)
+    ranked = with_position(df, [F.col("x").desc_nulls_last(), F.col("k").asc_nulls_last()])
     want = [(1, None), (2, "a"), (3, "b"), (4, "c")]
-    assert sorted((r.position, r.k) for r in small.collect()) == want
-    assert sorted((r.position, r.k) for r in large.collect()) == want
+    assert sorted((r.position, r.k) for r in ranked.collect()) == want
     listed = order_by_list(spark.createDataFrame([("x",), ("z",), ("y",)], "label string"), "label", ["z", "w", "x"])
     assert sorted((r.position, r.label) for r in listed.collect()) == [(1, "z"), (2, "x")]

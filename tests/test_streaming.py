@@ -109,3 +109,9 @@ def test_decoder_boundary_messages(spark):
     assert fields[2].rating == 5 and str(fields[2].event_time) == "2024-01-01 00:00:00"
     assert [fields[s].reason for s in range(1, 9)] == [None, None, "no_text", "no_text", "not_json", "not_json", "not_json", None]
     assert fields[8].text == "café" and fields[8].review_id is None and fields[8].event_time is None
+
+
+def test_text_around_a_json_value_is_no_message(spark):
+    values = ['{"text":"a"}', ' {"text":"a"} ', *(f'{{"text":"a"}}{x}' for x in (" xyz", ",", ', "b"', '}', ']', '] x', '} x', ', "b": 1', '{"text":"b"}')), "", None]
+    raw = spark.createDataFrame(list(enumerate(values)), "seq long, value string").selectExpr("seq", "timestamp '2024-01-01' arrived_at", "value")
+    assert [r.seq for r in decode_messages(raw).orderBy("seq").collect()] == [0, 1]

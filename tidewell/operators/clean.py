@@ -26,6 +26,9 @@ SILVER_COLUMNS = [
     "day_of_week", "season", "is_weekend", "is_rush_hour", "dep_delay",
     "arr_delay", "diverted",
 ]
+# Besides the key, all that the other silver columns are derived from or can differ in.
+DATE_PARTS = ["year", "month", "day_of_month", "day_of_week"]
+MEASURES = ["dep_delay", "arr_delay", "diverted"]
 CLEAN_COLUMNS = SILVER_COLUMNS + ["source_file", "landed_at"]
 
 
@@ -50,10 +53,13 @@ def fill_defaults(df: DataFrame, mapping: dict | None = None) -> DataFrame:
 
 def add_silver_columns(df: DataFrame) -> DataFrame:
     """Normalise the carrier and key, and derive hour, season, route and flags."""
+    return add_derived(df.withColumns({"airline": normalize_carrier("airline"), "flight_num": key_sentinel("flight_num")}))
+
+
+def add_derived(df: DataFrame) -> DataFrame:
+    """Hour, season, route and flags, which follow from the key and the date."""
     return df.withColumns(
         {
-            "airline": normalize_carrier("airline"),
-            "flight_num": key_sentinel("flight_num"),
             "hour": hhmm_hour("crs_dep_time"),
             "season": season("month"),
             "route": route("origin_airport", "dest_airport"),

@@ -50,40 +50,9 @@ def sequence_ids(df: DataFrame, order: list[Column | str], id_col: str = "id", s
     )
 
 
-# Reports with at most this many rows are numbered by one window over all of
-# them; larger ones are numbered by the distributed ``sequence_ids``.
-SMALL_REPORT_ROWS = 100_000
-
-
-def with_position(
-    df: DataFrame,
-    order: list[Column | str],
-    name: str = "position",
-    small_limit: int = SMALL_REPORT_ROWS,
-    rows: int | None = None,
-) -> DataFrame:
-    """Add a 1-based ``position`` column for a sorted report; positions are distinct and gap-free.
-
-    Pass ``rows`` when the report's row count is already known (for example a
-    stored report counted from its files); otherwise the report is cached and
-    counted first. Up to ``small_limit`` rows (a measured bound) it is
-    numbered by a single window; above that, by the distributed
-    range-partitioned numbering, so a large report never lands on one task
-    and is not kept in memory.
-    """
-    sort = [_as_sort(c) for c in order]
-    source = df
-    if rows is None:
-        source = df.persist()
-        rows = source.count()
-    if rows <= small_limit:
-        numbered = source.withColumn(name, F.row_number().over(Window.orderBy(*sort)).cast("int"))
-    else:
-        # sequence_ids checkpoints its input eagerly, so a cached copy is no longer needed.
-        numbered = sequence_ids(source, order, name, 1).withColumn(name, F.col(name).cast("int"))
-        if source is not df:
-            source.unpersist()
-    return numbered.select(name, *df.columns)
+def with_position(df: DataFrame, order: list[Column | str], name: str = "position") -> DataFrame:
+    """Add a 1-based ``position`` column for a sorted report; positions are distinct and gap-free."""
+    return sequence_ids(df, order, name).select(F.col(name).cast("int").alias(name), *df.columns)
 
 
 def trailing_counts(

@@ -10,17 +10,18 @@ JSON-lines run log.
 from __future__ import annotations
 
 import datetime as dt
-import resource
+import os
 import time
 
 from pyspark import StorageLevel
+from pyspark.errors import AnalysisException
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tidewell.operators.ordering import with_position
 from tidewell.plans.runs import RUN_LOG_SCHEMA
-from tidewell.session import literal_row, new_work_dir
-from tidewell.sources.files import append_jsonl, read_csv, read_text_csv, write_text_csv
+from tidewell.session import literal_row, new_work_dir, shared_dir
+from tidewell.sources.files import append_jsonl, read_csv, read_jsonl, read_text_csv, write_text_csv
 
 ROSTER_SCHEMA = (
     "emp_id BIGINT, age INT, salary DOUBLE, department STRING, join_date DATE, performance_score DOUBLE"
@@ -63,17 +64,28 @@ def high_salary_departments(roster: DataFrame, threshold: float = SALARY_THRESHO
     return high.select("department", "avg_salary", "max_score", "avg_age")
 
 
-def report(roster: DataFrame, threshold: float = SALARY_THRESHOLD) -> DataFrame:
-    """Departments with mean salary above ``threshold``, ranked by best score.
+def _rss_mb() -> float:
+    """Memory that this process holds now, as Linux reports it; 0 on other systems."""
+    if not os.path.exists("/proc/self/statm"):
+        return 0.0
+    with open("/proc/self/statm") as pages:
+        return int(pages.read().split()[1]) * os.sysconf("SC_PAGE_SIZE") / 2**20
 
-    ``position`` follows max_score descending (NULL last), then department
-    ascending (NULL last).
-    """
-    return with_position(high_salary_departments(roster, threshold), report_order())
 
+def standing_log(spark: SparkSession) -> str:
+    """The run log that all report runs of this cluster share."""
+    return f"{shared_dir(spark)}/tidewell/department-run-log"
 
-def _rss_mb() -> float:
-    return resource.getrusage(resource.RUSAGE_SELF).ru_maxrss / 1024.0
+
+def next_line(spark: SparkSession, log: str) -> int:
+    """The number of the next record: one above the highest in the log."""
+    try:
+        records = read_jsonl(spark, log, RUN_LOG_SCHEMA)
+    except AnalysisException as error:
+        if error.getCondition() != "PATH_NOT_FOUND":
+            raise
+        return 1
+    return (records.agg(F.max("line_no")).first()[0] or 0) + 1
 
 
 def run_report(
@@ -84,8 +96,9 @@ def run_report(
     optimize: bool = False,
     partitions: int = CACHED_PARTITIONS,
     shuffle_partitions: int | None = None,
+    log: str | None = None,
 ) -> DataFrame:
-    """Run the report once, store its rows and append a run record to ``out_dir/run_log``.
+    """Run the report once, store its rows and append a run record to ``log`` (else ``out_dir/run_log``).
 
     With ``optimize`` the roster is hash-partitioned by department into
     ``partitions`` parts, cached and warmed with a count before the query, and
@@ -99,13 +112,13 @@ def run_report(
     if shuffle_partitions is not None:
         spark.conf.set("spark.sql.shuffle.partitions", str(shuffle_partitions))
     try:
-        return _timed_report(spark, roster_path, out_dir, experiment, optimize, partitions)
+        return _timed_report(spark, roster_path, out_dir, experiment, optimize, partitions, log or f"{out_dir}/run_log")
     finally:
         spark.conf.set("spark.sql.shuffle.partitions", previous)
 
 
 def _timed_report(
-    spark: SparkSession, roster_path: str, out_dir: str, experiment: str | None, optimize: bool, partitions: int
+    spark: SparkSession, roster_path: str, out_dir: str, experiment: str | None, optimize: bool, partitions: int, log: str
 ) -> DataFrame:
     width = int(spark.conf.get("spark.sql.shuffle.partitions"))
     rss0 = _rss_mb()
@@ -129,7 +142,7 @@ def _timed_report(
         spark,
         RUN_LOG_SCHEMA,
         [
-            1,
+            next_line(spark, log),
             experiment,
             optimize,
             roster_path,
@@ -141,8 +154,8 @@ def _timed_report(
             dt.datetime.now(dt.timezone.utc).isoformat(timespec="microseconds"),
         ],
     ).withColumn("warmup_rows", F.lit(warm).cast("long"))
-    append_jsonl(record, f"{out_dir}/run_log")
-    return with_position(stored, report_order(), rows=rows)
+    append_jsonl(record, log)
+    return with_position(stored, report_order())
 
 
 def department_stats(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -153,7 +166,7 @@ def department_stats(spark: SparkSession, data_dir: str) -> DataFrame:
 def department_report(spark: SparkSession, data_dir: str) -> DataFrame:
     """The high-salary department report, run plain, with a run record appended."""
     out = new_work_dir(spark, "department-report")
-    return run_report(spark, f"{data_dir}/employee_roster.parquet", out, experiment=None, optimize=False)
+    return run_report(spark, f"{data_dir}/employee_roster.parquet", out, experiment="plain", log=standing_log(spark))
 
 
 def department_report_cached(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -163,7 +176,8 @@ def department_report_cached(spark: SparkSession, data_dir: str) -> DataFrame:
         spark,
         f"{data_dir}/employee_roster.parquet",
         out,
-        experiment=None,
+        experiment="cached",
+        log=standing_log(spark),
         optimize=True,
         partitions=CACHED_PARTITIONS,
         shuffle_partitions=CACHED_SHUFFLE_PARTITIONS,

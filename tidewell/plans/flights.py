@@ -8,12 +8,14 @@ folder, or under an explicit ``out_dir``.
 
 from __future__ import annotations
 
+from functools import reduce
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tidewell.functions import calendar_parts
 from tidewell.operators import marts
-from tidewell.operators.clean import CLEAN_COLUMNS, SILVER_COLUMNS, SILVER_KEY, clean_flights
+from tidewell.operators.clean import DATE_PARTS, MEASURES, SILVER_COLUMNS, SILVER_KEY, add_derived, clean_flights, drop_cancelled
 from tidewell.operators.cluster import clustered
 from tidewell.operators.conform import CONFORMED_COLUMNS, conform_flights
 from tidewell.operators.ordering import with_position
@@ -51,8 +53,14 @@ def cleaned_flights(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def silver_rows(clean: DataFrame) -> DataFrame:
-    """One row per flight key (NULL equals NULL): the latest-landed cleaned row."""
-    return latest_per_key(clean, SILVER_KEY, ["landed_at"], SILVER_COLUMNS)
+    """One row per flight key (NULL equals NULL): the latest-landed cleaned row.
+
+    Only the key, the date parts and the measures are shuffled; the rest is
+    derived afterwards. Raw date parts may contradict the flight date, so they
+    are no part of the key.
+    """
+    latest = latest_per_key(clean, SILVER_KEY, ["landed_at"], SILVER_KEY + DATE_PARTS + MEASURES)
+    return add_derived(latest).select(*SILVER_COLUMNS)
 
 
 def silver_frame(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -350,5 +358,24 @@ def category_index(spark: SparkSession, data_dir: str, columns=("airline", "orig
     return category_numbering(silver_frame(spark, data_dir), list(columns))
 
 
-def clean_columns() -> list[str]:
-    return list(CLEAN_COLUMNS)
+def flight_row_accounting(spark: SparkSession, data_dir: str) -> DataFrame:
+    """What became of every raw flight row, per year: cancelled, outlier, superseded or in silver.
+
+    Fails if a year has more silver rows than clean ones, as its counts then can't add up.
+    """
+    conformed = conformed_flights(spark, data_dir)
+    count = lambda df, name: df.groupBy("year").agg(F.count(F.lit(1)).alias(name))
+    clean = clean_flights(conformed)
+    steps = {"raw_rows": conformed, "flown": drop_cancelled(conformed), "clean": clean, "silver_rows": silver_rows(clean)}
+    years = reduce(lambda a, b: a.unionByName(b, allowMissingColumns=True), [count(df, name) for name, df in steps.items()])
+    total = years.groupBy("year").agg(*[F.coalesce(F.sum(name), F.lit(0)).alias(name) for name in steps])
+    superseded = F.col("clean") - F.col("silver_rows")
+    wrong = F.raise_error(F.concat_ws(" ", F.lit("more silver than clean flights in"), "year")).cast("long")
+    return total.select(
+        "year",
+        "raw_rows",
+        (F.col("raw_rows") - F.col("flown")).alias("cancelled_rows"),
+        (F.col("flown") - F.col("clean")).alias("outlier_rows"),
+        F.when(superseded >= 0, superseded).otherwise(wrong).alias("superseded_rows"),
+        "silver_rows",
+    )

@@ -35,6 +35,17 @@ def event_time(v: Column) -> Column:
     return F.when(kind == "STRING", parsed).when(numeric, seconds)
 
 
+def json_value(text: str) -> Column:
+    """The JSON value that ``text`` holds, NULL if anything else follows it.
+
+    Spark's parser ignores what comes after a value. Text that is more than one
+    value can be a list's content or a field's, but never both.
+    """
+    field = F.try_parse_json(F.concat(F.lit('{"value":'), F.col(text), F.lit("}")))
+    listed = F.try_parse_json(F.concat(F.lit("["), F.col(text), F.lit("]")))
+    return F.when(listed.isNotNull(), _field(field, "value"))
+
+
 def decode_fields(raw: DataFrame, extra: bool = False) -> DataFrame:
     """All messages with their decoded fields and a ``reason`` (NULL for valid messages).
 
@@ -42,8 +53,7 @@ def decode_fields(raw: DataFrame, extra: bool = False) -> DataFrame:
     ``no_text`` for objects without a string ``text``. With ``extra``,
     ``product_category`` and ``user_id`` are decoded too.
     """
-    v = F.try_parse_json(F.col("value"))
-    parsed = raw.withColumn("_v", v)
+    parsed = raw.withColumn("_v", json_value("value"))
     pv = F.col("_v")
     is_object = F.coalesce(_kind(pv).startswith("OBJECT"), F.lit(False))
     text_kind = _kind(_field(pv, "text"))
