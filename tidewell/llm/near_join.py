@@ -75,8 +75,8 @@ def signatures(tokens: np.ndarray, frequent: np.ndarray, percent: int) -> np.nda
     """What a set is indexed by. Sets at least ``percent`` alike that aren't equal share one of these."""
     n = len(tokens)
     misses = n - -(-percent * n // 100)
-    if not misses:
-        return tokens[:0]  # only equal sets are so similar
+    if not misses and 100 * n // percent == n:
+        return tokens[:0]  # only equal sets are so similar; otherwise a larger set may hold all of this one
     often = frequent[(tokens >> np.uint64(64 - CELL_BITS)).astype(np.int64)]
     rare = tokens[~often][: misses + 1]
     if len(rare) > misses:
@@ -142,9 +142,10 @@ def near_in_bucket(percent: int):
 
     def connect(rows: pa.Table) -> pa.Table:
         ids, sizes = rows["rep"].to_numpy(), rows["n"].to_numpy()
-        bitmaps = [np.array(x.as_py(), np.int64) for x in rows["bitmap"]]
+        # Unsigned, as bitwise_count takes the absolute value of signed numbers.
+        bitmaps = [np.array(x.as_py(), np.int64).view(np.uint64) for x in rows["bitmap"]]
         widths = np.array([len(x) for x in bitmaps])
-        narrow = {w: np.stack([folded(x, w) if len(x) >= w else np.zeros(w, np.int64) for x in bitmaps]) for w in set(widths)}
+        narrow = {w: np.stack([folded(x, w) if len(x) >= w else np.zeros(w, np.uint64) for x in bitmaps]) for w in set(widths)}
         left, found, queue = np.arange(len(ids)), [], []
         while len(left):
             if not queue:
