@@ -22,7 +22,7 @@ from collections.abc import Iterator
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from tidewell.llm.components import components
@@ -37,7 +37,7 @@ BITMAP = 1024
 MEMBER_BITS = 1 << 23
 # Buckets of up to this many sets are compared pair by pair, larger ones breadth first.
 SMALL_BUCKET = 16
-# Most sets of one part of a family in a task. Larger families are compared part by part.
+# Sets of usual size in one part of a bucket or family. Larger ones are compared part by part, each two parts in a task of their own.
 PART = 4096
 
 
@@ -132,20 +132,40 @@ def most_apart(a, b, percent: int):
     return (100 - percent) * (a + b) // (100 + percent)
 
 
-def folded(bitmap: np.ndarray, longs: int) -> np.ndarray:
-    """A parity bitmap of the same set with fewer bits."""
-    return np.bitwise_xor.reduce(bitmap.reshape(-1, longs), axis=0)
+def folded(bitmaps: np.ndarray, longs: int) -> np.ndarray:
+    """Parity bitmaps, a row each, of the same sets with fewer bits."""
+    return np.bitwise_xor.reduce(bitmaps.reshape(len(bitmaps), -1, longs), axis=1)
+
+
+def part_count() -> Column:
+    """Into how many parts the sets of a group are split, by their number and sizes (column n)."""
+    return F.ceil(F.sum(F.greatest("n", F.lit(BITMAP))) / (PART * BITMAP)).cast("int")
+
+
+def part_of(parts: Column) -> Column:
+    """The part that the set ``rep`` belongs to."""
+    return F.pmod(F.xxhash64("rep"), parts).cast("int")
+
+
+def tiles(parts: Column) -> Column:
+    """The pairs of parts that the set ``rep`` is compared in: its own part with itself and with every other."""
+    part = part_of(parts)
+    return F.transform(F.sequence(F.lit(0), parts - 1), lambda i: F.struct(F.least(i, part).alias("low"), F.greatest(i, part).alias("high")))
 
 
 def near_in_bucket(percent: int):
     """Connect the close bitmaps of a large bucket breadth first: a tree for each group, not all its pairs."""
 
     def connect(rows: pa.Table) -> pa.Table:
-        ids, sizes = rows["rep"].to_numpy(), rows["n"].to_numpy()
+        held = rows["bitmap"].combine_chunks()
+        widths = held.value_lengths().to_numpy()
+        order = np.argsort(-widths, kind="stable")  # widest first, so that those at least so wide are the first rows
+        ids, sizes, starts = rows["rep"].to_numpy()[order], rows["n"].to_numpy()[order], (np.cumsum(widths) - widths)[order]
+        widths = widths[order]
         # Unsigned, as bitwise_count takes the absolute value of signed numbers.
-        bitmaps = [np.array(x.as_py(), np.int64).view(np.uint64) for x in rows["bitmap"]]
-        widths = np.array([len(x) for x in bitmaps])
-        narrow = {w: np.stack([folded(x, w) if len(x) >= w else np.zeros(w, np.uint64) for x in bitmaps]) for w in set(widths)}
+        flat = held.flatten().to_numpy().view(np.uint64)
+        bitmaps = {w: flat[starts[widths == w][:, None] + np.arange(w)] for w in np.unique(widths)}
+        narrow = {w: np.concatenate([folded(bitmaps[v], w) for v in sorted(bitmaps, reverse=True) if v >= w]) for w in bitmaps}
         left, found, queue = np.arange(len(ids)), [], []
         while len(left):
             if not queue:
@@ -168,7 +188,7 @@ def near_in_bucket(percent: int):
 def close_sets(reps: DataFrame, percent: int) -> DataFrame:
     """Links between sets that share a signature and have close bitmaps; all truly similar sets are connected by them."""
     signs = reps.select("rep", "n", F.explode("signs").alias("sign"))
-    shared = signs.groupBy("sign").agg(F.count(F.lit(1)).alias("members")).where("members > 1")
+    shared = signs.groupBy("sign").agg(F.count(F.lit(1)).alias("members"), part_count().alias("parts")).where("members > 1")
     meeting = cut_lineage(signs.join(shared, "sign"))
     small = meeting.where(F.col("members") <= SMALL_BUCKET)
     other = small.select("sign", F.col("rep").alias("b"), F.col("n").alias("n_b"))
@@ -179,8 +199,9 @@ def close_sets(reps: DataFrame, percent: int) -> DataFrame:
     fold = lambda x, y: f"if(size({x}) > size({y}), zip_with(slice({x}, 1, size({y})), slice({x}, size({y}) + 1, size({y})), (p, q) -> p ^ q), {x})"
     apart = F.expr(f"aggregate(zip_with({fold('bits_a', 'bits_b')}, {fold('bits_b', 'bits_a')}, (p, q) -> bit_count(p ^ q)), 0, (t, x) -> t + x)")
     near = pairs.join(side("a"), "a").join(side("b"), "b").where(apart * (100 + percent) <= (F.col("n_a") + F.col("n_b")) * (100 - percent))
-    large = meeting.where(F.col("members") > SMALL_BUCKET).select("sign", "rep").join(reps.select("rep", "n", "bitmap"), "rep")
-    return near.select("a", "b").unionByName(large.groupBy("sign").applyInArrow(near_in_bucket(percent), "a long, b long")).distinct()
+    large = meeting.where(F.col("members") > SMALL_BUCKET).select("sign", "rep", "parts").join(reps.select("rep", "n", "bitmap"), "rep")
+    spread = large.select("sign", "rep", "n", "bitmap", F.explode(tiles(F.col("parts"))).alias("tile"))
+    return near.select("a", "b").unionByName(spread.groupBy("sign", "tile").applyInArrow(near_in_bucket(percent), "a long, b long")).distinct()
 
 
 def verify(percent: int):
@@ -252,13 +273,11 @@ def similar_documents(docs: DataFrame, words: int = 5, percent: int = 80) -> Dat
         known.groupBy("key").agg(F.min("doc_id").alias("rep"), F.count(F.lit(1)).alias("copies"), *[F.first(c).alias(c) for c in ("n", "bitmap", "signs")])
     )
     families = components(close_sets(reps, percent))
-    parts = families.groupBy(F.col("component").alias("family")).agg(F.ceil(F.count(F.lit(1)) / PART).cast("int").alias("parts"))
     members = families.select(F.col("node").alias("rep"), F.col("component").alias("family"))
+    parts = members.join(reps.select("rep", "n"), "rep").groupBy("family").agg(part_count().alias("parts"))
     sets = token_sets(texts, members, words)
     # Each part of a family meets every other part once; a family of one part is one group.
-    part = F.pmod(F.xxhash64("rep"), F.col("parts")).cast("int")
-    meets = F.transform(F.sequence(F.lit(0), F.col("parts") - 1), lambda i: F.struct(F.least(i, part).alias("low"), F.greatest(i, part).alias("high")))
-    spread = sets.join(parts, "family").select("rep", "family", "tokens", F.explode(meets).alias("tile"))
+    spread = sets.join(parts, "family").select("rep", "family", "tokens", F.explode(tiles(F.col("parts"))).alias("tile"))
     links = spread.groupBy("family", "tile").applyInArrow(verify(percent), "a long, b long")
     found = components(links).select(F.col("node").alias("rep"), "component")
     placed = reps.join(found, "rep", "left").select("key", "copies", F.coalesce("component", "rep").alias("component"))

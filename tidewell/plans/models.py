@@ -57,8 +57,11 @@ def build_features(rows: DataFrame, fit_on: DataFrame | None = None) -> tuple[Pi
 
 
 def write_feature_table(encoded: DataFrame, path: str) -> DataFrame:
-    """Write the encoded rows partitioned by year, replacing the table, and read it back."""
-    encoded.repartition("year").write.mode("overwrite").partitionBy("year").parquet(path)
+    """Write the encoded rows partitioned by year, replacing the table, and read it back.
+
+    Rows are dealt out by year and then by a hash, so a large year is written by several tasks.
+    """
+    encoded.repartitionByRange("year", F.xxhash64(*encoded.columns)).write.mode("overwrite").partitionBy("year").parquet(path)
     return encoded.sparkSession.read.parquet(path)
 
 
