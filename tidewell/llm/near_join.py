@@ -10,9 +10,10 @@ number of pairs in proportion to the set.
 
 Documents that meet in the index are compared by small parity bitmaps, whose
 distance never exceeds the sets' true difference. What remains close forms
-families. Each set is sent to its family once, where the exact similarity is
-computed; links are searched breadth first, so a family of n copies costs about
-n comparisons and not all its pairs.
+families. Each set is sent to its family, where the exact similarity is
+computed. To count each document's links, all pairs of a family are compared.
+For the groups alone, links are searched breadth first, so a family of n copies
+costs about n comparisons.
 """
 
 from __future__ import annotations
@@ -204,33 +205,52 @@ def close_sets(reps: DataFrame, percent: int) -> DataFrame:
     return near.select("a", "b").unionByName(spread.groupBy("sign", "tile").applyInArrow(near_in_bucket(percent), "a long, b long")).distinct()
 
 
-def verify(percent: int):
-    """Exact links within the given sets, breadth first."""
+def verify(percent: int, counted: bool):
+    """Exact links within a tile of a family: a tree for each group and, if ``counted``, each set's number of links.
+
+    A tree's link is a row a, b. A row with a = b holds the set's links to other sets in ``links``, weighted by their
+    copies. A tile of two parts compares only sets of different parts, so each pair counts once in its family.
+    """
 
     def link(rows: pa.Table) -> pa.Table:
-        ids = rows["rep"].to_numpy()
-        sets = [np.frombuffer(t.as_py(), np.uint64) for t in rows["tokens"]]
-        sizes = np.array([len(s) for s in sets])
-        _, flat = np.unique(np.concatenate(sets), return_inverse=True)
+        tokens = rows["tokens"].to_pylist()
+        sizes, part = np.array([len(t) // 8 for t in tokens]), rows["part"].to_numpy()
+        order = np.lexsort((sizes, part))  # sets of a part and of similar size stand together
+        ids, copies, sizes, part = rows["rep"].to_numpy()[order], rows["copies"].to_numpy()[order], sizes[order], part[order]
+        _, flat = np.unique(np.frombuffer(b"".join([tokens[i] for i in order]), np.uint64), return_inverse=True)
         starts = np.r_[0, np.cumsum(sizes)]
-        mark = np.zeros(flat.max(initial=0) + 1, bool)
-        left, queue, found = np.arange(len(ids)), [], []
-        while len(left):
-            if not queue:
-                queue, left = [left[0]], left[1:]
-            at = queue.pop()
-            mine = flat[starts[at] : starts[at + 1]]
-            mark[mine] = True
-            fit = np.minimum(sizes[left], sizes[at]) * 100 >= np.maximum(sizes[left], sizes[at]) * percent
-            both = np.zeros(len(left), np.int64)
-            both[fit] = [np.count_nonzero(mark[flat[starts[i] : starts[i + 1]]]) for i in left[fit]]
-            mark[mine] = False
-            near = both * 100 >= percent * (sizes[left] + sizes[at] - both)
-            queue += list(left[near])
-            found += [(ids[at], ids[i]) for i in left[near]]
-            left = left[~near]
-        a, b = zip(*found, strict=True) if found else ((), ())
-        return pa.table({"a": pa.array(a, pa.int64()), "b": pa.array(b, pa.int64())})
+        mark = np.zeros(flat.max(initial=0) + 1, np.int32)
+        tile = rows["tile"][0].as_py()
+        fresh, links, found = np.ones(len(ids), bool), np.zeros(len(ids), np.int64), []
+        for root in range(len(ids)):
+            queue = [root] if fresh[root] else []
+            fresh[root] = False
+            while queue:
+                at = queue.pop()
+                n = sizes[at]
+                other = tile["low"] + tile["high"] - part[at]
+                first, last = np.searchsorted(part, [other, other + 1])
+                low, high = first + np.searchsorted(sizes[first:last], [-(-percent * n // 100), 100 * n // percent + 1])
+                near = np.arange(low, high) if counted else low + np.flatnonzero(fresh[low:high])
+                if not len(near):
+                    continue
+                mine = flat[starts[at] : starts[at + 1]]
+                mark[mine] = 1
+                if counted:
+                    both = np.add.reduceat(mark[flat[starts[low] : starts[high]]], starts[low:high] - starts[low])
+                else:
+                    both = np.array([np.count_nonzero(mark[flat[starts[i] : starts[i + 1]]]) for i in near])
+                mark[mine] = 0
+                near = near[(both * 100 >= percent * (sizes[near] + n - both)) & (near != at)]
+                links[at] = copies[near].sum()
+                new = near[fresh[near]]
+                fresh[new] = False
+                queue += new.tolist()
+                found += [(ids[at], ids[i], 0) for i in new]
+        if counted:
+            found += [(ids[i], ids[i], links[i]) for i in np.flatnonzero(links)]
+        a, b, n = zip(*found, strict=True) if found else ((), (), ())
+        return pa.table({"a": pa.array(a, pa.int64()), "b": pa.array(b, pa.int64()), "links": pa.array(n, pa.int64())})
 
     return link
 
@@ -257,11 +277,13 @@ def token_sets(docs: DataFrame, members: DataFrame, size: int) -> DataFrame:
     return placed.mapInArrow(build, "rep long, tokens binary").join(members, "rep")
 
 
-def similar_documents(docs: DataFrame, words: int = 5, percent: int = 80) -> DataFrame:
+def similar_documents(docs: DataFrame, words: int = 5, percent: int = 80, counted: bool = True) -> DataFrame:
     """Group documents connected by links of at least ``percent`` % Jaccard similarity.
 
     Returns a row per input row: doc_id, n_shingles, component_id (the
-    smallest doc_id reachable by links, itself included) and copies (rows with the same set).
+    smallest doc_id reachable by links, itself included), copies (rows with the
+same set) and links (other rows at least so similar, copies included). Without
+``counted`` there is no column links, which spares comparing all pairs of a family.
     Words are split at ASCII white space, A-Z lower-cased. A null text counts
     as empty; documents without words link with nothing. doc_id must be a
     whole number; rows with a null one are grouped by themselves.
@@ -273,22 +295,32 @@ def similar_documents(docs: DataFrame, words: int = 5, percent: int = 80) -> Dat
         known.groupBy("key").agg(F.min("doc_id").alias("rep"), F.count(F.lit(1)).alias("copies"), *[F.first(c).alias(c) for c in ("n", "bitmap", "signs")])
     )
     families = components(close_sets(reps, percent))
-    members = families.select(F.col("node").alias("rep"), F.col("component").alias("family"))
-    parts = members.join(reps.select("rep", "n"), "rep").groupBy("family").agg(part_count().alias("parts"))
-    sets = token_sets(texts, members, words)
+    members = families.select(F.col("node").alias("rep"), F.col("component").alias("family")).join(reps.select("rep", "n", "copies"), "rep")
+    parts = members.groupBy("family").agg(part_count().alias("parts"))
+    sets = token_sets(texts, members.drop("n"), words)
     # Each part of a family meets every other part once; a family of one part is one group.
-    spread = sets.join(parts, "family").select("rep", "family", "tokens", F.explode(tiles(F.col("parts"))).alias("tile"))
-    links = spread.groupBy("family", "tile").applyInArrow(verify(percent), "a long, b long")
-    found = components(links).select(F.col("node").alias("rep"), "component")
-    placed = reps.join(found, "rep", "left").select("key", "copies", F.coalesce("component", "rep").alias("component"))
-    return described.join(placed, (described["key"] == placed["key"]) & (described["n"] > 0) & described["doc_id"].isNotNull(), "left").select(
-        "doc_id", F.col("n").alias("n_shingles"), F.coalesce("component", "doc_id").alias("component_id"), F.coalesce("copies", F.lit(1)).cast("long").alias("copies")
+    spread = sets.join(parts, "family").select(
+        "rep", "family", "tokens", "copies", part_of(F.col("parts")).alias("part"), F.explode(tiles(F.col("parts"))).alias("tile")
+    )
+    links = cut_lineage(spread.groupBy("family", "tile").applyInArrow(verify(percent, counted), "a long, b long, links long"))
+    found = components(links.where("a != b")).select(F.col("node").alias("rep"), "component")
+    others = links.where("a = b").groupBy(F.col("a").alias("rep")).agg(F.sum("links").alias("others"))
+    placed = reps.join(found, "rep", "left").join(others, "rep", "left").select(
+        "key", "copies", F.coalesce("component", "rep").alias("component"), (F.coalesce("others", F.lit(0)) + F.col("copies") - 1).alias("links")
+    )
+    grouped = described.join(placed, (described["key"] == placed["key"]) & (described["n"] > 0) & described["doc_id"].isNotNull(), "left").select(
+        "doc_id",
+        F.col("n").alias("n_shingles"),
+        F.coalesce("component", "doc_id").alias("component_id"),
+        F.coalesce("copies", F.lit(1)).cast("long").alias("copies"),
+        F.coalesce("links", F.lit(0)).cast("long").alias("links"),
     )
+    return grouped if counted else grouped.drop("links")
 
 
 def drop_similar(docs: DataFrame, words: int = 5, percent: int = 80) -> DataFrame:
     """The rows of ``docs`` without near duplicates: of each group, the document with the smallest doc_id stays."""
-    gone = similar_documents(docs, words, percent).where("component_id != doc_id").select(F.col("doc_id").alias("gone_id"))
+    gone = similar_documents(docs, words, percent, counted=False).where("component_id != doc_id").select(F.col("doc_id").alias("gone_id"))
     return docs.join(gone, docs["doc_id"] == gone["gone_id"], "left_anti")
 
 
