@@ -25,13 +25,18 @@ from tidewell.llm.texts import hash_share, steps, whole_text
 from tidewell.session import cut_lineage
 
 LOOKALIKES = {"0": "o", "1": "il", "3": "e", "4": "a", "5": "s", "7": "t", "8": "b", "9": "g", "@": "a", "$": "s", "!": "i", "|": "il", "+": "t", "*": "aeiou"}
-# Four or more letters one by one, after a space and with a space, dot, dash or underscore between.
-ONE_BY_ONE = re.compile(r" ((?:[^\W\d_][ ._-]){3,}[^\W\d_])(?!\w)")
+SIGN = r"[0134578@$!|+*9]"
+ONE = rf"(?:[^\W\d_]|{SIGN})"
+# Four or more letters or look-alikes one by one, with a space, dot, dash or underscore between.
+ONE_BY_ONE = re.compile(rf"(?<![^\W_])(?:{ONE}[ ._-]){{3,}}{ONE}(?![^\W_])")
+# A part of each such run that is quickly searched for.
+SEPARATED = re.compile(rf"[ ._-]{ONE}[ ._-]{ONE}[ ._-]")
 CLEAN = re.compile(r"[^\W\d_]+")
 TRIPLED = re.compile(r"([^\W\d_])\1\1")
-# Letters with a look-alike between or before them.
-DISTURBED = re.compile(r"[^\W\d_][0134578@$!|+*9]+[^\W\d_]|^[0134578@$!|+*9]{1,2}[^\W\d_]{2}")
-SPACED = re.compile(r"[^\W\d_](?:[ ._-][^\W\d_]){3,}")
+REPEATED = re.compile(r"(.)\1{3,}")
+# A letter beside a look-alike.
+DISTURBED = re.compile(rf"[^\W\d_]{SIGN}|{SIGN}[^\W\d_]")
+SPACED = re.compile(rf"(?=.*[^\W\d_]){ONE}(?:[ ._-]{ONE}){{3,}}")
 # Log prices of a substituted letter, a dropped repeat and a dropped sign.
 SWAP, REPEAT, DROP = -1.0, -0.5, -4.0
 LETTERS = 128
@@ -39,7 +44,6 @@ STEMS = (4, 5, 6)
 # Bounds of the fit: labelled texts, and features that the model may use.
 MOST_TEXTS, MOST_FEATURES = 20_000, 1_000
 CONFIDENCE = 3.0
-LONGEST = 64
 
 
 def letter(c: str) -> int:
@@ -53,11 +57,11 @@ def read_lattice(word: str, model: np.ndarray) -> str:
     ``model`` holds log probabilities of a character after another; 0 opens
     and closes a word.
     """
-    paths = {"": (0.0, "")}  # last letter -> best score and reading
+    paths = {"": (0.0, None)}  # last letter -> best score and reading, which links back letter by letter
     for i, c in enumerate(word):
-        following: dict[str, tuple[float, str]] = {}
+        following: dict[str, tuple[float, tuple | None]] = {}
 
-        def offer(last: str, score: float, text: str) -> None:
+        def offer(last: str, score: float, text: tuple | None) -> None:
             if last not in following or score > following[last][0]:
                 following[last] = (score, text)
 
@@ -65,20 +69,29 @@ def read_lattice(word: str, model: np.ndarray) -> str:
         options += [(o, SWAP) for o in LOOKALIKES.get(c, "")]
         for last, (score, text) in paths.items():
             for o, price in options:
-                offer(o, score + price + model[letter(last) if last else 0, letter(o)], text + o)
+                offer(o, score + price + model[letter(last) if last else 0, letter(o)], (text, o))
             if i and c == word[i - 1] and last:
                 offer(last, score + REPEAT, text)
             elif not c.isalpha():
                 offer(last, score + (DROP if c in LOOKALIKES else 0.0), text)
         paths = following
-    return max((score + model[letter(last) if last else 0, 0], text) for last, (score, text) in paths.items())[1]
+    *_, text = max((score + model[letter(last) if last else 0, 0], last, text) for last, (score, text) in paths.items())
+    letters = []
+    while text:
+        text, o = text
+        letters.append(o)
+    return "".join(reversed(letters))
 
 
 def restored_words(token: str, model: np.ndarray) -> list[str]:
-    """The clean words of a lower-case token; only disturbed ones pay for the search."""
+    """The clean words of a lower-case token; only disturbed ones pay for the search.
+
+    A spelt-out word is also read without its first letter, which may be a word of its own.
+    """
     if SPACED.fullmatch(token):
-        return [read_lattice(token[::2], model)]
-    if len(token) <= LONGEST and (TRIPLED.search(token) or DISTURBED.search(token)):
+        return [read_lattice(word, model) for word in (token[::2], token[2::2])]
+    token = REPEATED.sub(r"\1\1\1", token)
+    if TRIPLED.search(token) or DISTURBED.search(token):
         return [read_lattice(token, model), *CLEAN.findall(token)]
     return CLEAN.findall(token)
 
@@ -92,7 +105,7 @@ def features(token: str, model: np.ndarray) -> list[str]:
 def tokens_of(text: str) -> set[str]:
     """The distinct lower-case tokens of a text, spelt-out words among them."""
     text = text.lower()
-    return {*text.split(), *ONE_BY_ONE.findall(" " + text)}
+    return {*text.split(), *(ONE_BY_ONE.findall(text) if SEPARATED.search(text) else ())}
 
 
 def character_model(texts: DataFrame) -> np.ndarray:
