@@ -4,8 +4,9 @@ Slot i of the mix holds the point frac(i * golden ratio). The points fill the
 unit interval evenly from the start, so mapping them through the sources'
 cumulative targets keeps every prefix of the mix near the wanted shares. The
 r-th slot of a source takes the r-th block of that source's shuffled word
-stream. All blocks have the same number of words, and a stream that runs out
-starts again, up to three times. Only DataFrame functions are used.
+stream. Blocks have the same number of words, but a source's last one ends where
+its target is met. A stream that runs out starts again, up to three times. Only
+DataFrame functions are used.
 """
 
 from __future__ import annotations
@@ -50,8 +51,13 @@ def source_targets(sizes: DataFrame, weights: tuple[int, ...] = WEIGHTS, passes:
     ).select("source", "place", "source_size", "target", (F.col("upto") - F.col("target")).alias("from"), "upto")
 
 
-def schedule(targets: DataFrame, slots: int, total: int) -> DataFrame:
-    """Assign ``slots`` slots to sources: columns place (of the source), slot and turn (0, 1, ... within the source)."""
+def schedule(targets: DataFrame, slots: int, total: int, block: int) -> DataFrame:
+    """Order the blocks of all sources: columns place (of the source), slot and turn (0, 1, ... within the source).
+
+    Each source has as many turns as blocks of ``block`` words cover its
+    target. Turns that its points among ``slots`` slots don't reach share a
+    slot with another source, spread over the mix by the source's position.
+    """
     spark = targets.sparkSession
     cell = lambda x: F.least(F.floor(x / total * CELLS), F.lit(CELLS - 1)).cast("int")
     bounds = targets.where("target > 0").select(
@@ -64,7 +70,14 @@ def schedule(targets: DataFrame, slots: int, total: int) -> DataFrame:
     w = Window.partitionBy("place").orderBy("span").rowsBetween(Window.unboundedPreceding, -1)
     spans = placed.groupBy("place", "span").count().select("place", "span", F.coalesce(F.sum("count").over(w), F.lit(0)).alias("earlier"))
     within = F.row_number().over(Window.partitionBy("place", "span").orderBy("slot")) - 1
-    return placed.withColumn("turn", within).join(spans, ["place", "span"]).select("place", "slot", (F.col("turn") + F.col("earlier")).alias("turn"))
+    dealt = cut_lineage(placed.withColumn("turn", within).join(spans, ["place", "span"]).select("place", "slot", (F.col("turn") + F.col("earlier")).alias("turn")))
+    wanted = targets.select("place", "from", F.ceil(F.round("target") / block).alias("turns"))
+    reached = dealt.groupBy("place").agg(F.count(F.lit(1)).alias("held"), F.max("slot").alias("last"))
+    lacking = wanted.join(reached, "place", "left").fillna(0, ["held", "last"]).where("held < turns").select(
+        "place", "from", "turns", "last", F.explode(F.sequence("held", F.col("turns") - 1)).alias("turn")
+    )
+    slot = F.greatest("last", F.floor((F.col("turn") + F.col("from") / total) * slots / F.col("turns")))
+    return dealt.join(wanted, "place").where("turn < turns").select("place", "slot", "turn").unionByName(lacking.select("place", slot.alias("slot"), "turn"))
 
 
 def mix(docs: DataFrame, weights: tuple[int, ...] = WEIGHTS, passes: int = MOST_PASSES) -> DataFrame:
@@ -85,7 +98,7 @@ def mix(docs: DataFrame, weights: tuple[int, ...] = WEIGHTS, passes: int = MOST_
     targets = cut_lineage(source_targets(sized, weights, passes))
     total = targets.agg(F.sum("source_size")).first()[0] or 0
     block = max(1, min(BLOCK_WORDS, total // LEAST_SLOTS))
-    plan = schedule(targets, -(-total // block), max(total, 1))
+    plan = schedule(targets, -(-total // block), max(total, 1), block)
 
     # A document's start in its source's stream: words of earlier parts of the stream, then of earlier documents in its part.
     known = sized.join(targets, sized["source"].eqNullSafe(targets["source"])).select(
@@ -97,15 +110,12 @@ def mix(docs: DataFrame, weights: tuple[int, ...] = WEIGHTS, passes: int = MOST_
     inside = earlier(Window.partitionBy("place", "part").orderBy("draw", "row"))
     streamed = known.withColumn("start", inside).join(parts, ["place", "part"]).withColumn("start", F.col("start") + F.col("part_start"))
 
-    begins = F.explode(F.transform(F.sequence(F.lit(0), F.lit(passes - 1)), lambda p: F.col("start") + p * F.col("source_size")))
-    pieces = streamed.where("size > 0").select("row", "place", "size", begins.alias("begin")).select(
-        "row", "place", "size", "begin",
-        F.explode(F.sequence(F.floor(F.col("begin") / block), F.floor((F.col("begin") + F.col("size") - 1) / block))).alias("turn"),
-    )
-    share = F.least(F.col("begin") + F.col("size"), (F.col("turn") + 1) * block) - F.greatest(F.col("begin"), F.col("turn") * block)
-    taken = pieces.join(plan, ["place", "turn"]).groupBy("row").agg(F.sum(share).alias("taken"), F.min("slot").alias("first_slot"))
-    return known.join(taken, "row", "left").select(
-        "doc_id", "size", "source", "source_size", "target", F.coalesce("taken", F.lit(0)).cast("long").alias("taken"), "first_slot"
+    # The source's stream is taken from its start up to the target, over all its passes.
+    left = F.round("target").cast("long") - F.col("start")
+    taken = sum(F.greatest(F.lit(0), F.least(F.col("size"), left - p * F.col("source_size"))) for p in range(passes))
+    counted = streamed.withColumn("taken", taken.cast("long")).withColumn("turn", F.when(F.col("taken") > 0, F.floor(F.col("start") / block)))
+    return counted.join(plan, ["place", "turn"], "left").select(
+        "doc_id", "size", "source", "source_size", "target", "taken", F.col("slot").alias("first_slot")
     )
 
 
