@@ -2,7 +2,8 @@
 
 Known patterns are assignments to names like ``password``, access keys and
 long hexadecimal runs. Beyond them, each long string whose characters fit an
-encoding (hexadecimal, base 32, base 64) is tested against chance: are the
+encoding (hexadecimal, base 32, base 64, or letters with or without digits) is
+tested against chance: are the
 encoding's symbols equally frequent (chi-squared), do high and low symbols
 alternate as often as chance has it (runs), and are neighbours unrelated
 (serial correlation)? Text that people write fails these tests. Within a
@@ -34,12 +35,20 @@ KINDS = [kind for kind, *_ in PATTERNS] + ["random"]
 # An assignment's name is always followed by a quote, spaces or one of these two.
 ASSIGNS = re.compile(r"""(?:word|wd|ret|ken|key)["']?\x20*[:=]""", re.I | re.A)
 LONG = re.compile(r"[A-Za-z0-9+/_-]{20,}")
+# Letters by how often English and German prose has them, so that the symbols of written words crowd at the start of an alphabet.
+COMMON = "enitarsohdlucgmwfbpkvyzjxq"
+DIGITS = "0123456789"
 # The first encoding that has all characters of a string, and needs at least these kinds of characters in it.
 ENCODINGS = (
     (re.compile(r"(?=.*\d)(?=.*[a-f])[0-9a-f]+"), "0123456789abcdef"),
     (re.compile(r"(?=.*\d)(?=.*[A-F])[0-9A-F]+"), "0123456789ABCDEF"),
     (re.compile(r"(?=.*[2-7])(?=.*[A-Z])[A-Z2-7]+"), "ABCDEFGHIJKLMNOPQRSTUVWXYZ234567"),
     (re.compile(r"(?=.*\d)(?=.*[A-Z])(?=.*[a-z])[A-Za-z0-9+/_-]+"), "ABCDEFGHIJKLMNOPQRSTUVWXYZabcdefghijklmnopqrstuvwxyz0123456789+/"),
+    (re.compile(r"(?=.*\d)(?=.*[a-z])[a-z0-9]+"), COMMON + DIGITS),
+    (re.compile(r"(?=.*\d)(?=.*[A-Z])[A-Z0-9]+"), COMMON.upper() + DIGITS),
+    (re.compile(r"[a-z]+"), COMMON),
+    (re.compile(r"[A-Z]+"), COMMON.upper()),
+    (re.compile(r"[A-Za-z]+"), "".join(c + c.upper() for c in COMMON)),
 )
 ALPHA = 0.05
 
