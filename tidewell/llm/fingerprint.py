@@ -13,6 +13,7 @@ from pyspark.sql import functions as F
 
 from tidewell.llm.texts import SPACES, whole_text
 from tidewell.operators.ordering import sequence_ids
+from tidewell.session import cut_lineage
 
 WORDS = 5
 SKETCH_SIZE = 64
@@ -70,14 +71,19 @@ def as_text(a: Column) -> Column:
     return F.array_join(F.transform(a, lambda h: F.lpad(F.hex(h), 16, "0")), "")
 
 
-def neighbours(docs: DataFrame) -> DataFrame:
-    """For each document, by descending doc_id, the one before it (``prev_id``) and half that one's length (``prev_half``)."""
-    lengths = docs.select("doc_id", F.floor(F.length(whole_text()) / 2).cast("int").alias("half"))
-    ranked = sequence_ids(lengths, [F.col("doc_id").desc()], "place", 0)
-    ends = ranked.agg(F.max("place").alias("last"))
-    before = ranked.select(F.col("doc_id").alias("prev_id"), F.col("half").alias("prev_half"), (F.col("place") + 1).alias("place"))
-    first = before.join(F.broadcast(ends), F.col("place") == F.col("last") + 1).select("prev_id", "prev_half", F.lit(0).cast("long").alias("place"))
-    return ranked.join(before.unionByName(first), "place").select("doc_id", "prev_id", "prev_half")
+def neighbours(lengths: DataFrame) -> DataFrame:
+    """For each distinct text key, in order, the one before it: key, prev_key, prev_half and prev_copies.
+
+    ``lengths`` has a row per document: doc_id, key and half (half its length).
+    The order is by descending doc_id, nulls last, then by key; the first key follows the last.
+    """
+    ranked = sequence_ids(lengths, [F.col("doc_id").desc_nulls_last(), F.col("key")], "place", 0)
+    # Equal rows stand together.
+    groups = cut_lineage(ranked.groupBy("key").agg(F.min("place").alias("place"), F.count(F.lit(1)).alias("copies"), F.min("half").alias("half")))
+    ends = groups.agg(F.max(F.col("place") + F.col("copies")).alias("end"))
+    onward = groups.select(F.col("key").alias("prev_key"), F.col("half").alias("prev_half"), F.col("copies").alias("prev_copies"), (F.col("place") + F.col("copies")).alias("next"))
+    before = onward.join(F.broadcast(ends)).withColumn("place", F.when(F.col("next") < F.col("end"), F.col("next")).otherwise(0)).drop("next", "end")
+    return groups.select("key", "place").join(before, "place").drop("place")
 
 
 def edited_fingerprints(docs: DataFrame) -> DataFrame:
@@ -86,26 +92,38 @@ def edited_fingerprints(docs: DataFrame) -> DataFrame:
     The edit replaces the last floor(n_chars / 2) code points by as many from
     the start of the next document in descending doc_id (after the last comes
     the first), or by all of it if it is shorter. It shows how the sketches
-    follow a known change. Null texts count as empty. doc_id must be unique
-    and not null, as "next" has no meaning otherwise; such rows are left out.
+    follow a known change. Null texts count as empty. Each input row gives one
+    row: null ids come last, and rows with the same id are ordered by a digest
+    of their text.
     """
-    texts = docs.where(F.col("doc_id").isNotNull()).select("doc_id", whole_text().alias("text"))
-    lent = texts.join(neighbours(texts), "doc_id").select(
-        F.col("prev_id").alias("doc_id"),
+    id_text = F.coalesce(F.concat(F.lit("="), F.col("doc_id").cast("string")), F.lit(""))
+    texts = docs.select("doc_id", whole_text().alias("text")).withColumn("key", F.unhex(F.md5(F.concat(F.md5("text"), id_text))))
+    lengths = texts.select("doc_id", "key", F.floor(F.length("text") / 2).cast("int").alias("half"))
+    # Equal rows are fingerprinted once and repeated at the end.
+    distinct = texts.groupBy("key").agg(F.first("doc_id").alias("doc_id"), F.first("text").alias("text"))
+    lent = distinct.join(neighbours(lengths), "key").select(
+        F.col("prev_key").alias("key"),
         F.expr("substring(text, 1, prev_half)").alias("lent"),
         sketch(F.col("text")).alias("next_sketch"),
+        F.col("prev_copies").alias("copies"),
     )
     n = F.length("text")
     head = F.expr("substring(text, 1, length(text) - cast(floor(length(text) / 2) as int))")
-    both = texts.join(lent, "doc_id").select(
+    start = F.expr("substring(text, 1, cast(floor(length(text) / 2) as int))")
+    # All but the last of equal rows are followed by an equal one.
+    followers = F.when(F.col("copies") > 1, F.array(F.lit(False), F.lit(True))).otherwise(F.array(F.lit(False)))
+    both = distinct.join(lent, "key").select(
+        "doc_id", "text", "lent", "next_sketch", "copies", sketch(F.col("text")).alias("own"), F.explode(followers).alias("same")
+    ).select(
         "doc_id",
         n.cast("long").alias("n_chars"),
-        sketch(F.col("text")).alias("own"),
-        F.concat(head, "lent").alias("edited"),
-        "next_sketch",
+        "own",
+        F.concat(head, F.when(F.col("same"), start).otherwise(F.col("lent"))).alias("edited"),
+        F.when(F.col("same"), F.col("own")).otherwise(F.col("next_sketch")).alias("next_sketch"),
+        F.when(F.col("same"), F.col("copies") - 1).otherwise(1).cast("int").alias("times"),
     )
     return both.select(
-        "doc_id", "n_chars", "own", "next_sketch",
+        "doc_id", "n_chars", "own", "next_sketch", "times",
         F.sha2("edited", 256).alias("edited_sha256"),
         sketch(F.col("edited")).alias("changed"),
     ).select(
@@ -118,7 +136,8 @@ def edited_fingerprints(docs: DataFrame) -> DataFrame:
         resemblance(F.col("own"), F.col("next_sketch")).alias("near_next"),
         shingle_count(F.col("own")).alias("n_shingles"),
         containment(F.col("own"), F.col("changed")).alias("kept_share"),
-    )
+        F.explode(F.array_repeat(F.lit(0), F.col("times"))).alias("_copy"),
+    ).drop("_copy")
 
 
 def corpus_fingerprints(spark, folder: str) -> DataFrame:
