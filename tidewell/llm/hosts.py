@@ -23,7 +23,8 @@ RULES = (
     ("allow", "com", "/fr/"),
     ("block", "com", "/de/"),
 )
-DAMPING, ROUNDS = 0.85, 8
+# The walk ends when scores, which add up to 1 for each kind at most, change by less than TOLERANCE in all.
+DAMPING, TOLERANCE = 0.85, 1e-4
 PARTS = r"(?s)^.*?://([^/?#]*)([^?#]*)"
 
 
@@ -65,11 +66,12 @@ def host_links(pages: DataFrame) -> DataFrame:
     return counted.where("from != to and from != '' and to != ''").groupBy("from", "to").agg(F.sum("links").alias("links"))
 
 
-def spread(links: DataFrame, seeds: DataFrame, damping: float = DAMPING, rounds: int = ROUNDS) -> DataFrame:
+def spread(links: DataFrame, seeds: DataFrame, damping: float = DAMPING, tolerance: float = TOLERANCE) -> DataFrame:
     """Personalised PageRank of several kinds at once: host, kind and score.
 
     ``links`` holds kind, from, to and links, ``seeds`` holds kind, host and
-    weight. Each round is a join and an aggregate that Spark sums up before
+    weight. Rounds go on until no new host is reached and the scores stand
+    still but for ``tolerance``. Each round is a join and an aggregate that Spark sums up before
     the shuffle, so a host with many links doesn't meet in one task.
     """
     out = links.groupBy("kind", "from").agg(F.sum("links").alias("all"))
@@ -78,12 +80,17 @@ def spread(links: DataFrame, seeds: DataFrame, damping: float = DAMPING, rounds:
     start = cut_lineage(seeds.join(total, "kind").where("total > 0 and weight > 0").select("kind", "host", (F.col("weight") / F.col("total")).alias("score")))
     restart = start.withColumn("score", F.col("score") * (1 - damping))
     ranks = start
-    for _ in range(rounds):
+    while True:
         moved = ranks.withColumnRenamed("host", "from").join(shares, ["kind", "from"]).select(
             "kind", F.col("to").alias("host"), (F.col("score") * F.col("share") * damping).alias("score")
         )
-        ranks = cut_lineage(moved.unionByName(restart).groupBy("kind", "host").agg(F.sum("score").alias("score")))
-    return ranks
+        now = moved.unionByName(restart).withColumn("before", F.lit(0.0))
+        before = ranks.select("kind", "host", F.lit(0.0).alias("score"), F.col("score").alias("before"))
+        both = cut_lineage(now.unionByName(before).groupBy("kind", "host").agg(F.sum("score").alias("score"), F.sum("before").alias("before")))
+        ranks = both.select("kind", "host", "score")
+        change, reached = both.agg(F.sum(F.abs(F.col("score") - F.col("before"))), F.count_if((F.col("before") == 0) & (F.col("score") > 0))).first()
+        if not reached and (change or 0.0) < tolerance:
+            return ranks
 
 
 def judge_pages(pages: DataFrame, rules=RULES) -> DataFrame:
