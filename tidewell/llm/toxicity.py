@@ -179,32 +179,31 @@ def find_features(docs: DataFrame, model: np.ndarray, wanted: dict[str, float],
     return docs.select(keep, whole_text().alias("text")).mapInArrow(find, f"{keep} {kind}, features array<string>")
 
 
-def learn(labelled: DataFrame) -> tuple[np.ndarray, dict[str, float], float]:
-    """Fit on rows of text and toxic (0 or 1): character model, weights of features, and intercept.
+def learn(labelled: DataFrame, model: np.ndarray) -> tuple[dict[str, float], float]:
+    """Fit on rows of text and toxic (0 or 1), read by the character model: weights of features, and intercept.
 
     Candidates are the features whose share of toxic texts is surely above
     the average (a lower confidence bound), the surest MOST_FEATURES of them.
     The sparse model then keeps those that explain the labels together.
     """
-    model = character_model(labelled.select("text"))
     rows, toxic = labelled.agg(F.count("toxic"), F.coalesce(F.sum("toxic"), F.lit(0))).first()
     base = min(max((toxic + 0.5) / (rows + 1), 1e-4), 1 - 1e-4)
     prior = float(np.log(base / (1 - base)))
     if not 0 < toxic < rows:
-        return model, {}, prior
+        return {}, prior
     counted = count_features(labelled, model).where("n >= 3").withColumn("p", F.col("toxic") / F.col("n"))
     z2 = CONFIDENCE**2
     low = (F.col("p") + z2 / (2 * F.col("n")) - CONFIDENCE * F.sqrt(F.col("p") * (1 - F.col("p")) / F.col("n") + z2 / (4 * F.col("n") ** 2))) / (1 + z2 / F.col("n"))
     best = counted.withColumn("low", low).where(F.col("low") > base).orderBy(F.desc("low"), "feature").limit(MOST_FEATURES)
     names = [r[0] for r in best.select("feature").collect()]
     if not names:
-        return model, {}, prior
+        return {}, prior
     held = find_features(labelled, model, dict.fromkeys(names, 1.0), "toxic")
     vectors = CountVectorizerModel.from_vocabulary(names, "features", "vector", minTF=1.0)
     points = cut_lineage(vectors.transform(held).select(F.col("toxic").cast("double").alias("label"), F.col("vector").alias("features")))
     fitted = LogisticRegression(regParam=0.001, elasticNetParam=1.0, maxIter=50, standardization=False).fit(points)
     weights = fitted.coefficients.toArray()
-    return model, {f: float(w) for f, w in zip(names, weights, strict=True) if w}, float(fitted.intercept)
+    return {f: float(w) for f, w in zip(names, weights, strict=True) if w}, float(fitted.intercept)
 
 
 def score_texts(docs: DataFrame, model: np.ndarray, weights: dict[str, float], intercept: float) -> DataFrame:
@@ -217,7 +216,8 @@ def score_texts(docs: DataFrame, model: np.ndarray, weights: dict[str, float], i
 def toxicity(docs: DataFrame, labels: DataFrame, least: float = 0.3, held_out: int = 2, parts: int = 4) -> DataFrame:
     """Score all documents, learning from labelled ones outside the held-out fold.
 
-    At most MOST_TEXTS labelled texts are used, drawn by a hash of their id.
+    Characters are counted over all documents. The classifier learns from at
+    most MOST_TEXTS labelled texts, drawn by a hash of their id.
     A document with several labels counts as toxic if one says so; null
     labels are left out. Without labels of both kinds the score is the share
     of toxic texts (one half without any).
@@ -226,7 +226,8 @@ def toxicity(docs: DataFrame, labels: DataFrame, least: float = 0.3, held_out: i
     marked = labels.where(F.col("toxic").isNotNull() & F.col("doc_id").isNotNull() & ~fold()).groupBy("doc_id").agg(F.max("toxic").cast("int").alias("toxic"))
     drawn = marked.orderBy(F.xxhash64("doc_id"), "doc_id").limit(MOST_TEXTS)
     labelled = cut_lineage(docs.select("doc_id", whole_text().alias("text")).join(drawn, "doc_id").select("toxic", "text"))
-    scored = score_texts(docs, *learn(labelled))
+    model = character_model(docs.select(whole_text().alias("text")))
+    scored = score_texts(docs, model, *learn(labelled, model))
     return scored.select("doc_id", fold().alias("held_out"), "score", (F.col("score") >= least).cast("int").alias("predicted"))
 
 
