@@ -33,6 +33,8 @@ MEASURES = (
 )
 # Ranges of a measure end at these shares of all texts; rare extremes get ranges of their own.
 SHARES = (0.005, 0.01, 0.02, 0.05, 0.1, 0.25, 0.5, 0.75, 0.9, 0.95, 0.98, 0.99, 0.995)
+# A round's tasks get this many texts at least, so that starting them doesn't outweigh their work.
+LEAST_TEXTS = 20_000
 # Most rounds of a fit, the most that a weight moves in a round, and the change at which the fit ends.
 ROUNDS, STEP, STILL = 30, 2.0, 0.02
 # The pull of weights towards 0, in trusted texts: for the class prior, whose estimate suffers from a close fit, and for the classifier.
@@ -109,16 +111,18 @@ def places(batch: pa.RecordBatch, ends: list[np.ndarray]) -> np.ndarray:
 def add_up(texts: DataFrame, ends: list[np.ndarray], weights: np.ndarray) -> dict[str, np.ndarray]:
     """Means over the trusted texts (row 0) and over all texts (row 1) at the given weights.
 
-    ``loss`` is the loss of calling a text bad, ``slope`` and ``bend`` are its
-    derivatives by each weight and pair of weights, ``seen`` is the share of
-    texts in each range and ``levels`` the share at each score; ``n`` counts the
-    texts. Partial sums meet in a tree, so their number is no burden.
+    ``loss`` is the loss of calling a text bad, ``slope`` its derivative by each
+    weight, ``seen`` the share of texts in each range and ``levels`` the share
+    at each score; ``n`` counts the texts. ``bend`` is the second derivative by
+    each pair of weights, over all texts. Partial sums meet in a tree, so their
+    number is no burden.
     """
     k = len(weights)
-    parts = np.cumsum([1, 1, k, k, LEVELS])
+    parts = np.cumsum([1, 1, k, k])
+    width = parts[-1] + LEVELS
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        total = np.zeros((2, parts[-1] + k * k))
+        total, bend = np.zeros((2, width)), np.zeros((k, k))
         for batch in batches:
             at = places(batch, ends)
             margin = weights[at].sum(axis=1)
@@ -128,14 +132,14 @@ def add_up(texts: DataFrame, ends: list[np.ndarray], weights: np.ndarray) -> dic
             for kind, own in enumerate((trusted, slice(None))):
                 x, p = present[own], 1 / (1 + np.exp(-margin[own]))
                 levels = np.bincount(np.minimum(p * LEVELS, LEVELS - 1).astype(int), minlength=LEVELS)
-                bend = (x * (p * (1 - p))[:, None].astype(np.float32)).T @ x
-                total[kind] += np.r_[len(x), np.logaddexp(0, margin[own]).sum(), p @ x, x.sum(axis=0), levels, bend.ravel()]
-        yield pa.RecordBatch.from_arrays([pa.array([total.tobytes()])], ["sums"])
+                total[kind] += np.r_[len(x), np.logaddexp(0, margin[own]).sum(), p @ x, x.sum(axis=0), levels]
+            bend += (x * (p * (1 - p))[:, None].astype(np.float32)).T @ x
+        yield pa.RecordBatch.from_arrays([pa.array([np.r_[total.ravel(), bend.ravel()].tobytes()])], ["sums"])
 
-    sums = texts.select("measures", "trusted").mapInArrow(run, "sums binary").rdd.map(lambda r: np.frombuffer(r[0])).treeReduce(np.add, 3).reshape(2, -1)
-    n, loss, slope, seen, levels, bend = np.split(sums, parts, axis=1)
+    sums = texts.select("measures", "trusted").mapInArrow(run, "sums binary").rdd.map(lambda r: np.frombuffer(r[0])).treeReduce(np.add, 3)
+    n, loss, slope, seen, levels = np.split(sums[: 2 * width].reshape(2, -1), parts, axis=1)
     each = np.maximum(n, 1)
-    return {"n": n[:, 0], "loss": (loss / each)[:, 0], "slope": slope / each, "seen": seen / each, "levels": levels / each, "bend": (bend / each).reshape(2, k, k)}
+    return {"n": n[:, 0], "loss": (loss / each)[:, 0], "slope": slope / each, "seen": seen / each, "levels": levels / each, "bend": sums[2 * width :].reshape(k, k) / each[1]}
 
 
 def fit(texts: DataFrame, ends: list[np.ndarray], prior: float | None = None) -> np.ndarray:
@@ -143,10 +147,10 @@ def fit(texts: DataFrame, ends: list[np.ndarray], prior: float | None = None) ->
     weights = np.zeros(sum(2 * len(e) + 1 for e in ends))
     for _ in range(ROUNDS):
         at = add_up(texts, ends, weights)
-        bend = at["bend"][1]
+        bend = at["bend"]
         if prior is None:
             slope = at["slope"].sum(axis=0) - at["seen"][0]
-            bend = at["bend"].sum(axis=0)
+            bend = 2 * bend  # trusted texts bend much like all texts
         elif at["loss"][1] >= prior * at["loss"][0]:
             slope = at["slope"][1] - prior * at["seen"][0]
         else:  # the bad texts' loss can't be negative: climb back
@@ -188,6 +192,7 @@ def quality(docs: DataFrame, labels: DataFrame, least: float = 0.3, held_out: in
     )
     if texts.where("trusted").isEmpty():
         return texts.select("doc_id", fold().alias("held_out"), F.lit(0.5).alias("score"), F.lit(int(least <= 0.5)).alias("predicted"))
+    texts = texts.coalesce(texts.count() // LEAST_TEXTS + 1)
     ends = range_ends(texts.select("measures"))
     at = add_up(texts, ends, fit(texts, ends))
     weights = fit(texts, ends, class_prior(*at["levels"], at["n"]))
