@@ -31,16 +31,22 @@ def letter_table() -> np.ndarray:
 
 
 def ngram_buckets(texts: list[str], table: np.ndarray, bits: int = BUCKET_BITS) -> Iterator[tuple[np.ndarray, np.ndarray]]:
-    """For each n-gram length: the n-grams' buckets and where each text's begin."""
-    codes = np.frombuffer(("\n" + "\n\n".join(texts) + "\n\n").lower().encode("utf-32-le", "surrogatepass"), np.uint32)
-    lengths = np.fromiter((len(t.lower()) + 2 for t in texts), np.int64, len(texts))
+    """For each n-gram length: the n-grams' buckets and where each text's begin.
+
+    Every text stands between two boundaries of its own, and no n-gram reaches into the next text.
+    """
+    texts = [t.lower() for t in texts]
+    codes = np.frombuffer(("\n" + "\n\n".join(texts) + "\n").encode("utf-32-le", "surrogatepass"), np.uint32)
     codes = np.where(codes < TABLE, table[np.minimum(codes, TABLE - 1)], codes).astype(np.uint32)
-    starts = np.r_[0, np.cumsum(lengths)[:-1]]
+    ends = np.cumsum(np.fromiter((len(t) + 2 for t in texts), np.int64, len(texts)))
+    starts, inside = np.r_[0, ends[:-1]], np.ones(len(codes), bool)
     hashed = codes.copy()
     for n in range(2, max(ORDERS) + 1):
         hashed = hashed[:-1] * np.uint32(0x01000193) ^ codes[n - 1 :]
+        inside[ends - n + 1] = False
         if n in ORDERS:
-            yield ((hashed * np.uint32(0x9E3779B1)) >> np.uint32(32 - bits)).astype(np.int32), starts
+            whole = hashed[inside[: len(hashed)]]
+            yield ((whole * np.uint32(0x9E3779B1)) >> np.uint32(32 - bits)).astype(np.int32), starts - (n - 1) * np.arange(len(texts))
 
 
 def learn(labelled: DataFrame, bits: int = BUCKET_BITS) -> tuple[list[str], np.ndarray]:
