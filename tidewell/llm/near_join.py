@@ -256,7 +256,10 @@ def verify(percent: int, counted: bool):
 
 
 def token_sets(docs: DataFrame, members: DataFrame, size: int) -> DataFrame:
-    """The packed shingle sets of the documents in ``members`` (rep, family), with some others that a join then drops."""
+    """The packed shingle sets of the documents in ``members`` (rep, family and more), each set once however often its row is repeated.
+
+    Some others are built too, which a join then drops.
+    """
     slot = F.pmod(F.xxhash64("rep"), F.lit(MEMBER_BITS)) + 1
     bits = members.groupBy(F.bitmap_bucket_number(slot).alias("part")).agg(F.bitmap_construct_agg(F.bitmap_bit_position(slot)).alias("bits"))
     table = np.zeros((MEMBER_BITS // 32768 + 1, 4096), np.uint8)
@@ -274,19 +277,21 @@ def token_sets(docs: DataFrame, members: DataFrame, size: int) -> DataFrame:
                 yield pa.RecordBatch.from_arrays([found.column("doc_id"), pa.array(sets, pa.binary())], ["rep", "tokens"])
 
     placed = docs.where("doc_id is not null").select("doc_id", "text", (F.pmod(F.xxhash64("doc_id"), F.lit(MEMBER_BITS)) + 1).alias("slot"))
-    return placed.mapInArrow(build, "rep long, tokens binary").join(members, "rep")
+    return placed.mapInArrow(build, "rep long, tokens binary").join(members, "rep").dropDuplicates(["rep", "tokens"])
 
 
-def similar_documents(docs: DataFrame, words: int = 5, percent: int = 80, counted: bool = True) -> DataFrame:
+def similar_documents(docs: DataFrame, words: int = 5, percent: int = 80, counted: bool = False) -> DataFrame:
     """Group documents connected by links of at least ``percent`` % Jaccard similarity.
 
     Returns a row per input row: doc_id, n_shingles, component_id (the
-    smallest doc_id reachable by links, itself included), copies (rows with the
-same set) and links (other rows at least so similar, copies included). Without
-``counted`` there is no column links, which spares comparing all pairs of a family.
+    smallest doc_id reachable by links, itself included) and copies (rows with
+    the same set). With ``counted`` there is a column links too: the other rows
+    at least so similar, copies included. It takes comparing all pairs of a
+    family, which grows with the square of the family's size.
     Words are split at ASCII white space, A-Z lower-cased. A null text counts
     as empty; documents without words link with nothing. doc_id must be a
-    whole number; rows with a null one are grouped by themselves.
+    whole number; rows with a null one are grouped by themselves. Rows with the
+    same doc_id are one document, which links by any of its texts.
     """
     texts = docs.select(F.col("doc_id").cast("long").alias("doc_id"), whole_text().alias("text"))
     described = cut_lineage(describe(texts, words, percent, frequent_cells(texts, words)))
@@ -320,7 +325,7 @@ same set) and links (other rows at least so similar, copies included). Without
 
 def drop_similar(docs: DataFrame, words: int = 5, percent: int = 80) -> DataFrame:
     """The rows of ``docs`` without near duplicates: of each group, the document with the smallest doc_id stays."""
-    gone = similar_documents(docs, words, percent, counted=False).where("component_id != doc_id").select(F.col("doc_id").alias("gone_id"))
+    gone = similar_documents(docs, words, percent).where("component_id != doc_id").select(F.col("doc_id").alias("gone_id"))
     return docs.join(gone, docs["doc_id"] == gone["gone_id"], "left_anti")
 
 
