@@ -84,8 +84,9 @@ def mix(docs: DataFrame, weights: tuple[int, ...] = WEIGHTS, passes: int = MOST_
     """How many words of each document the mix takes, repeats counted.
 
     Returns a row per input row: doc_id, size (words), source, source_size,
-    target (of the source), taken and first_slot (where the document first
-    appears, null if it never does). A null text has size 0, and documents
+    target (of the source), taken, slots (where in the mix the document starts,
+    for each time it is taken) and first_slot (the first of them, null if there
+    is none). A null text has size 0, and documents
     without words are never taken. A null source is a source of its own.
     Documents are shuffled by a hash of their id, so reruns agree.
     """
@@ -110,21 +111,35 @@ def mix(docs: DataFrame, weights: tuple[int, ...] = WEIGHTS, passes: int = MOST_
     inside = earlier(Window.partitionBy("place", "part").orderBy("draw", "row"))
     streamed = known.withColumn("start", inside).join(parts, ["place", "part"]).withColumn("start", F.col("start") + F.col("part_start"))
 
-    # The source's stream is taken from its start up to the target, over all its passes.
-    left = F.round("target").cast("long") - F.col("start")
-    taken = sum(F.greatest(F.lit(0), F.least(F.col("size"), left - p * F.col("source_size"))) for p in range(passes))
-    counted = streamed.withColumn("taken", taken.cast("long")).withColumn("turn", F.when(F.col("taken") > 0, F.floor(F.col("start") / block)))
-    return counted.join(plan, ["place", "turn"], "left").select(
-        "doc_id", "size", "source", "source_size", "target", "taken", F.col("slot").alias("first_slot")
-    )
+    # A stream starts again after its end, up to the target. A document's words lie in one block or several.
+    wanted, size = F.round("target").cast("long"), F.greatest("size", F.lit(1))
+    again = F.least(F.lit(passes - 1), F.floor((wanted - 1 - F.col("start")) / F.greatest("source_size", F.lit(1))))
+    begun = streamed.withColumn("pass", F.explode(F.sequence(F.lit(0), F.greatest(F.lit(0), again)))).withColumn("begin", F.col("start") + F.col("pass") * F.col("source_size"))
+    turn = lambda word: F.floor(word / block)
+    first = turn(F.col("begin"))
+    pieces = begun.withColumn("turn", F.explode(F.sequence(first, F.greatest(first, turn(F.least(F.col("begin") + size, wanted) - 1)))))
+    end = F.least(F.col("begin") + F.col("size"), (F.col("turn") + 1) * block, wanted)
+    words = F.when(F.col("slot").isNotNull(), F.greatest(F.lit(0), end - F.greatest("begin", F.col("turn") * block))).otherwise(0)
+    dealt = pieces.join(plan, ["place", "turn"], "left").withColumn("words", words)
+    slots = [F.min(F.when((F.col("pass") == p) & (F.col("words") > 0), F.col("slot"))) for p in range(passes)]
+    taken = dealt.groupBy("row", "doc_id", "size", "source", "source_size", "target").agg(F.sum("words").alias("taken"), F.array_compact(F.array(*slots)).alias("slots"))
+    return taken.select("doc_id", "size", "source", "source_size", "target", "taken", F.array_min("slots").alias("first_slot"), "slots")
 
 
 def mixed_documents(docs: DataFrame) -> DataFrame:
-    """The mix as documents: each row as often as the mix takes its words, rounded to whole documents."""
+    """The mix as documents, in the order of the schedule.
+
+    Each row of ``docs`` comes as often as the mix takes its words, rounded to
+    whole documents, and each time at its place in the schedule. Rows that
+    repeat a doc_id are taken alike.
+    """
     copies = F.round(F.col("taken") / F.col("size")).cast("int")
-    taken = mix(docs).where("size > 0").groupBy(F.col("doc_id").alias("taken_id")).agg(F.max(copies).alias("copies")).where("copies > 0")
-    joined = docs.join(taken, docs["doc_id"].eqNullSafe(taken["taken_id"]))
-    return joined.select(*[docs[c] for c in docs.columns], F.explode(F.sequence(F.lit(1), taken["copies"])).alias("_copy")).drop("_copy")
+    taken = mix(docs).where("size > 0").select(F.col("doc_id").alias("taken_id"), F.slice("slots", F.lit(1), copies).alias("slots"))
+    taken = taken.groupBy("taken_id").agg(F.max("slots").alias("slots")).where("size(slots) > 0")
+    # The row is packed, so that its columns can have any names.
+    row = F.struct(*[docs[c] for c in docs.columns]).alias("row")
+    placed = docs.join(taken, docs["doc_id"].eqNullSafe(taken["taken_id"])).select(row, "taken_id", F.explode(taken["slots"]).alias("slot"))
+    return placed.repartitionByRange("slot").sortWithinPartitions("slot", "taken_id").select("row.*")
 
 
 def corpus_mix(spark, folder: str) -> DataFrame:
