@@ -101,14 +101,15 @@ def exact_duplicates(docs: DataFrame) -> DataFrame:
 
 
 def drop_duplicates(docs: DataFrame) -> DataFrame:
-    """The rows of ``docs`` that stay, with their columns: one row for each different text."""
+    """The rows of ``docs`` that stay, with all their columns: one row for each different text."""
     kept = exact_duplicates(docs).where("kept").select(
         F.col("doc_id").alias("kept_id"), F.col("text_sha256").alias("kept_sha256")
     ).distinct()
     text = F.regexp_replace(whole_text(docs["text"]), SPACES, " ")
     match = docs["doc_id"].eqNullSafe(kept["kept_id"]) & (F.sha2(text, 256) == kept["kept_sha256"])
-    same = F.struct(docs["doc_id"], F.sha2(text, 256))
-    return docs.join(kept, match, "left_semi").withColumn("_same", same).dropDuplicates(["_same"]).drop("_same")
+    # The row is packed, so that its columns can have any names.
+    row = F.struct(*[docs[c] for c in docs.columns]).alias("row")
+    return docs.join(kept, match, "left_semi").select(row, docs["doc_id"].alias("id"), F.sha2(text, 256).alias("digest")).dropDuplicates(["id", "digest"]).select("row.*")
 
 
 def corpus_duplicates(spark, folder: str) -> DataFrame:

@@ -95,9 +95,12 @@ def find_secrets(text: str) -> list[tuple[int, int, int]]:
             continue
         found += [(m.start(), k, m.end()) for m in pattern.finditer(text) if m.end(group) - m.start(group) >= least]
     known = sorted(found)
-    tested = []
+    # Both lists are walked once: ``reach`` is the farthest end of the known spans that start before a string's end.
+    at, reach, tested = 0, 0, []
     for m in LONG.finditer(text):
-        if (p := randomness(m[0])) is not None and not any(a < m.end() and m.start() < b for a, _, b in known):
+        while at < len(known) and known[at][0] < m.end():
+            at, reach = at + 1, max(reach, known[at][2])
+        if reach <= m.start() and (p := randomness(m[0])) is not None:
             tested.append((m.start(), m.end(), p))
     if tested:
         plain = not_random([p for *_, p in tested], [b - a for a, b, _ in tested])
@@ -110,7 +113,8 @@ def scan_secrets(docs: DataFrame) -> DataFrame:
 
     Spans are written kind:start:end in code points, by start and then kind.
     base_sha256 is the SHA-256 of the known kinds' spans. A null text counts as
-    empty and has no spans.
+    empty and has no spans. Texts of any length are read whole, in time that
+    grows with their length.
     """
     kind = docs.schema["doc_id"].dataType.simpleString()
 

@@ -27,22 +27,21 @@ from tidewell.session import cut_lineage
 LOOKALIKES = {"0": "o", "1": "il", "3": "e", "4": "a", "5": "s", "7": "t", "8": "b", "9": "g", "@": "a", "$": "s", "!": "i", "|": "il", "+": "t", "*": "aeiou"}
 SIGN = r"[0134578@$!|+*9]"
 ONE = rf"(?:[^\W\d_]|{SIGN})"
-# Four or more letters or look-alikes one by one, with a space, dot, dash or underscore between.
-ONE_BY_ONE = re.compile(rf"(?<![^\W_])(?:{ONE}[ ._-]){{3,}}{ONE}(?![^\W_])")
-# A part of each such run that is quickly searched for.
-SEPARATED = re.compile(rf"[ ._-]{ONE}[ ._-]{ONE}[ ._-]")
+# Three or more letters or look-alikes one by one, with spaces, dots, dashes or underscores between.
+BETWEEN = r"[ ._-]+"
+ONE_BY_ONE = re.compile(rf"(?<![^\W_])(?:{ONE}{BETWEEN}){{2,}}{ONE}(?![^\W_])")
 CLEAN = re.compile(r"[^\W\d_]+")
 TRIPLED = re.compile(r"([^\W\d_])\1\1")
 REPEATED = re.compile(r"(.)\1{3,}")
 # A letter beside a look-alike.
 DISTURBED = re.compile(rf"[^\W\d_]{SIGN}|{SIGN}[^\W\d_]")
-SPACED = re.compile(rf"(?=.*[^\W\d_]){ONE}(?:[ ._-]{ONE}){{3,}}")
+SPACED = re.compile(rf"(?=.*[^\W\d_]){ONE}(?:{BETWEEN}{ONE}){{2,}}")
 # Log prices of a substituted letter, a dropped repeat and a dropped sign.
 SWAP, REPEAT, DROP = -1.0, -0.5, -4.0
 LETTERS = 128
 STEMS = (4, 5, 6)
-# Bounds of the fit: labelled texts, and features that the model may use.
-MOST_TEXTS, MOST_FEATURES = 20_000, 1_000
+# Bound of the fit: labelled texts.
+MOST_TEXTS = 20_000
 CONFIDENCE = 3.0
 
 
@@ -89,7 +88,8 @@ def restored_words(token: str, model: np.ndarray) -> list[str]:
     A spelt-out word is also read without its first letter, which may be a word of its own.
     """
     if SPACED.fullmatch(token):
-        return [read_lattice(word, model) for word in (token[::2], token[2::2])]
+        letters = re.sub(BETWEEN, "", token)
+        return [read_lattice(word, model) for word in (letters, letters[1:])]
     token = REPEATED.sub(r"\1\1\1", token)
     if TRIPLED.search(token) or DISTURBED.search(token):
         return [read_lattice(token, model), *CLEAN.findall(token)]
@@ -105,7 +105,7 @@ def features(token: str, model: np.ndarray) -> list[str]:
 def tokens_of(text: str) -> set[str]:
     """The distinct lower-case tokens of a text, spelt-out words among them."""
     text = text.lower()
-    return {*text.split(), *(ONE_BY_ONE.findall(text) if SEPARATED.search(text) else ())}
+    return {*text.split(), *ONE_BY_ONE.findall(text)}
 
 
 def character_model(texts: DataFrame) -> np.ndarray:
@@ -183,8 +183,8 @@ def learn(labelled: DataFrame, model: np.ndarray) -> tuple[dict[str, float], flo
     """Fit on rows of text and toxic (0 or 1), read by the character model: weights of features, and intercept.
 
     Candidates are the features whose share of toxic texts is surely above
-    the average (a lower confidence bound), the surest MOST_FEATURES of them.
-    The sparse model then keeps those that explain the labels together.
+    the average (a lower confidence bound). The sparse model then keeps those
+    that explain the labels together.
     """
     rows, toxic = labelled.agg(F.count("toxic"), F.coalesce(F.sum("toxic"), F.lit(0))).first()
     base = min(max((toxic + 0.5) / (rows + 1), 1e-4), 1 - 1e-4)
@@ -194,8 +194,8 @@ def learn(labelled: DataFrame, model: np.ndarray) -> tuple[dict[str, float], flo
     counted = count_features(labelled, model).where("n >= 3").withColumn("p", F.col("toxic") / F.col("n"))
     z2 = CONFIDENCE**2
     low = (F.col("p") + z2 / (2 * F.col("n")) - CONFIDENCE * F.sqrt(F.col("p") * (1 - F.col("p")) / F.col("n") + z2 / (4 * F.col("n") ** 2))) / (1 + z2 / F.col("n"))
-    best = counted.withColumn("low", low).where(F.col("low") > base).orderBy(F.desc("low"), "feature").limit(MOST_FEATURES)
-    names = [r[0] for r in best.select("feature").collect()]
+    best = counted.withColumn("low", low).where(F.col("low") > base)
+    names = sorted(r[0] for r in best.select("feature").collect())  # as many as MOST_TEXTS texts hold at most
     if not names:
         return {}, prior
     held = find_features(labelled, model, dict.fromkeys(names, 1.0), "toxic")
