@@ -23,8 +23,10 @@ RULES = (
     ("allow", "com", "/fr/"),
     ("block", "com", "/de/"),
 )
-# The walk ends when scores, which add up to 1 for each kind at most, change by less than TOLERANCE in all.
+# The walk ends when a round adds less than TOLERANCE to the scores, which add up to 1 for each kind at most.
 DAMPING, TOLERANCE = 0.85, 1e-4
+# Scores are stored after so many rounds. A task takes this many links at least, so that a small graph isn't cut into tiny files.
+ROUNDS_A_JOB, TASK_LINKS = 8, 1_000_000
 PARTS = r"(?s)^.*?://([^/?#]*)([^?#]*)"
 
 
@@ -70,27 +72,35 @@ def spread(links: DataFrame, seeds: DataFrame, damping: float = DAMPING, toleran
     """Personalised PageRank of several kinds at once: host, kind and score.
 
     ``links`` holds kind, from, to and links, ``seeds`` holds kind, host and
-    weight. Rounds go on until no new host is reached and the scores stand
-    still but for ``tolerance``. Each round is a join and an aggregate that Spark sums up before
-    the shuffle, so a host with many links doesn't meet in one task.
+    weight. A round passes on only what the last one added (``fresh``), and
+    rounds go on until no new host is reached and less than ``tolerance`` is
+    added. A round is a join and an aggregate that Spark sums up before the
+    shuffle, so a host with many links doesn't meet in one task.
     """
     out = links.groupBy("kind", "from").agg(F.sum("links").alias("all"))
-    shares = cut_lineage(links.join(out, ["kind", "from"]).select("kind", "from", "to", (F.col("links") / F.col("all")).alias("share")))
+    shares = links.join(out, ["kind", "from"]).select("kind", "from", "to", (F.col("links") / F.col("all") * damping).alias("share"), F.lit(0).alias("stays"))
     total = seeds.groupBy("kind").agg(F.sum("weight").alias("total"))
-    start = cut_lineage(seeds.join(total, "kind").where("total > 0 and weight > 0").select("kind", "host", (F.col("weight") / F.col("total")).alias("score")))
-    restart = start.withColumn("score", F.col("score") * (1 - damping))
-    ranks = start
+    start = seeds.join(total, "kind").where("total > 0 and weight > 0").select("kind", "host", (F.col("weight") / F.col("total") * (1 - damping)).alias("score"))
+    hosts = shares.select("kind", F.col("to").alias("host")).union(shares.select("kind", "from")).union(start.select("kind", "host")).distinct()
+    # By a link to itself a host keeps its score.
+    own = hosts.select("kind", F.col("host").alias("from"), F.col("host").alias("to"), F.lit(0.0).alias("share"), F.lit(1).alias("stays"))
+    steps = cut_lineage(shares.unionByName(own))
+    parts = steps.count() // TASK_LINKS + 1
+    steps = steps.coalesce(parts)
+    ranks = start.withColumn("fresh", F.col("score"))
     while True:
-        moved = ranks.withColumnRenamed("host", "from").join(shares, ["kind", "from"]).select(
-            "kind", F.col("to").alias("host"), (F.col("score") * F.col("share") * damping).alias("score")
-        )
-        now = moved.unionByName(restart).withColumn("before", F.lit(0.0))
-        before = ranks.select("kind", "host", F.lit(0.0).alias("score"), F.col("score").alias("before"))
-        both = cut_lineage(now.unionByName(before).groupBy("kind", "host").agg(F.sum("score").alias("score"), F.sum("before").alias("before")))
-        ranks = both.select("kind", "host", "score")
-        change, reached = both.agg(F.sum(F.abs(F.col("score") - F.col("before"))), F.count_if((F.col("before") == 0) & (F.col("score") > 0))).first()
-        if not reached and (change or 0.0) < tolerance:
-            return ranks
+        for _ in range(ROUNDS_A_JOB):
+            moved = F.col("fresh") * F.col("share")
+            ranks = (
+                ranks.withColumnRenamed("host", "from").join(steps, ["kind", "from"])
+                .groupBy("kind", F.col("to").alias("host"))
+                .agg(F.sum(F.col("score") * F.col("stays") + moved).alias("score"), F.sum(moved).alias("fresh"))
+                .coalesce(parts)
+            )
+        ranks = cut_lineage(ranks)
+        added, reached = ranks.agg(F.sum("fresh"), F.count_if((F.col("fresh") > 0) & (F.col("score") == F.col("fresh")))).first()
+        if not reached and (added or 0.0) < tolerance:
+            return ranks.where("score > 0").drop("fresh")
 
 
 def judge_pages(pages: DataFrame, rules=RULES) -> DataFrame:
