@@ -99,10 +99,11 @@ def edited_fingerprints(docs: DataFrame) -> DataFrame:
     id_text = F.coalesce(F.concat(F.lit("="), F.col("doc_id").cast("string")), F.lit(""))
     texts = docs.select("doc_id", whole_text().alias("text")).withColumn("key", F.unhex(F.md5(F.concat(F.md5("text"), id_text))))
     lengths = texts.select("doc_id", "key", F.floor(F.length("text") / 2).cast("int").alias("half"))
-    # Equal rows are fingerprinted once and repeated at the end.
+    # Equal rows are fingerprinted once and repeated at the end. Both sides of the join below read the same columns, so whole texts are shuffled once.
     distinct = texts.groupBy("key").agg(F.first("doc_id").alias("doc_id"), F.first("text").alias("text"))
     lent = distinct.join(neighbours(lengths), "key").select(
         F.col("prev_key").alias("key"),
+        F.col("doc_id").alias("next_id"),
         F.expr("substring(text, 1, prev_half)").alias("lent"),
         sketch(F.col("text")).alias("next_sketch"),
         F.col("prev_copies").alias("copies"),
@@ -113,17 +114,18 @@ def edited_fingerprints(docs: DataFrame) -> DataFrame:
     # All but the last of equal rows are followed by an equal one.
     followers = F.when(F.col("copies") > 1, F.array(F.lit(False), F.lit(True))).otherwise(F.array(F.lit(False)))
     both = distinct.join(lent, "key").select(
-        "doc_id", "text", "lent", "next_sketch", "copies", sketch(F.col("text")).alias("own"), F.explode(followers).alias("same")
+        "doc_id", "text", "next_id", "lent", "next_sketch", "copies", sketch(F.col("text")).alias("own"), F.explode(followers).alias("same")
     ).select(
         "doc_id",
         n.cast("long").alias("n_chars"),
+        F.when(F.col("same"), F.col("doc_id")).otherwise(F.col("next_id")).alias("next_id"),
         "own",
         F.concat(head, F.when(F.col("same"), start).otherwise(F.col("lent"))).alias("edited"),
         F.when(F.col("same"), F.col("own")).otherwise(F.col("next_sketch")).alias("next_sketch"),
         F.when(F.col("same"), F.col("copies") - 1).otherwise(1).cast("int").alias("times"),
     )
     return both.select(
-        "doc_id", "n_chars", "own", "next_sketch", "times",
+        "doc_id", "n_chars", "next_id", "own", "next_sketch", "times",
         F.sha2("edited", 256).alias("edited_sha256"),
         sketch(F.col("edited")).alias("changed"),
     ).select(
@@ -136,6 +138,7 @@ def edited_fingerprints(docs: DataFrame) -> DataFrame:
         resemblance(F.col("own"), F.col("next_sketch")).alias("near_next"),
         shingle_count(F.col("own")).alias("n_shingles"),
         containment(F.col("own"), F.col("changed")).alias("kept_share"),
+        "next_id",
         F.explode(F.array_repeat(F.lit(0), F.col("times"))).alias("_copy"),
     ).drop("_copy")
 
