@@ -2,7 +2,10 @@
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame
+from functools import reduce
+from operator import and_
+
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from tidewell.functions import (
@@ -37,12 +40,14 @@ def drop_cancelled(df: DataFrame, col: str = "cancelled") -> DataFrame:
     return df.filter(F.col(col) == 0)
 
 
+def plausible(cols=("dep_delay", "arr_delay"), limit: float = OUTLIER_MINUTES) -> Column:
+    """Whether none of ``cols`` exceeds ``limit``; NULL and exactly ``limit`` don't."""
+    return reduce(and_, [F.col(c).isNull() | (F.col(c) <= limit) for c in cols])
+
+
 def drop_outliers(df: DataFrame, cols=("dep_delay", "arr_delay"), limit: float = OUTLIER_MINUTES) -> DataFrame:
-    """Drop rows where any of ``cols`` exceeds ``limit``; NULL and exactly ``limit`` stay."""
-    cond = F.lit(True)
-    for c in cols:
-        cond = cond & (F.col(c).isNull() | (F.col(c) <= limit))
-    return df.filter(cond)
+    """Keep rows with plausible delays."""
+    return df.filter(plausible(cols, limit))
 
 
 def fill_defaults(df: DataFrame, mapping: dict | None = None) -> DataFrame:

@@ -1,38 +1,43 @@
-"""Multi-column clustering (Z-order) of table files.
+"""Clustering of table files, by one column after another or by several at once (Z-order).
 
-Each clustering column is mapped to an order-preserving integer code and the
-codes' bits are interleaved into one key. Range-partitioning on that key
-places rows with similar values of *all* columns in the same files, which
-narrows per-file value ranges for every column instead of only the first.
+For a Z-order each column's values are numbered by ranges of about equal size,
+whose bounds come from a sample of the rows, and the numbers' bits are
+interleaved into one key. Range-partitioning on that key places rows with
+similar values of *all* columns in the same files, which narrows per-file value
+ranges for every column instead of only the first.
 """
 
 from __future__ import annotations
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
-from pyspark.sql.types import NumericType, StringType
 
 # Bits kept per column: two columns interleave into a 60-bit key.
 CODE_BITS = 30
+# Value ranges per column, and the rows drawn to find their bounds.
+RANGES, SAMPLE_ROWS = 64, 6_400
 
 
-def order_code(c: Column, dtype) -> Column:
-    """An order-preserving code in [0, 2^CODE_BITS) for one column; NULL maps to 0.
+def range_bounds(df: DataFrame, columns: list[str], ranges: int = RANGES, rows: int = SAMPLE_ROWS) -> dict[str, list]:
+    """For each column the values that part its rows into about equal ranges, from ``rows`` rows drawn at random."""
+    drawn = df.select(*columns).orderBy(F.rand(7)).limit(rows).collect()
+    bounds = {}
+    for c in columns:
+        values = sorted(r[c] for r in drawn if r[c] is not None)
+        bounds[c] = sorted({values[i * len(values) // ranges] for i in range(1, ranges)}) if values else []
+    return bounds
 
-    Strings use their first four UTF-8 bytes (byte order equals code-point
-    order), numbers their value offset and clipped into range. Both keep the
-    relative order of values, which is what clustering needs.
-    """
-    limit = (1 << CODE_BITS) - 1
-    if isinstance(dtype, StringType):
-        prefix = F.conv(F.rpad(F.substring(F.hex(c), 1, 8), 8, "0"), 16, 10).cast("long")
-        code = F.shiftright(prefix, 32 - CODE_BITS + 1) + 1
-    elif isinstance(dtype, NumericType):
-        half = 1 << (CODE_BITS - 1)
-        code = F.least(F.greatest(F.floor(c).cast("long") + half, F.lit(1)), F.lit(limit))
-    else:
-        code = F.shiftright(F.xxhash64(c), 64 - CODE_BITS + 1) + (1 << (CODE_BITS - 2))
-    return F.coalesce(code, F.lit(0).cast("long"))
+
+def range_number(c: Column, bounds: list) -> Column:
+    """The number of ``bounds`` that ``c`` reaches, plus 1; 0 for NULL. Found by halving, so it costs few comparisons."""
+
+    def search(low: int, high: int) -> Column:
+        if low == high:
+            return F.lit(low + 1).cast("long")
+        middle = (low + high) // 2
+        return F.when(c < F.lit(bounds[middle]), search(low, middle)).otherwise(search(middle + 1, high))
+
+    return F.when(c.isNull(), F.lit(0).cast("long")).otherwise(search(0, len(bounds)))
 
 
 # Masks of the binary "spread" that moves bit i of a 32-bit value to bit 2i,
@@ -75,21 +80,18 @@ def interleave(codes: list[Column]) -> Column:
 
 def zorder_key(df: DataFrame, columns: list[str]) -> Column:
     """The interleaved clustering key of ``columns`` for rows of ``df``."""
-    if not columns:
-        return F.lit(0).cast("long")
-    codes = [order_code(F.col(c), df.schema[c].dataType) for c in columns]
-    if len(codes) == 1:
-        return codes[0]
-    return interleave(codes)
+    bounds = range_bounds(df, columns)
+    return interleave([range_number(F.col(c), bounds[c]) for c in columns])
 
 
-def clustered(df: DataFrame, partition_cols: list[str], cluster_cols: list[str], tiebreak: list[str] | None = None) -> DataFrame:
-    """Range-partition and sort rows so files follow (partition columns, Z-key).
+def clustered(df: DataFrame, partition_cols: list[str], cluster_cols: list[str], tiebreak: list[str] | None = None, zorder: bool = False) -> DataFrame:
+    """Range-partition and sort rows so that files follow the partition columns, then the cluster columns.
 
-    The optional ``tiebreak`` columns follow the Z-key in the range, so even a
-    single hot (partition, Z-key) value is spread over several tasks.
+    With ``zorder`` the cluster columns count alike, else the first one leads.
+    The optional ``tiebreak`` columns come last, so that even a single hot
+    value is spread over several tasks.
     """
-    tb = [F.xxhash64(*[F.col(c) for c in tiebreak])] if tiebreak else []
-    z = df.withColumn("_zkey", zorder_key(df, cluster_cols))
-    order = [F.col(c) for c in partition_cols] + [F.col("_zkey")] + tb
-    return z.repartitionByRange(*order).sortWithinPartitions(*order).drop("_zkey")
+    key = [zorder_key(df, cluster_cols)] if zorder else [F.col(c) for c in cluster_cols]
+    named = {f"_key{i}": c for i, c in enumerate(key)}
+    order = [*partition_cols, *named, *([F.xxhash64(*tiebreak)] if tiebreak else [])]
+    return df.withColumns(named).repartitionByRange(*order).sortWithinPartitions(*order).drop(*named)

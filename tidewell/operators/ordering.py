@@ -91,11 +91,6 @@ def trailing_counts(
     return counted.where(~F.col("_copy")).drop("_blk", "_copy")
 
 
-def last_n(df: DataFrame, order_col: str, n: int) -> DataFrame:
-    """The ``n`` rows with the highest ``order_col`` (a distributed top-k)."""
-    return df.orderBy(F.col(order_col).desc()).limit(n)
-
-
 def order_by_list(df: DataFrame, key: str, labels: list[str], name: str = "position") -> DataFrame:
     """Keep rows whose ``key`` is listed and number them in list order, skipping absent labels.
 
@@ -108,11 +103,6 @@ def order_by_list(df: DataFrame, key: str, labels: list[str], name: str = "posit
     return ranked.withColumn(name, F.row_number().over(w).cast("int")).drop("_slot")
 
 
-def is_empty(df: DataFrame) -> bool:
-    """Whether ``df`` has no rows, reading at most one."""
-    return df.isEmpty()
-
-
 def prefix_sums(df: DataFrame, order_col: str, value_cols: list[str], inclusive: bool = True) -> DataFrame:
     """Add running totals of ``value_cols`` in ascending ``order_col`` (unique) order.
 

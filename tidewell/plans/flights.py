@@ -15,19 +15,14 @@ from pyspark.sql import functions as F
 
 from tidewell.functions import calendar_parts
 from tidewell.operators import marts
-from tidewell.operators.clean import DATE_PARTS, MEASURES, SILVER_COLUMNS, SILVER_KEY, add_derived, clean_flights, drop_cancelled
+from tidewell.operators.clean import DATE_PARTS, MEASURES, SILVER_COLUMNS, SILVER_KEY, add_derived, clean_flights, plausible
 from tidewell.operators.cluster import clustered
 from tidewell.operators.conform import CONFORMED_COLUMNS, conform_flights
 from tidewell.operators.ordering import with_position
-from tidewell.operators.upsert import latest_per_key, upsert, write_partitioned_table
-from tidewell.sources.tables import (
-    compact,
-    load_history,
-    read_as_of,
-    read_table,
-    write_batches,
-)
-from tidewell.session import cut_lineage, new_work_dir
+from tidewell.operators.upsert import current_rows, latest_per_key, upsert, write_partitioned_table
+from tidewell.session import literal_row, new_work_dir
+from tidewell.sources.files import read_csv_exports
+from tidewell.sources.tables import compact, load_history, read_as_of, read_table, table_exists, write_batches
 
 SILVER_PARTITIONS = ["year", "month"]
 SILVER_CLUSTER = ["airline", "origin_airport"]
@@ -71,38 +66,41 @@ def silver_frame(spark: SparkSession, data_dir: str) -> DataFrame:
 # ---------------------------------------------------------------- bronze
 
 
+def raw_exports(spark: SparkSession, path: str, file_format: str = "parquet") -> DataFrame:
+    """Conformed rows of the exports at ``path``: Parquet, or CSV files with a header each (``csv``).
+
+    CSV exports may have different columns, in any order.
+    """
+    if file_format == "csv":
+        return reduce(DataFrame.unionByName, [conform_flights(export) for export in read_csv_exports(spark, path)])
+    return conform_flights(spark.read.format(file_format).load(path))
+
+
 def load_bronze(
     spark: SparkSession,
     source: str | DataFrame,
     bronze_path: str,
-    year: int | None = None,
     start_year: int | None = None,
     end_year: int | None = None,
+    batch: int | None = None,
+    file_format: str = "parquet",
 ) -> None:
     """Load raw exports into bronze, one replaceable batch per flight year.
 
-    The source is a frame, or the path of Parquet or of CSV with a header.
-    Only years in [start_year, end_year] (or the
-    single ``year``) are loaded; every loaded row is stamped with its
-    ``batch_id`` (the year), the load time and its source file. Rewriting a
-    year replaces that batch. Rows are laid out by (year, origin) inside each
+    The source is a frame or a path. Only years in [start_year, end_year] are
+    loaded; every loaded row is stamped with its ``batch_id`` (the year, or
+    ``batch`` if it is given), the load time and its source file. Loading a
+    batch again replaces it. Rows are laid out by (year, origin) inside each
     batch so origin filters skip files.
     """
-    if isinstance(source, str):
-        is_csv = source.rstrip("/").lower().endswith((".csv", ".csv.gz"))
-        source = spark.read.option("header", True).csv(source) if is_csv else spark.read.parquet(source)
-    conformed = conform_flights(source)
-    if year is not None:
-        conformed = conformed.where(F.col("year") == year)
+    conformed = raw_exports(spark, source, file_format) if isinstance(source, str) else conform_flights(source)
     if start_year is not None:
         conformed = conformed.where(F.col("year") >= start_year)
     if end_year is not None:
         conformed = conformed.where(F.col("year") <= end_year)
-    batch = conformed.withColumns(
-        {"batch_id": F.coalesce(F.col("year").cast("int"), F.lit(NO_YEAR)), "ingestion_timestamp": F.current_timestamp()}
-    )
-    laid = clustered(batch, ["batch_id"], BRONZE_CLUSTER, ["fl_date", "crs_dep_time", "flight_num"])
-    write_batches(laid, bronze_path)
+    number = F.coalesce(F.col("year").cast("int"), F.lit(NO_YEAR)) if batch is None else F.lit(batch)
+    stamped = conformed.withColumns({"batch_id": number, "ingestion_timestamp": F.current_timestamp()})
+    write_batches(clustered(stamped, ["batch_id"], BRONZE_CLUSTER, ["fl_date", "crs_dep_time", "flight_num"]), bronze_path)
 
 
 def bronze_table(spark: SparkSession, bronze_path: str) -> DataFrame:
@@ -117,19 +115,13 @@ def build_bronze(spark: SparkSession, data_dir: str, start_year: int = 2018, end
 
 
 def bronze_load_years(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Bronze after loading 2018-2024 as one batch per year (twice: the rerun changes nothing)."""
-    path = build_bronze(spark, data_dir)
-    load_bronze(spark, f"{data_dir}/flight_records.parquet", path, start_year=2018, end_year=2024)
-    return bronze_table(spark, path)
+    """Bronze after loading 2018-2024 as one batch per year."""
+    return bronze_table(spark, build_bronze(spark, data_dir))
 
 
-def bronze_load_year(spark: SparkSession, data_dir: str, year: int | None = 2022) -> DataFrame:
-    """The rows one load of a single year adds to an empty bronze table (run twice, replaced)."""
-    path = new_work_dir(spark, "bronze-year")
-    source = f"{data_dir}/flight_records.parquet"
-    load_bronze(spark, source, path, year=year)
-    load_bronze(spark, source, path, year=year)
-    return bronze_table(spark, path)
+def bronze_load_year(spark: SparkSession, data_dir: str, year: int = 2022) -> DataFrame:
+    """The rows one load of a single year adds to an empty bronze table."""
+    return bronze_table(spark, build_bronze(spark, data_dir, year, year))
 
 
 def bronze_snapshot_as_of(spark: SparkSession, data_dir: str, batch: int = 2021) -> DataFrame:
@@ -137,7 +129,7 @@ def bronze_snapshot_as_of(spark: SparkSession, data_dir: str, batch: int = 2021)
     path = new_work_dir(spark, "bronze-asof")
     source = spark.read.parquet(f"{data_dir}/flight_records.parquet")
     for y in range(2018, 2025):
-        load_bronze(spark, source, path, year=y)
+        load_bronze(spark, source, path, y, y)
     return read_as_of(spark, path, batch).select(*CONFORMED_COLUMNS, "batch_id")
 
 
@@ -157,31 +149,33 @@ def compact_bronze(spark: SparkSession, data_dir: str, target_rows: int = 1_000_
 # ---------------------------------------------------------------- silver
 
 
-def refresh_silver(spark: SparkSession, bronze_path: str, silver_path: str, batches: tuple[int, int] | None = None) -> dict:
+def refresh_silver(spark: SparkSession, bronze_path: str, silver_path: str, batches: tuple[int, int] | None = None) -> DataFrame:
     """Upsert the cleaned rows of bronze (or of a batch range) into silver.
 
-    The first run writes the table; later runs replace matched keys, insert new
-    ones and rewrite only the touched year/month partitions. Files are
-    clustered on airline and origin airport within each partition.
+    Of a flight's rows the one landed last stays, in whatever order batches
+    come. Only year/month partitions that hold such flights are rewritten; they
+    are returned. A flight is expected in the month of its date, but raw date
+    parts can say otherwise, and change with a later export.
     """
     bronze = read_table(spark, bronze_path)
     if batches is not None:
         bronze = bronze.where(F.col("batch_id").between(*batches))
-    clean = clean_flights(bronze.select(*CONFORMED_COLUMNS))
+    dated = lambda start, size: F.substring("fl_date", start, size).try_cast("int")
     return upsert(
         spark,
-        clean,
+        clean_flights(bronze.select(*CONFORMED_COLUMNS)),
         silver_path,
         key=SILVER_KEY,
         order=["landed_at"],
         partition_cols=SILVER_PARTITIONS,
         columns=SILVER_COLUMNS,
         cluster_cols=SILVER_CLUSTER,
+        home={"year": dated(1, 4), "month": dated(6, 2)},
     )
 
 
 def silver_table(spark: SparkSession, silver_path: str) -> DataFrame:
-    return read_table(spark, silver_path).select(*SILVER_COLUMNS)
+    return current_rows(spark, silver_path).select(*SILVER_COLUMNS)
 
 
 def build_silver(spark: SparkSession, data_dir: str) -> str:
@@ -208,9 +202,8 @@ def silver_upsert_batches(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def zorder_table(spark: SparkSession, path: str, out_path: str, partition_cols: list[str], cluster_cols: list[str], tiebreak: list[str] | None = None) -> DataFrame:
-    """Re-lay a partitioned table so its files cluster on ``cluster_cols``; rows and partitions unchanged."""
-    table = read_table(spark, path)
-    write_partitioned_table(table, out_path, partition_cols, cluster_cols, tiebreak)
+    """Re-lay a partitioned table so its files cluster on all ``cluster_cols`` alike; rows and partitions unchanged."""
+    write_partitioned_table(read_table(spark, path), out_path, partition_cols, cluster_cols, tiebreak, zorder=True)
     return read_table(spark, out_path)
 
 
@@ -218,7 +211,8 @@ def zorder_silver(spark: SparkSession, data_dir: str) -> DataFrame:
     """Silver re-laid by an interleaving of airline and origin airport, read back."""
     silver = build_silver(spark, data_dir)
     out = new_work_dir(spark, "silver-zorder")
-    return zorder_table(spark, silver, out, SILVER_PARTITIONS, SILVER_CLUSTER, SILVER_KEY).select(*SILVER_COLUMNS)
+    zorder_table(spark, silver, out, SILVER_PARTITIONS, SILVER_CLUSTER, SILVER_KEY)
+    return silver_table(spark, out)
 
 
 # ---------------------------------------------------------------- marts
@@ -255,52 +249,95 @@ def rush_hour_delay_mart(spark: SparkSession, data_dir: str) -> DataFrame:
     return marts.rush_hour_delays(silver_frame(spark, data_dir))
 
 
-MART_NAMES = ["airport_delays", "airline_delays", "hourly_delays", "seasonal_delays"]
+# Each mart's column with its number of flights.
+MARTS = {"airport_delays": "total_flights", "airline_delays": "flight_count", "hourly_delays": "flights_count", "seasonal_delays": "flights_count"}
 
 
-def refresh_marts(spark: SparkSession, silver_path: str, out_dir: str) -> DataFrame:
-    """Rebuild the four delay marts from one read of silver and overwrite each whole.
+def refresh_marts(spark: SparkSession, silver_path: str, out_dir: str, years: list[int | None] | None = None) -> None:
+    """Rebuild the four delay marts from one read of silver.
 
-    Silver is cached once for the three aggregations (the seasonal mart is a
-    projection of the airline mart). Returns one row per mart with its group
-    count and the sum of its flight counts.
+    All of each mart is replaced, or only the given ``years``, whose silver
+    partitions are then the only ones read. A year without flights any more
+    gets a row without a count, which ``mart_table`` leaves out.
     """
-    silver = silver_table(spark, silver_path).select(
-        "origin_airport", "airline", "year", "season", "hour", "arr_delay", "dep_delay"
-    ).persist()
-    airline = marts.airline_delays(silver).persist()
-    built = {
-        "airport_delays": (marts.airport_delays(silver), "total_flights"),
-        "airline_delays": (airline, "flight_count"),
-        "hourly_delays": (marts.hourly_delays(silver), "flights_count"),
-        "seasonal_delays": (marts.seasonal_from_airline(airline), "flights_count"),
-    }
-    summaries = []
-    for name, (mart, count_col) in built.items():
-        mart.write.mode("overwrite").parquet(f"{out_dir}/{name}")
-        summaries.append(
-            spark.read.parquet(f"{out_dir}/{name}").agg(
-                F.lit(name).alias("mart"),
-                F.count(F.lit(1)).alias("group_rows"),
-                F.sum(count_col).cast("long").alias("flights"),
-            )
-        )
-    result = summaries[0]
-    for s in summaries[1:]:
-        result = result.unionByName(s)
-    # Pinned in the shared folder: a later refresh of the same marts must not change this summary.
-    result = cut_lineage(result)
-    airline.unpersist()
-    silver.unpersist()
-    return result
+    silver = silver_table(spark, silver_path)
+    if years is not None:
+        listed = F.col("year").isin([y for y in years if y is not None])
+        silver = silver.where(listed | F.col("year").isNull() if None in years else listed)
+    for name, mart in marts.delay_marts(silver).items():
+        if years:
+            asked = spark.createDataFrame([(y,) for y in years], "asked int")
+            held = mart.select(F.col("year").alias("held")).distinct()
+            gone = asked.join(held, asked["asked"].eqNullSafe(held["held"]), "left_anti")
+            mart = mart.unionByName(gone.select(F.col("asked").alias("year")), allowMissingColumns=True)
+        mode = "static" if years is None else "dynamic"
+        mart.repartition("year").write.mode("overwrite").option("partitionOverwriteMode", mode).partitionBy("year").parquet(f"{out_dir}/{name}")
+
+
+def mart_table(spark: SparkSession, out_dir: str, name: str) -> DataFrame:
+    return spark.read.parquet(f"{out_dir}/{name}").where(F.col(MARTS[name]).isNotNull())
+
+
+def mart_summary(spark: SparkSession, out_dir: str) -> DataFrame:
+    """One row per mart with its group count and the sum of its flight counts."""
+    rows = [
+        mart_table(spark, out_dir, name).agg(F.lit(name).alias("mart"), F.count(F.lit(1)).alias("group_rows"), F.sum(count).cast("long").alias("flights"))
+        for name, count in MARTS.items()
+    ]
+    return reduce(DataFrame.unionByName, rows)
 
 
 def gold_marts_refresh(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Build silver, then rebuild the four marts twice (a rerun repeats no group)."""
-    silver = build_silver(spark, data_dir)
+    """Build silver, then the four marts from it, and sum them up."""
     out = new_work_dir(spark, "gold")
-    refresh_marts(spark, silver, out)
-    return refresh_marts(spark, silver, out)
+    refresh_marts(spark, build_silver(spark, data_dir), out)
+    return mart_summary(spark, out)
+
+
+# ---------------------------------------------------------------- incremental refresh
+
+
+def refresh_flights(spark: SparkSession, exports: DataFrame, run: int, out_dir: str) -> DataFrame:
+    """Bring bronze, silver and the marts under ``out_dir`` up to date with newly arrived exports.
+
+    ``run`` numbers the bronze batch: repeating a run replaces its own load and
+    changes no table. Silver keeps the version of a flight that landed last,
+    and marts are renewed only for years whose silver rows may have changed.
+
+    Returns one row: run, input_rows (cleaned rows, copies included), the
+    distinct flights inserted into silver and matched there, and silver_rows
+    after the run.
+    """
+    bronze, silver = f"{out_dir}/bronze", f"{out_dir}/silver"
+    held = lambda: silver_table(spark, silver).count() if table_exists(spark, silver) else 0
+    before, rows, flights = held(), 0, 0
+    if not exports.isEmpty():
+        load_bronze(spark, exports, bronze, batch=run)
+        clean = clean_flights(read_table(spark, bronze).where(F.col("batch_id") == run).select(*CONFORMED_COLUMNS))
+        per_flight = clean.groupBy(*SILVER_KEY).agg(F.count(F.lit(1)).alias("rows"))
+        rows, flights = per_flight.agg(F.coalesce(F.sum("rows"), F.lit(0)), F.count(F.lit(1))).first()
+    if flights:
+        touched = refresh_silver(spark, bronze, silver, (run, run))
+        years = [r[0] for r in touched.select("year").distinct().collect()]
+        refresh_marts(spark, silver, f"{out_dir}/gold", years)
+    after = held()
+    return literal_row(
+        spark, "run int, input_rows long, inserted long, matched long, silver_rows long", [run, rows, after - before, flights - (after - before), after]
+    )
+
+
+def arrivals(raw: DataFrame) -> list[DataFrame]:
+    """Raw exports in the order they are delivered: monthly files, late ones, revised ones."""
+    name = F.coalesce("source_path", F.lit(""))
+    late, revised = name.endswith("_late.csv"), name.endswith("_rev.csv")
+    return [raw.where(~late & ~revised), raw.where(late), raw.where(revised)]
+
+
+def flight_incremental_refresh(spark: SparkSession, data_dir: str, out_dir: str | None = None) -> DataFrame:
+    """Flight tables brought up to date by three deliveries, with an account of each."""
+    out = out_dir or new_work_dir(spark, "flights")
+    runs = [refresh_flights(spark, exports, run, out) for run, exports in enumerate(arrivals(raw_flights(spark, data_dir)), 1)]
+    return reduce(DataFrame.unionByName, runs)
 
 
 def late_flights_report(spark: SparkSession, silver_path: str, year: int = 2024) -> DataFrame:
@@ -308,7 +345,7 @@ def late_flights_report(spark: SparkSession, silver_path: str, year: int = 2024)
 
     Sorted airline ascending (NULL first), mean delay descending, then season.
     """
-    silver = read_table(spark, silver_path).where(F.col("year") == year).select(
+    silver = silver_table(spark, silver_path).where(F.col("year") == year).select(
         "airline", "season", "arr_delay", "year"
     )
     grouped = marts.late_by_airline_season(silver, year)
@@ -351,24 +388,19 @@ def delay_linear_fit(spark: SparkSession, data_dir: str) -> DataFrame:
     )
 
 
-def category_index(spark: SparkSession, data_dir: str, columns=("airline", "origin_airport", "dest_airport", "season")) -> DataFrame:
-    """Frequency numbering of each code column of silver, with the unknown slot last."""
-    from tidewell.ml.features import category_numbering
-
-    return category_numbering(silver_frame(spark, data_dir), list(columns))
-
-
 def flight_row_accounting(spark: SparkSession, data_dir: str) -> DataFrame:
     """What became of every raw flight row, per year: cancelled, outlier, superseded or in silver.
 
     Fails if a year has more silver rows than clean ones, as its counts then can't add up.
     """
     conformed = conformed_flights(spark, data_dir)
-    count = lambda df, name: df.groupBy("year").agg(F.count(F.lit(1)).alias(name))
-    clean = clean_flights(conformed)
-    steps = {"raw_rows": conformed, "flown": drop_cancelled(conformed), "clean": clean, "silver_rows": silver_rows(clean)}
-    years = reduce(lambda a, b: a.unionByName(b, allowMissingColumns=True), [count(df, name) for name, df in steps.items()])
-    total = years.groupBy("year").agg(*[F.coalesce(F.sum(name), F.lit(0)).alias(name) for name in steps])
+    flown = F.coalesce(F.col("cancelled") == 0, F.lit(False))
+    raw = conformed.groupBy("year").agg(
+        F.count(F.lit(1)).alias("raw_rows"), F.count_if(flown).alias("flown"), F.count_if(flown & plausible()).alias("clean")
+    )
+    silver = silver_rows(clean_flights(conformed)).groupBy("year").agg(F.count(F.lit(1)).alias("silver_rows"))
+    counts = ("raw_rows", "flown", "clean", "silver_rows")
+    total = raw.unionByName(silver, allowMissingColumns=True).groupBy("year").agg(*[F.coalesce(F.sum(c), F.lit(0)).alias(c) for c in counts])
     superseded = F.col("clean") - F.col("silver_rows")
     wrong = F.raise_error(F.concat_ws(" ", F.lit("more silver than clean flights in"), "year")).cast("long")
     return total.select(

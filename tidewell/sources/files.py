@@ -7,7 +7,8 @@ and fail when the path does not exist; nothing is substituted for missing input.
 from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
-from pyspark.sql.types import StructType
+from pyspark.sql import functions as F
+from pyspark.sql.types import StringType, StructField, StructType
 
 # Options that make CSV a lossless carrier of free text: RFC 4180 quoting
 # (a quote inside a value is doubled), no trimming, embedded newlines allowed,
@@ -47,6 +48,36 @@ def read_csv(spark: SparkSession, path: str, schema: StructType | str | None = N
     return reader.csv(path)
 
 
+def header_groups(spark: SparkSession, path: str) -> dict[str, list[str]]:
+    """The CSV files at ``path`` by their header line.
+
+    A file's header is the first line of its first part. Tasks keep one line
+    for each of their files, so the result has a row per file.
+    """
+    lines = spark.read.text(path).where("_metadata.file_block_start = 0").select(
+        F.col("_metadata.file_path").alias("file"), "value", F.monotonically_increasing_id().alias("at")
+    )
+    groups: dict[str, list[str]] = {}
+    for file, header in lines.groupBy("file").agg(F.min_by("value", "at")).orderBy("file").collect():
+        groups.setdefault(header, []).append(file)
+    return groups
+
+
+def read_csv_exports(spark: SparkSession, path: str) -> list[DataFrame]:
+    """CSV files whose headers differ, as text: a frame for each header, so that values never shift between columns.
+
+    ``path`` is a file, a folder or a pattern. Empty and blank fields are NULL.
+    """
+    frames = []
+    for files in header_groups(spark, path).values():
+        names = [name or "" for name in spark.read.csv(files[0]).first()]
+        schema = StructType([StructField(f"c{i}", StringType()) for i in range(len(names))])
+        rows = spark.read.option("header", True).schema(schema).csv(files)
+        filled = [F.when(F.trim(c) != "", F.col(c)).alias(c) for c in rows.columns]
+        frames.append(rows.select(*filled, F.col("_metadata.file_path").alias("file")).toDF(*names, "source_file"))
+    return frames
+
+
 def write_text_csv(df: DataFrame, path: str, header: bool = False, mode: str = "overwrite") -> None:
     """Write CSV that round-trips free text exactly (quotes, commas, newlines, padding, NULL vs '')."""
     df.write.mode(mode).options(**CSV_WRITE_OPTIONS).option("header", header).csv(path)
