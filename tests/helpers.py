@@ -87,6 +87,6 @@ def assert_same_rows(df, folder: str, sql: str, places: int = 6) -> None:
     right = normalised(d_cols, d_rows, s_cols, places)
     assert len(left) == len(right), (len(left), len(right))
     if left != right:
-        missing = [r for r in right if r not in set(left)][:3]
-        extra = [r for r in left if r not in set(right)][:3]
+        missing = sorted(set(right) - set(left), key=_key)[:3]
+        extra = sorted(set(left) - set(right), key=_key)[:3]
         raise AssertionError(f"rows differ; oracle-only {missing}; spark-only {extra}")

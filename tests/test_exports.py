@@ -47,14 +47,14 @@ def test_csv_exports_with_different_columns_load_together(spark):
     path = new_work_dir(spark, "exports")
     plain = {"DepDelay": "-3", "ArrDelay": "NA", "Origin": " CCC ", "Dest": "  "}
     export(spark, plain).drop("source_path").write.option("header", True).csv(f"{path}/a")
-    export(spark, {}).drop("source_path", "DepDelay").write.option("header", True).csv(f"{path}/b")
+    export(spark, {}).drop("source_path", "DepDelay", "ArrDelay").write.option("header", True).csv(f"{path}/b")
     swapped = export(spark, {"CRSDepTime": "1100"}).select("ArrTime", "CRSDepTime", *[c for c in EXPORT if c not in ("ArrTime", "CRSDepTime", "ArrDelay")])
     swapped.write.option("header", True).csv(f"{path}/c")
     bronze = new_work_dir(spark, "bronze")
     for _ in range(2):  # loading again adds no rows
         load_bronze(spark, f"{path}/*", bronze, file_format="csv")
         got = sorted((r.crs_dep_time, r.arr_time, r.dep_delay or 0.0, r.arr_delay or 0.0, r.origin_airport, r.dest_airport) for r in bronze_table(spark, bronze).collect())
-        assert got == [(900, 1001, -3.0, 0.0, "CCC", None), (900, 1001, 7.0, 8.0, "AAA", "BBB"), (1100, 1001, 7.0, 8.0, "AAA", "BBB")]
+        assert got == [(900, 1001, -3.0, 0.0, "CCC", None), (900, 1001, 7.0, 8.0, "AAA", "BBB"), (1100, 1001, 0.0, 8.0, "AAA", "BBB")]
     with pytest.raises(AnalysisException, match="PATH_NOT_FOUND"):
         load_bronze(spark, f"{path}/missing", bronze, file_format="csv")
 

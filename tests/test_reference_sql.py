@@ -41,6 +41,7 @@ JOBS = {
     "decode_review_stream": stream_jobs.decode_review_stream,
     "bad_message_quarantine": stream_jobs.bad_message_quarantine,
     "rating_counts": stream_jobs.rating_counts,
+    "review_table_from_topic": stream_jobs.review_table_from_topic,
     "review_rating_by_category": stream_jobs.review_rating_by_category,
 }
 
@@ -61,6 +62,6 @@ def test_job_matches_sql(spark, sf001, name):
                                   "weekday_delay_mart", "rush_hour_delay_mart",
                                   "review_csv_roundtrip", "decode_review_stream",
                                   "bad_message_quarantine", "text_vocabulary",
-                                  "review_rating_by_category"])
+                                  "review_rating_by_category", "review_table_from_topic", "silver_upsert_batches", "gold_marts_refresh"])
 def test_job_matches_sql_on_odd_rows(spark, odd, name):
     helpers.assert_same_rows(JOBS[name](spark, odd), odd, SQL[name])

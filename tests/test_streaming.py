@@ -1,11 +1,17 @@
 """Stream jobs equal their batch forms for any cut into micro-batches and across a restart."""
 
+import glob
+import json
 import os
+import random
 
+import pytest
+from pyspark.errors import AnalysisException
 from pyspark.sql import functions as F
 
 from tidewell.streaming import jobs
 from tidewell.streaming.decode import decode_fields, decode_messages, decoded, quarantined
+from tidewell.streaming.review_table import review_table, run_review_table
 
 
 def flagged(df):
@@ -115,3 +121,66 @@ def test_text_around_a_json_value_is_no_message(spark):
     values = ['{"text":"a"}', ' {"text":"a"} ', *(f'{{"text":"a"}}{x}' for x in (" xyz", ",", ', "b"', '}', ']', '] x', '} x', ', "b": 1', '{"text":"b"}')), "", None]
     raw = spark.createDataFrame(list(enumerate(values)), "seq long, value string").selectExpr("seq", "timestamp '2024-01-01' arrived_at", "value")
     assert [r.seq for r in decode_messages(raw).orderBy("seq").collect()] == [0, 1]
+
+
+def test_a_repeated_field_counts_by_its_last_value(spark):
+    raw = spark.createDataFrame([(1, '{"text": "a", "rating": 1, "text": "b"}')], "seq long, value string").selectExpr("seq", "timestamp '2024-01-01' arrived_at", "value")
+    assert decode_messages(raw).first().text == "b"
+
+
+def test_a_missing_topic_is_an_error(spark, tmp_path):
+    with pytest.raises(AnalysisException, match="PATH_NOT_FOUND"):
+        jobs.message_stream(spark, str(tmp_path / "none"))
+
+
+def forget_last_commit(out):
+    """The stream then processes its last micro-batch again, as after a crash."""
+    folder, = glob.glob(f"{out}/_checkpoints/*/commits")
+    last = max((f for f in os.listdir(folder) if f.isdigit()), key=int)
+    for name in (last, f".{last}.crc"):
+        if os.path.exists(f"{folder}/{name}"):
+            os.remove(f"{folder}/{name}")
+
+
+def test_review_table_for_any_cut_restart_and_repetition(spark, tmp_path):
+    rng = random.Random(11)
+    values = [json.dumps({"review_id": rng.choice([None, *range(12)]), "text": rng.choice(["good", "bad"]), "rating": rng.choice([1, 5, None])}) for _ in range(60)]
+    values[7], values[21] = "cut {", None
+    want = {}
+    for seq, value in enumerate(values):
+        if value and value != "cut {":
+            found = json.loads(value)
+            key = seq if found["review_id"] is None else ("id", found["review_id"])
+            _, first, n = want.get(key, (None, seq, 0))
+            want[key] = ((seq, found["review_id"], found["text"], found["rating"]), first, n + 1)
+    schema = "seq long, arrived_at timestamp, value string"
+    for cuts, base_every in (((0, 60), 20), ((0, 5, 6, 30, 44, 60), 2)):
+        topic, out = str(tmp_path / f"topic{len(cuts)}"), str(tmp_path / f"out{len(cuts)}")
+        for i, (start, end) in enumerate(zip(cuts, cuts[1:])):
+            spark.createDataFrame([(s, None, values[s]) for s in range(start, end)], schema).coalesce(1).write.parquet(f"{topic}/part-{i}")
+            if i in (1, 3, 4) or i == len(cuts) - 2:
+                run_review_table(jobs.message_stream(spark, f"{topic}/part-*", files_per_batch=1), out, base_every)
+                forget_last_commit(out)
+        run_review_table(jobs.message_stream(spark, f"{topic}/part-*", files_per_batch=1), out, base_every)
+        got = review_table(spark, out, base_every).collect()
+        assert sorted(((r.seq, r.review_id, r.text, r.rating), r.first_seq, r.deliveries) for r in got) == sorted(want.values(), key=lambda w: w[0][0])
+
+
+def test_category_months_for_any_cut(spark, tmp_path):
+    rows = [(i, f"2024-0{1 + i % 3}-01 00:00:0{i % 10}" if i % 7 else None, i % 2 == 0) for i in range(40)]
+    catalogue = spark.createDataFrame([(i, "a" if i % 3 else "b") for i in range(30)] + [(4, "z"), (None, "n")], "review_id int, product_category string")
+    want = {}
+    for i, moment, positive in rows:
+        key = ("a" if i % 3 else "b") if i < 30 else None, moment and moment[:7]
+        n, good = want.get(key, (0, 0))
+        want[key] = n + 1, good + positive
+    schema = "review_id int, event_time timestamp, positive_flag boolean"
+    for cut in (1, 4):
+        topic, out = str(tmp_path / f"topic{cut}"), str(tmp_path / f"out{cut}")
+        for i in range(cut):
+            part = spark.createDataFrame(rows[i::cut], "review_id int, event_time string, positive_flag boolean").withColumn("event_time", F.col("event_time").cast("timestamp"))
+            part.coalesce(1).write.parquet(f"{topic}/part-{i}")
+        stream = spark.readStream.schema(schema).option("maxFilesPerTrigger", 1).parquet(f"{topic}/part-*")
+        jobs.run_category_months(stream, catalogue, out)
+        got = spark.read.parquet(f"{out}/months").collect()
+        assert {(r.product_category, r.month and f"{r.month:%Y-%m}"): (r.messages, r.positive) for r in got} == want and len(got) == len(want)

@@ -115,14 +115,16 @@ def _dtype(df: DataFrame, name: str):
     return df.schema[name].dataType
 
 
-def conform_flights(raw: DataFrame) -> DataFrame:
+def conform_flights(raw: DataFrame, one_header: bool = False) -> DataFrame:
     """Map raw export rows onto the canonical flight columns plus lineage.
 
     One output row per input row; copies are kept. A frame that already has the
     canonical ``fl_date`` column is returned unchanged. A plain delay column
     that is NULL in every row of a source file means that file lacks it, and
     the ``..._minutes`` column is read instead for that file; one with text,
-    even junk such as ``NA``, is the file's own. An export without lineage
+    even junk such as ``NA``, is the file's own. If all rows come from files
+    with ``one_header``, that header tells which columns they have, and no rows
+    are searched. An export without lineage
     columns gets the path of each row's file and the load time. Headers may
     differ only in case or outer spaces; the first match counts.
     """
@@ -155,8 +157,8 @@ def conform_flights(raw: DataFrame) -> DataFrame:
         m = find_column(raw, *minutes)
         if p is None and m is None:
             raise ValueError(f"required column {target!r} missing: none of {list(plain + minutes)}")
-        delay_inputs[target] = (p, m)
-        if p is not None and m is not None:
+        delay_inputs[target] = (p, None if p and one_header else m)
+        if p is not None and m is not None and not one_header:
             flag_exprs.append(F.max(F.col(f"`{p}`").isNotNull()).alias(f"_has_{target}"))
 
     df = raw

@@ -72,7 +72,7 @@ def raw_exports(spark: SparkSession, path: str, file_format: str = "parquet") ->
     CSV exports may have different columns, in any order.
     """
     if file_format == "csv":
-        return reduce(DataFrame.unionByName, [conform_flights(export) for export in read_csv_exports(spark, path)])
+        return reduce(DataFrame.unionByName, [conform_flights(export, one_header=True) for export in read_csv_exports(spark, path)])
     return conform_flights(spark.read.format(file_format).load(path))
 
 

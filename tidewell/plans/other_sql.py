@@ -125,6 +125,13 @@ SELECT product_category, to_timestamp(floor(epoch(event_time) / 300) * 300) AS t
 FROM decoded WHERE product_category IS NOT NULL AND event_time IS NOT NULL GROUP BY 1, 2
 """
 
+REVIEW_TABLE_SQL = f"""
+WITH {_DECODED}
+SELECT max(seq) AS seq, review_id, arg_max(struct_pack(t := text), seq).t AS text, arg_max(struct_pack(r := rating), seq).r AS rating,
+       arg_max(struct_pack(e := event_time), seq).e AS event_time, min(seq) AS first_seq, CAST(count(*) AS BIGINT) AS deliveries
+FROM decoded GROUP BY review_id, CASE WHEN review_id IS NULL THEN seq END
+"""
+
 RATING_COUNTS_SQL = f"WITH {_DECODED} SELECT rating, CAST(count(*) AS BIGINT) AS n FROM recent GROUP BY rating"
 
 
@@ -143,5 +150,6 @@ OTHER_SQL = {
     "decode_review_stream": DECODE_REVIEW_STREAM_SQL,
     "bad_message_quarantine": BAD_MESSAGE_QUARANTINE_SQL,
     "rating_counts": RATING_COUNTS_SQL,
+    "review_table_from_topic": REVIEW_TABLE_SQL,
     "review_rating_by_category": REVIEW_RATING_BY_CATEGORY_SQL,
 }

@@ -13,6 +13,7 @@ from tidewell.plans.reviews import save_sentiment_model
 from tidewell.session import new_work_dir
 from tidewell.streaming import jobs
 from tidewell.streaming.decode import decode_fields, decode_messages, decoded
+from tidewell.streaming.review_table import review_table, run_review_table
 
 TOPIC_FILE = "review_messages.parquet"
 SCORED_SCHEMA = (
@@ -51,6 +52,13 @@ def bad_message_quarantine(spark: SparkSession, data_dir: str) -> DataFrame:
     return _read_output(spark, f"{decoded_stream_output(spark, data_dir)}/quarantine")
 
 
+def review_table_from_topic(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The reviews of the topic, each once with its latest delivery."""
+    out = new_work_dir(spark, "review-table")
+    run_review_table(topic_stream(spark, data_dir), out)
+    return review_table(spark, out)
+
+
 def score_review_stream(spark: SparkSession, data_dir: str) -> DataFrame:
     """Decoded messages scored by the saved sentiment model, as published to the processed topic."""
     model_path = save_sentiment_model(spark, data_dir)

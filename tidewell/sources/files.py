@@ -6,6 +6,8 @@ and fail when the path does not exist; nothing is substituted for missing input.
 
 from __future__ import annotations
 
+from urllib.parse import unquote
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import StringType, StructField, StructType
@@ -59,7 +61,7 @@ def header_groups(spark: SparkSession, path: str) -> dict[str, list[str]]:
     )
     groups: dict[str, list[str]] = {}
     for file, header in lines.groupBy("file").agg(F.min_by("value", "at")).orderBy("file").collect():
-        groups.setdefault(header, []).append(file)
+        groups.setdefault(header, []).append(unquote(file))  # Spark escapes paths in the metadata
     return groups
 
 

@@ -1,7 +1,7 @@
 """Decoding of raw review messages, for batch and streaming frames alike.
 
-A message is a JSON object carrying at least a string ``text``. Values are
-parsed once into a VARIANT, so each field's JSON type can be checked: a
+A message is a JSON object carrying at least a string ``text``. It is parsed
+once, each field into a VARIANT, so that a field's JSON type can be checked: a
 number where text is expected is rejected instead of being turned into its
 digits. Messages that fail are kept with their raw value and a reason.
 """
@@ -16,17 +16,16 @@ QUARANTINE_COLUMNS = ["seq", "value", "reason"]
 _INTEGER_TYPES = ["TINYINT", "SMALLINT", "INT", "BIGINT"]
 
 
-def _field(v: Column, name: str) -> Column:
-    return F.try_variant_get(v, f"$.{name}", "variant")
+FIELDS = ["review_id", "text", "rating", "timestamp"]
+EXTRA_FIELDS = ["product_category", "user_id"]
 
 
 def _kind(v: Column) -> Column:
     return F.schema_of_variant(v)
 
 
-def event_time(v: Column) -> Column:
-    """The ``timestamp`` field as UTC: ``yyyy-MM-dd HH:mm:ss`` text (space or ``T``) or epoch seconds."""
-    field = _field(v, "timestamp")
+def event_time(field: Column) -> Column:
+    """A time field as UTC: ``yyyy-MM-dd HH:mm:ss`` text (space or ``T``) or epoch seconds."""
     kind = _kind(field)
     text = F.regexp_replace(F.try_variant_get(field, "$", "string"), "T", " ")
     parsed = F.try_to_timestamp(F.concat(text, F.lit(" +0000")), F.lit("yyyy-MM-dd HH:mm:ss Z"))
@@ -35,15 +34,17 @@ def event_time(v: Column) -> Column:
     return F.when(kind == "STRING", parsed).when(numeric, seconds)
 
 
-def json_value(text: str) -> Column:
-    """The JSON value that ``text`` holds, NULL if anything else follows it.
+def json_object(text: str, fields: list[str]) -> Column:
+    """The ``fields`` of the JSON object that ``text`` holds, as a struct; NULL if it holds anything else.
 
-    Spark's parser ignores what comes after a value. Text that is more than one
-    value can be a list's content or a field's, but never both.
+    Spark's parser ignores what comes after a value. So the text is parsed as
+    the first item of a list, whose second item is only found if the text is
+    one whole value. Of a repeated field the last one counts.
     """
-    field = F.try_parse_json(F.concat(F.lit('{"value":'), F.col(text), F.lit("}")))
-    listed = F.try_parse_json(F.concat(F.lit("["), F.col(text), F.lit("]")))
-    return F.when(listed.isNotNull(), _field(field, "value"))
+    end = F.xxhash64(text)
+    items = F.concat(F.lit("["), F.col(text), F.lit(',{"end":'), end.cast("string"), F.lit("}]"))
+    parsed = F.from_json(items, f"array<struct<{', '.join(f'{f}: variant' for f in [*fields, 'end'])}>>")
+    return F.when(F.try_variant_get(F.get(parsed, 1)["end"], "$", "bigint") == end, F.get(parsed, 0))
 
 
 def decode_fields(raw: DataFrame, extra: bool = False) -> DataFrame:
@@ -53,23 +54,20 @@ def decode_fields(raw: DataFrame, extra: bool = False) -> DataFrame:
     ``no_text`` for objects without a string ``text``. With ``extra``,
     ``product_category`` and ``user_id`` are decoded too.
     """
-    parsed = raw.withColumn("_v", json_value("value"))
-    pv = F.col("_v")
-    is_object = F.coalesce(_kind(pv).startswith("OBJECT"), F.lit(False))
-    text_kind = _kind(_field(pv, "text"))
-    has_text = F.coalesce(text_kind == "STRING", F.lit(False))
-    review_kind = _kind(_field(pv, "review_id"))
+    parsed = raw.withColumn("_v", json_object("value", FIELDS + (EXTRA_FIELDS if extra else [])))
+    field = lambda name: F.col(f"_v.{name}")
+    is_kind = lambda name, *kinds: F.coalesce(_kind(field(name)).isin(*kinds), F.lit(False))
+    get = lambda name, kind: F.try_variant_get(field(name), "$", kind)
     cols = {
-        "review_id": F.when(review_kind.isin(*_INTEGER_TYPES), F.try_variant_get(pv, "$.review_id", "bigint")),
-        "text": F.when(has_text, F.try_variant_get(pv, "$.text", "string")),
-        "rating": F.try_variant_get(pv, "$.rating", "string").try_cast("int"),
-        "event_time": event_time(pv),
-        "reason": F.when(~is_object, F.lit("not_json")).when(~has_text, F.lit("no_text")),
+        "review_id": F.when(is_kind("review_id", *_INTEGER_TYPES), get("review_id", "bigint")),
+        "text": F.when(is_kind("text", "STRING"), get("text", "string")),
+        "rating": get("rating", "string").try_cast("int"),
+        "event_time": event_time(field("timestamp")),
+        "reason": F.when(F.col("_v").isNull(), F.lit("not_json")).when(~is_kind("text", "STRING"), F.lit("no_text")),
     }
     if extra:
-        cat_kind = _kind(_field(pv, "product_category"))
-        cols["product_category"] = F.when(cat_kind == "STRING", F.try_variant_get(pv, "$.product_category", "string"))
-        cols["user_id"] = F.try_variant_get(pv, "$.user_id", "bigint")
+        cols["product_category"] = F.when(is_kind("product_category", "STRING"), get("product_category", "string"))
+        cols["user_id"] = get("user_id", "bigint")
     return parsed.withColumns(cols).drop("_v")
 
 

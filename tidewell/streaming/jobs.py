@@ -18,13 +18,12 @@ from __future__ import annotations
 from collections.abc import Callable
 
 from pyspark.ml import PipelineModel
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tidewell.functions import bucket_start, percent
 from tidewell.ml.text import predict_sentiment
 from tidewell.operators.ordering import sequence_ids, trailing_counts
-from tidewell.sources.tables import table_exists
 from tidewell.streaming.decode import decode_fields, decoded, quarantined
 
 MESSAGE_SCHEMA = (
@@ -34,7 +33,12 @@ RECENT_SIZE = 500
 
 
 def message_stream(spark: SparkSession, topic: str, files_per_batch: int | None = None) -> DataFrame:
-    """The messages of ``topic``, a Parquet file, a folder of them or a pattern, as a stream from the earliest file."""
+    """The messages of ``topic``, a Parquet file, a folder of them or a pattern, as a stream from the earliest file.
+
+    Raises if there is no such topic.
+    """
+    topic = topic.rstrip("/")
+    spark.read.schema(MESSAGE_SCHEMA).parquet(topic)
     reader = spark.readStream.schema(MESSAGE_SCHEMA)
     if files_per_batch:
         reader = reader.option("maxFilesPerTrigger", files_per_batch)
@@ -42,9 +46,10 @@ def message_stream(spark: SparkSession, topic: str, files_per_batch: int | None
     return reader.parquet(topic if set(topic) & set("*?[{") else f"{topic[:-1]}[{topic[-1]}]")
 
 
-def _run(stream: DataFrame, checkpoint: str, handler: Callable[[DataFrame, int], None], name: str) -> None:
+def run_batches(stream: DataFrame, checkpoint: str, handler: Callable[[DataFrame, int], None], name: str, mode: str = "append") -> None:
     query = (
         stream.writeStream.queryName(name)
+        .outputMode(mode)
         .option("checkpointLocation", checkpoint)
         .foreachBatch(handler)
         .trigger(availableNow=True)
@@ -55,19 +60,13 @@ def _run(stream: DataFrame, checkpoint: str, handler: Callable[[DataFrame, int],
         raise query.exception()
 
 
-def _write_batch(df: DataFrame, folder: str, batch_id: int, fmt: str = "parquet", **options) -> None:
+def write_batch(df: DataFrame, folder: str, batch_id: int, fmt: str = "parquet", **options) -> None:
     df.write.mode("overwrite").options(**options).format(fmt).save(f"{folder}/batch_id={batch_id}")
 
 
 def _previous_state(spark: SparkSession, folder: str, batch_id: int) -> DataFrame | None:
-    """The state written by the latest micro-batch before ``batch_id``, or None at the start."""
-    if not table_exists(spark, folder):
-        return None
-    state = spark.read.parquet(folder).where(F.col("batch_id") < batch_id)
-    last = state.agg(F.max("batch_id")).first()[0]
-    if last is None:
-        return None
-    return state.where(F.col("batch_id") == last).drop("batch_id")
+    """The state that the micro-batch before ``batch_id`` wrote, or None at the start. Every micro-batch writes one."""
+    return spark.read.parquet(f"{folder}/batch_id={batch_id - 1}") if batch_id else None
 
 
 # ---------------------------------------------------------------- decode and score
@@ -78,11 +77,11 @@ def run_decode(stream: DataFrame, out_dir: str) -> None:
 
     def handle(batch: DataFrame, batch_id: int) -> None:
         fields = decode_fields(batch).persist()
-        _write_batch(decoded(fields), f"{out_dir}/decoded", batch_id)
-        _write_batch(quarantined(fields), f"{out_dir}/quarantine", batch_id)
+        write_batch(decoded(fields), f"{out_dir}/decoded", batch_id)
+        write_batch(quarantined(fields), f"{out_dir}/quarantine", batch_id)
         fields.unpersist()
 
-    _run(stream, f"{out_dir}/_checkpoints/decode", handle, "decode_reviews")
+    run_batches(stream, f"{out_dir}/_checkpoints/decode", handle, "decode_reviews")
 
 
 def run_scoring(stream: DataFrame, model_path: str, out_dir: str) -> None:
@@ -96,7 +95,7 @@ def run_scoring(stream: DataFrame, model_path: str, out_dir: str) -> None:
     def handle(batch: DataFrame, batch_id: int) -> None:
         fields = decode_fields(batch).persist()
         scored = predict_sentiment(model, decoded(fields))
-        _write_batch(
+        write_batch(
             scored,
             f"{out_dir}/processed",
             batch_id,
@@ -104,10 +103,10 @@ def run_scoring(stream: DataFrame, model_path: str, out_dir: str) -> None:
             ignoreNullFields="false",
             timestampFormat="yyyy-MM-dd'T'HH:mm:ss.SSSSSSXXX",
         )
-        _write_batch(quarantined(fields), f"{out_dir}/quarantine", batch_id)
+        write_batch(quarantined(fields), f"{out_dir}/quarantine", batch_id)
         fields.unpersist()
 
-    _run(stream, f"{out_dir}/_checkpoints/score", handle, "score_reviews")
+    run_batches(stream, f"{out_dir}/_checkpoints/score", handle, "score_reviews")
 
 
 # ---------------------------------------------------------------- count window
@@ -148,9 +147,10 @@ def run_rolling_window(stream: DataFrame, out_dir: str, size: int = WINDOW_SIZE)
     def handle(batch: DataFrame, batch_id: int) -> None:
         spark = batch.sparkSession
         rows = batch.select("seq", "positive_flag")
+        tail = _previous_state(spark, f"{out_dir}/_state", batch_id)
         if rows.isEmpty():
+            write_batch(rows.withColumn("_pos", F.col("seq")) if tail is None else tail, f"{out_dir}/_state", batch_id)
             return
-        tail = _previous_state(spark, f"{out_dir}/_state", batch_id)
         start = 0 if tail is None else (tail.agg(F.max("_pos")).first()[0] or 0)
         new = sequence_ids(rows, ["seq"], "_local").select(
             "seq", "positive_flag", (F.col("_local") + F.lit(start)).alias("_pos"), F.lit(False).alias("_carried")
@@ -158,15 +158,15 @@ def run_rolling_window(stream: DataFrame, out_dir: str, size: int = WINDOW_SIZE)
         both = new if tail is None else new.unionByName(tail.withColumn("_carried", F.lit(True)))
         counted = trailing_counts(both, "_pos", "positive_flag", size, max(200_000, size))
         stats = window_stats(counted.where(~F.col("_carried")))
-        _write_batch(stats, f"{out_dir}/stats", batch_id)
+        write_batch(stats, f"{out_dir}/stats", batch_id)
         written = spark.read.parquet(f"{out_dir}/stats/batch_id={batch_id}")
         end = start + written.count()
         newest = written.orderBy(F.col("seq").desc()).limit(1).drop("seq")
         newest.coalesce(1).write.mode("overwrite").option("ignoreNullFields", "false").json(f"{out_dir}/latest")
         keep = both.where(F.col("_pos") > end - (size - 1)).select("seq", "positive_flag", "_pos")
-        _write_batch(keep, f"{out_dir}/_state", batch_id)
+        write_batch(keep, f"{out_dir}/_state", batch_id)
 
-    _run(stream, f"{out_dir}/_checkpoints/rolling", handle, "rolling_sentiment")
+    run_batches(stream, f"{out_dir}/_checkpoints/rolling", handle, "rolling_sentiment")
 
 
 # ---------------------------------------------------------------- recent messages dashboard
@@ -241,11 +241,9 @@ def run_recent_dashboard(stream: DataFrame, out_dir: str, n: int = RECENT_SIZE)
     def handle(batch: DataFrame, batch_id: int) -> None:
         spark = batch.sparkSession
         rows = batch.select(*DASHBOARD_COLUMNS)
-        if rows.isEmpty():
-            return
         tail = _previous_state(spark, f"{out_dir}/_state", batch_id)
         pool = rows if tail is None else rows.unionByName(tail)
-        _write_batch(recent(pool, n), f"{out_dir}/_state", batch_id)
+        write_batch(recent(pool, n), f"{out_dir}/_state", batch_id)
         kept = spark.read.parquet(f"{out_dir}/_state/batch_id={batch_id}").persist()
         for name, table in (
             ("summary", summary(kept)),
@@ -256,7 +254,7 @@ def run_recent_dashboard(stream: DataFrame, out_dir: str, n: int = RECENT_SIZE)
             table.write.mode("overwrite").parquet(f"{out_dir}/{name}")
         kept.unpersist()
 
-    _run(stream, f"{out_dir}/_checkpoints/dashboard", handle, "recent_dashboard")
+    run_batches(stream, f"{out_dir}/_checkpoints/dashboard", handle, "recent_dashboard")
 
 
 def retained_messages(spark: SparkSession, out_dir: str) -> DataFrame:
@@ -280,12 +278,33 @@ def run_trend(stream: DataFrame, out_dir: str, minutes: int = 5) -> None:
     def handle(batch: DataFrame, batch_id: int) -> None:
         batch.write.mode("overwrite").parquet(f"{out_dir}/trend")
 
-    query = (
-        grouped.writeStream.queryName("sentiment_trend")
-        .outputMode("complete")
-        .option("checkpointLocation", f"{out_dir}/_checkpoints/trend")
-        .foreachBatch(handle)
-        .trigger(availableNow=True)
-        .start()
+    run_batches(grouped, f"{out_dir}/_checkpoints/trend", handle, "sentiment_trend", "complete")
+
+
+# ---------------------------------------------------------------- sentiment by category and month
+
+
+def month_of(moment: Column) -> Column:
+    """First day of the month in UTC, whatever the session's time zone."""
+    return F.trunc(F.date_from_unix_date(F.floor(F.unix_seconds(moment) / 86_400).cast("int")), "month")
+
+
+def run_category_months(stream: DataFrame, catalogue: DataFrame, out_dir: str) -> None:
+    """Sentiment per product category and month over the whole stream, at ``out_dir/months``.
+
+    ``stream`` holds review_id, event_time and positive_flag, ``catalogue``
+    review_id and product_category. A message without a listed review or
+    without a time counts under NULL. A review listed twice has the category
+    that sorts first, so no message is doubled. The state has a row for each
+    category and month.
+    """
+    listed = catalogue.where("review_id is not null").groupBy("review_id").agg(F.min("product_category").alias("product_category"))
+    placed = stream.select("review_id", "event_time", "positive_flag").join(listed, "review_id", "left")
+    counted = placed.groupBy("product_category", month_of(F.col("event_time")).alias("month")).agg(
+        F.count(F.lit(1)).alias("messages"), F.count_if("positive_flag").alias("positive")
     )
-    query.awaitTermination()
+
+    def handle(batch: DataFrame, batch_id: int) -> None:
+        batch.withColumn("positive_pct", percent("positive", "messages")).write.mode("overwrite").parquet(f"{out_dir}/months")
+
+    run_batches(counted, f"{out_dir}/_checkpoints/months", handle, "category_months", "complete")
