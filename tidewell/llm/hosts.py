@@ -114,7 +114,7 @@ def judge_pages(pages: DataFrame, rules=RULES) -> DataFrame:
     known = pages.select("page_id", "html", host_of(F.col("url")).alias("host"), path_of(F.col("url")).alias("path")).withColumn(
         "found", first_rule(F.col("host"), F.col("path"), rules)
     )
-    links = host_links(known)
+    links = cut_lineage(host_links(known))  # pages are searched for links once
     both = links.withColumn("kind", F.lit("trust")).unionByName(
         links.select(F.col("to").alias("from"), F.col("from").alias("to"), "links", F.lit("distrust").alias("kind"))
     )
