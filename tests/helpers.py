@@ -9,7 +9,7 @@ from datetime import datetime, timezone
 
 import duckdb
 
-TABLES = ["flight_records", "labelled_reviews", "review_messages", "employee_roster", "run_log"]
+TABLES = ["flight_records", "labelled_reviews", "review_messages", "employee_roster", "run_log", "training_records"]
 
 
 def data_root() -> str:

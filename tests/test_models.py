@@ -2,7 +2,11 @@
 
 from __future__ import annotations
 
-from tidewell.plans.models import COMPARISON_FIELDS, compare_models, run_records
+import pytest
+
+from tidewell.plans import flights
+from tidewell.plans.models import COMPARISON_FIELDS, backtest, category_index, compare_models, forest_importances, run_records
+from tidewell.session import cut_lineage, new_work_dir
 
 
 def test_compare_models_round_trips_run_records(spark):
@@ -29,3 +33,31 @@ def test_compare_models_round_trips_run_records(spark):
     assert (logistic["accuracy"], logistic["auc"], logistic["reg_param"]) == (0.9, 0.93, 0.01)
     assert logistic["rmse"] is None
     assert compare_models(records).columns == ["run_id", "data_version", "task", "model", *COMPARISON_FIELDS]
+
+
+def test_later_years_change_no_earlier_backtest(spark, sf001):
+    silver = cut_lineage(flights.silver_frame(spark, sf001))
+    whole = {r.test_year: r for r in backtest(silver, range(2021, 2024)).collect()}
+    short = {r.test_year: r for r in backtest(silver.where("year < 2023"), range(2021, 2024)).collect()}
+    assert set(whole) == {2021, 2022, 2023} and set(short) == {2021, 2022}
+    for year, r in short.items():
+        assert tuple(r) == pytest.approx(tuple(whole[year]), rel=1e-6)
+    for r in whole.values():
+        assert 0 <= r.mae <= r.rmse < r.baseline_rmse
+
+
+def test_forest_importances_are_named_and_recorded(spark, sf0001):
+    out = new_work_dir(spark, "forests")
+    rows = forest_importances(spark, sf0001, out).collect()
+    assert [(r.task, r["rank"]) for r in rows] == [(t, k) for t in ("regression", "classification") for k in range(1, 11)]
+    assert (rows[0].slot, rows[0].column_name, rows[0].category) == (5, "dep_delay", None)
+    numbered = {(r.column_name, r.value): r.idx for r in category_index(spark, sf0001).collect()}
+    starts, at = {}, 6
+    for c in ("airline", "origin_airport", "dest_airport", "season"):
+        starts[c] = at
+        at += numbered[c, None] + 1
+    for r in rows:
+        if r.slot >= 6:
+            assert r.slot == starts[r.column_name] + numbered[r.column_name, r.category]
+    records = spark.read.parquet(f"{out}/runs").where("name like 'idx_%'").collect()
+    assert {(r.task, r.name, r.value) for r in records} == {(r.task, f"idx_{r.slot}", r.importance) for r in rows}

@@ -34,6 +34,7 @@ JOBS = {
     "run_history_latest": runs.run_history_latest,
     "run_log_jsonl_roundtrip": runs.run_log_jsonl_roundtrip,
     "run_log_speedup": runs.run_log_speedup,
+    "model_history_latest": runs.model_history_latest,
     "review_sequence_ids": reviews.review_sequence_ids,
     "review_csv_roundtrip": reviews.review_csv_roundtrip,
     "text_vocabulary": reviews.text_vocabulary,
@@ -62,6 +63,6 @@ def test_job_matches_sql(spark, sf001, name):
                                   "weekday_delay_mart", "rush_hour_delay_mart",
                                   "review_csv_roundtrip", "decode_review_stream",
                                   "bad_message_quarantine", "text_vocabulary",
-                                  "review_rating_by_category", "review_table_from_topic", "silver_upsert_batches", "gold_marts_refresh"])
+                                  "review_rating_by_category", "review_table_from_topic", "silver_upsert_batches", "gold_marts_refresh", "model_history_latest", "tfidf_vectors"])
 def test_job_matches_sql_on_odd_rows(spark, odd, name):
     helpers.assert_same_rows(JOBS[name](spark, odd), odd, SQL[name])

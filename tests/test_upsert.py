@@ -75,3 +75,27 @@ def test_only_touched_years_are_written_again(spark, sf0001):
     assert all("month=3/" in f for f in gone if "/silver/" in f)
     empty = flights.refresh_flights(spark, raw.where("false"), 3, out).first()
     assert tuple(empty) == (3, 0, 0, 0, again.silver_rows) and stored_files(out) == after
+
+
+def test_percentiles_stay_current_by_month(spark, sf001):
+    raw = flights.raw_flights(spark, sf001)
+    bronze, silver, sketches = (new_work_dir(spark, n) for n in ("bronze", "silver", "sketches"))
+    for batch, part in enumerate((raw.where("year < 2023 or month < 3"), raw.where("year >= 2023 and month >= 3"))):
+        flights.load_bronze(spark, part, bronze, batch=batch)
+        touched = flights.refresh_silver(spark, bronze, silver, (batch, batch))
+        before = stored_files(sketches)
+        flights.refresh_sketches(spark, silver, sketches, touched if batch else None)
+    kept = stored_files(sketches)
+    assert all(f in kept for f in before if "year=2022" in f) and any(f not in kept for f in before) is False
+    delays = {}
+    for r in flights.silver_frame(spark, sf001).select("airline", "year", "month", "arr_delay").collect():
+        for key in ((r.airline, r.year, r.month), (r.airline, r.year, None), (r.airline, None, None)):
+            delays.setdefault(key, []).append(r.arr_delay)
+    got = flights.percentile_table(spark, sketches).collect()
+    assert {(r.airline, r.year, r.month): r.flight_count for r in got} == {k: len(v) for k, v in delays.items()} and len(got) == len(delays)
+    for r in got:
+        values = sorted(delays[r.airline, r.year, r.month])
+        n = len(values)
+        for percent, value in ((50, r.p50), (90, r.p90), (99, r.p99)):
+            exact = -(-percent * n // 100)
+            assert value in values[max(0, exact - 1 - n // 100) : exact + n // 100], (r, percent)

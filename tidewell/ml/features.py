@@ -10,7 +10,7 @@ last index k, which sets the last slot of its k + 1 slot block.
 from __future__ import annotations
 
 from pyspark.ml import Pipeline, PipelineModel
-from pyspark.ml.feature import OneHotEncoder, StringIndexer, VectorAssembler
+from pyspark.ml.feature import OneHotEncoder, StringIndexer, StringIndexerModel, VectorAssembler
 from pyspark.ml.functions import vector_to_array
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
@@ -36,13 +36,13 @@ def labelled_rows(silver: DataFrame) -> DataFrame:
     )
 
 
-def encoder_pipeline(categories: list[str] = CATEGORY_COLUMNS, numeric: list[str] = NUMERIC_FEATURES) -> Pipeline:
-    indexer = StringIndexer(
-        inputCols=categories,
-        outputCols=[f"{c}_index" for c in categories],
-        handleInvalid="keep",
-        stringOrderType="frequencyDesc",
-    )
+def encoder_pipeline(categories: list[str] = CATEGORY_COLUMNS, numeric: list[str] = NUMERIC_FEATURES, numbering: list[list[str]] | None = None) -> Pipeline:
+    """The encoders to fit. With ``numbering`` (the values of each category in order) no row is read to number them."""
+    indexes = [f"{c}_index" for c in categories]
+    if numbering is None:
+        indexers = [StringIndexer(inputCols=categories, outputCols=indexes, handleInvalid="keep", stringOrderType="frequencyDesc")]
+    else:
+        indexers = [StringIndexerModel.from_labels(values, c, i, "keep") for c, i, values in zip(categories, indexes, numbering, strict=True)]
     encoder = OneHotEncoder(
         inputCols=[f"{c}_index" for c in categories],
         outputCols=[f"{c}_encoded" for c in categories],
@@ -51,7 +51,7 @@ def encoder_pipeline(categories: list[str] = CATEGORY_COLUMNS, numeric: list[str
     assembler = VectorAssembler(
         inputCols=list(numeric) + [f"{c}_encoded" for c in categories], outputCol="features_vector"
     )
-    return Pipeline(stages=[indexer, encoder, assembler])
+    return Pipeline(stages=[*indexers, encoder, assembler])
 
 
 def fit_encoders(train_rows: DataFrame) -> PipelineModel:
@@ -59,6 +59,18 @@ def fit_encoders(train_rows: DataFrame) -> PipelineModel:
     return encoder_pipeline().fit(train_rows)
 
 
+def yearly_counts(rows: DataFrame, columns: list[str] = CATEGORY_COLUMNS) -> DataFrame:
+    """Rows per year, column_name and value: small enough to number the categories of any span of years."""
+    stacked = F.array(*[F.struct(F.lit(c).alias("column_name"), F.col(c).alias("value")) for c in columns])
+    return rows.select("year", F.inline(stacked)).where("value is not null").groupBy("year", "column_name", "value").agg(F.count(F.lit(1)).alias("rows"))
+
+
+def slot_names(encoders: PipelineModel) -> list[tuple[str, str | None]]:
+    """For each slot of the features vector its column and, within a category's block, the value (None for unknown ones)."""
+    blocks = zip(CATEGORY_COLUMNS, encoders.stages[0].labelsArray, strict=True)
+    return [(c, None) for c in NUMERIC_FEATURES] + [(c, value) for c, values in blocks for value in [*values, None]]
+
+
 def encode(encoders: PipelineModel, rows: DataFrame) -> DataFrame:
     """Rows with their indexes and the assembled ``features_vector``; encodings dropped."""
     return encoders.transform(rows).drop(*[f"{c}_encoded" for c in CATEGORY_COLUMNS])

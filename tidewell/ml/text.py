@@ -7,8 +7,7 @@ review's weights have unit Euclidean length.
 
 Two forms share these rules:
 
-* ``term_weights`` gives (review_id, term, weight) rows as a plain
-  aggregate-and-join plan, which scales with the corpus.
+* ``term_weights`` gives (review_id, term, weight) rows.
 * ``tfidf_pipeline`` gives an MLlib ``PipelineModel`` that maps text to a
   sparse vector; it is saved with the classifier so a stream scorer can load
   tokenizer, vocabulary, weights and model together.
@@ -17,7 +16,11 @@ Two forms share these rules:
 from __future__ import annotations
 
 import math
+from collections.abc import Iterator
 
+import numpy as np
+import pyarrow as pa
+import pyarrow.compute as pc
 from pyspark.ml import Pipeline, PipelineModel
 from pyspark.ml.classification import LogisticRegression
 from pyspark.ml.feature import CountVectorizerModel, ElementwiseProduct, Normalizer, SQLTransformer
@@ -41,18 +44,29 @@ def tokens(text: Column | str, stop_words: list[str] | None = None) -> Column:
 
 
 def term_counts(docs: DataFrame, id_col: str, text_col: str, stop_words: list[str] | None = None) -> DataFrame:
-    """(id, term, tf): occurrences of each term in each document."""
-    exploded = docs.select(F.col(id_col).alias("doc"), F.explode(tokens(text_col, stop_words)).alias("term"))
-    return exploded.groupBy("doc", "term").agg(F.count(F.lit(1)).alias("tf"))
+    """(doc, terms): each document's distinct terms with their occurrences (``term``, ``tf``).
+
+    Equal tokens stand together once sorted, so terms are counted within the
+    row and no pair of document and term is ever shuffled.
+    """
+
+    def counted(words: Column) -> Column:
+        starts = F.filter(F.transform(words, lambda w, i: F.when(~w.eqNullSafe(F.get(words, i - 1)), i)), lambda i: i.isNotNull())
+        size = lambda at, p, k: F.coalesce(F.get(at, k + 1), F.size(words)) - p
+        return F.transform(F.array(starts), lambda at: F.transform(at, lambda p, k: F.struct(F.get(words, p).alias("term"), size(at, p, k).alias("tf"))))[0]
+
+    # The one-element transforms name the sorted words and the starts, which are then computed once.
+    terms = F.transform(F.array(F.sort_array(tokens(text_col, stop_words))), counted)[0]
+    return docs.select(F.col(id_col).alias("doc"), terms.alias("terms"))
 
 
 def vocabulary(tf: DataFrame, size: int = VOCABULARY_SIZE) -> DataFrame:
-    """The ``size`` terms with the highest total count, ties by term: rank, term, count, doc_freq.
+    """The ``size`` terms of ``term_counts`` with the highest total count, ties by term: rank, term, count, doc_freq.
 
     The top-k runs as a distributed take-ordered; the ranking window then sees
     at most ``size`` rows.
     """
-    totals = tf.groupBy("term").agg(
+    totals = tf.select(F.inline("terms")).groupBy("term").agg(
         F.sum("tf").cast("long").alias("count"), F.count(F.lit(1)).alias("doc_freq")
     )
     top = totals.orderBy(F.col("count").desc(), F.col("term").asc()).limit(size)
@@ -60,20 +74,33 @@ def vocabulary(tf: DataFrame, size: int = VOCABULARY_SIZE) -> DataFrame:
     return top.select(F.row_number().over(w).cast("int").alias("rank"), "term", "count", "doc_freq")
 
 
-def idf_column(n_docs: Column, doc_freq: Column) -> Column:
+def smooth_idf(n_docs: int, doc_freq: int) -> float:
     """Smoothed IDF plus one: ln((1 + n) / (1 + df)) + 1."""
-    return F.log((F.lit(1) + n_docs) / (F.lit(1) + doc_freq)) + F.lit(1.0)
+    return math.log((1 + n_docs) / (1 + doc_freq)) + 1.0
 
 
 def term_weights(tf: DataFrame, vocab: DataFrame, n_docs: int) -> DataFrame:
     """(doc, term, weight): tf * idf over the vocabulary, scaled to unit length per document.
 
-    ``vocab`` is bounded by the vocabulary size, so it is broadcast.
+    ``tf`` comes from ``term_counts``. The vocabulary is gathered, as its size
+    is bounded, and tasks weigh whole batches of documents, without a shuffle.
     """
-    idf = vocab.select("term", idf_column(F.lit(n_docs).cast("double"), F.col("doc_freq")).alias("idf"))
-    raw = tf.join(F.broadcast(idf), "term").withColumn("raw", F.col("tf") * F.col("idf"))
-    norms = raw.groupBy("doc").agg(F.sqrt(F.sum(F.col("raw") * F.col("raw"))).alias("norm"))
-    return raw.join(norms, "doc").select("doc", "term", (F.col("raw") / F.col("norm")).alias("weight"))
+    known = vocab.select("term", "doc_freq").collect()
+    names = pa.array([r["term"] for r in known], pa.string())
+    idf = np.array([smooth_idf(n_docs, r["doc_freq"]) for r in known] + [0.0])
+
+    def weigh(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in batches:
+            terms = batch.column("terms")
+            doc, flat = pc.list_parent_indices(terms).to_numpy(), terms.flatten()
+            at = pc.fill_null(pc.index_in(flat.field("term"), value_set=names), len(names)).to_numpy()
+            raw = flat.field("tf").to_numpy() * idf[at]
+            kept = np.flatnonzero(raw)
+            norm = np.sqrt(np.bincount(doc, raw**2, minlength=len(batch)))
+            columns = [batch.column("doc").take(pa.array(doc[kept])), flat.field("term").take(pa.array(kept)), pa.array(raw[kept] / norm[doc[kept]])]
+            yield pa.RecordBatch.from_arrays(columns, ["doc", "term", "weight"])
+
+    return tf.mapInArrow(weigh, f"doc {tf.schema['doc'].dataType.simpleString()}, term string, weight double")
 
 
 def tfidf_pipeline(vocab: DataFrame, n_docs: int, text_col: str = "text", stop_words: list[str] | None = None) -> PipelineModel:
@@ -84,7 +111,7 @@ def tfidf_pipeline(vocab: DataFrame, n_docs: int, text_col: str = "text", stop_w
     """
     rows = vocab.orderBy("rank").select("term", "doc_freq").collect()
     terms = [r["term"] for r in rows]
-    weights = [math.log((1 + n_docs) / (1 + r["doc_freq"])) + 1.0 for r in rows]
+    weights = [smooth_idf(n_docs, r["doc_freq"]) for r in rows]
     stop = ", ".join("'" + w.replace("'", "''") + "'" for w in (stop_words or []))
     pattern = TOKEN_PATTERN.replace("\\", "\\\\")
     token_sql = f"coalesce(regexp_extract_all(lower({text_col}), '{pattern}', 0), array())"

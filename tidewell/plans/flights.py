@@ -20,7 +20,7 @@ from tidewell.operators.cluster import clustered
 from tidewell.operators.conform import CONFORMED_COLUMNS, conform_flights
 from tidewell.operators.ordering import with_position
 from tidewell.operators.upsert import current_rows, latest_per_key, upsert, write_partitioned_table
-from tidewell.session import literal_row, new_work_dir
+from tidewell.session import cut_lineage, literal_row, new_work_dir
 from tidewell.sources.files import read_csv_exports
 from tidewell.sources.tables import compact, load_history, read_as_of, read_table, table_exists, write_batches
 
@@ -340,6 +340,37 @@ def flight_incremental_refresh(spark: SparkSession, data_dir: str, out_dir: str
     return reduce(DataFrame.unionByName, runs)
 
 
+def refresh_sketches(spark: SparkSession, silver_path: str, path: str, months: DataFrame | None = None) -> None:
+    """Store the delay sketches of all months, or renew only those of ``months`` (year and month, as an upsert returns them).
+
+    A month without flights any more gets a row without flights.
+    """
+    silver = silver_table(spark, silver_path)
+    if months is not None:
+        asked = months.select(F.col("year").alias("asked_year"), F.col("month").alias("asked_month"))
+        same = lambda df: df["year"].eqNullSafe(asked["asked_year"]) & df["month"].eqNullSafe(asked["asked_month"])
+        silver = silver.join(F.broadcast(asked), same(silver), "left_semi")
+    sketches = marts.delay_sketches(silver)
+    if months is not None:
+        sketches = cut_lineage(sketches)
+        held = sketches.select("year", "month").distinct()
+        gone = asked.join(held, same(held), "left_anti").select(F.col("asked_year").alias("year"), F.col("asked_month").alias("month"))
+        sketches = sketches.unionByName(gone.withColumn("flight_count", F.lit(0).cast("long")), allowMissingColumns=True)
+    mode = "static" if months is None else "dynamic"
+    sketches.repartition("year", "month").write.mode("overwrite").option("partitionOverwriteMode", mode).partitionBy("year", "month").parquet(path)
+
+
+def airline_delay_percentiles(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Typical and extreme arrival delays per airline by month, year and overall, from stored sketches."""
+    out = new_work_dir(spark, "delay-sketches")
+    refresh_sketches(spark, build_silver(spark, data_dir), out)
+    return percentile_table(spark, out)
+
+
+def percentile_table(spark: SparkSession, path: str) -> DataFrame:
+    return marts.delay_percentiles(spark.read.parquet(path).where("flight_count > 0"))
+
+
 def late_flights_report(spark: SparkSession, silver_path: str, year: int = 2024) -> DataFrame:
     """Late flights of one year per airline and season, read from that year's partitions only.
 

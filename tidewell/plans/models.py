@@ -9,6 +9,8 @@ encoders it needs, so a saved model scores raw rows end to end.
 from __future__ import annotations
 
 import uuid
+from collections import Counter
+from functools import reduce
 
 from pyspark import StorageLevel
 from pyspark.ml import PipelineModel
@@ -27,7 +29,7 @@ from tidewell.operators.clean import SILVER_KEY, clean_flights
 from tidewell.operators.conform import conform_flights
 from tidewell.plans import flights
 from tidewell.plans.reviews import prepared_reviews, train_sentiment
-from tidewell.session import new_work_dir
+from tidewell.session import cut_lineage, new_work_dir
 from tidewell.sources.tables import latest_batch
 
 TEST_YEAR = 2024
@@ -96,7 +98,7 @@ def temporal_split(features: DataFrame, test_year: int = TEST_YEAR, seed: int =
     train = kept.where(F.col("year") < test_year)
     test = kept.where(F.col("year") == test_year)
     if train.isEmpty() or test.isEmpty():
-        train, test = kept.randomSplit([0.8, 0.2], seed)
+        train, test = cut_lineage(kept).randomSplit([0.8, 0.2], seed)  # both sides are drawn from the same stored rows
     return train, test
 
 
@@ -161,6 +163,40 @@ def delay_regression_training(spark: SparkSession, data_dir: str) -> DataFrame:
     return spark.createDataFrame(result.collect(), result.schema)
 
 
+def backtest(silver: DataFrame, test_years: range) -> DataFrame:
+    """Test the linear delay model on each year, trained on all years before it.
+
+    The categories of every training span are numbered from one small table of
+    yearly counts, so a row never depends on later years. Years without rows
+    on both sides are left out.
+    """
+    rows = cut_lineage(silver.select("year", "arr_delay", *feat.NUMERIC_FEATURES, *feat.CATEGORY_COLUMNS))
+    counts = feat.yearly_counts(rows).collect()
+    found = []
+    for year in test_years:
+        totals = Counter()
+        for r in counts:
+            if r["year"] is not None and r["year"] < year:
+                totals[r["column_name"], r["value"]] += r["rows"]
+        numbering = [sorted((v for name, v in totals if name == c), key=lambda v, c=c: (-totals[c, v], v)) for c in feat.CATEGORY_COLUMNS]
+        train, test = rows.where(F.col("year") < year), rows.where(F.col("year") == year)
+        n_train, mean = train.agg(F.count(F.lit(1)), F.avg("arr_delay")).first()
+        n_test, baseline = test.agg(F.count(F.lit(1)), F.sqrt(F.avg((F.col("arr_delay") - F.lit(mean)) ** 2))).first()
+        if not n_train or not n_test:
+            continue
+        encoders = feat.encoder_pipeline(numbering=numbering).fit(train)
+        model = regressors()["linear_regression"].fit(feat.encode(encoders, train))
+        scored = metrics.regression_metrics(model.transform(feat.encode(encoders, test)), "arr_delay", "prediction").first()
+        found.append((year, n_train, n_test, baseline, scored["rmse"], scored["r2"], scored["mae"]))
+    schema = "test_year int, train_rows long, test_rows long, baseline_rmse double, rmse double, r2 double, mae double"
+    return silver.sparkSession.createDataFrame(found, schema)
+
+
+def delay_model_backtest(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Whether the delay model holds up over time: each year from 2020 to 2024 tested by the years before."""
+    return backtest(flights.silver_frame(spark, data_dir), range(2020, TEST_YEAR + 1))
+
+
 def top_importances(model, k: int = 10) -> list[tuple[int, str, float]]:
     """The ``k`` highest feature importances of a tree ensemble as (rank, idx_i, importance)."""
     imp = model.featureImportances.toArray()
@@ -208,19 +244,18 @@ def _classifier_metrics(scored: DataFrame) -> DataFrame:
     return base.crossJoin(auc).select("accuracy", "f1", "auc")
 
 
-def train_classifiers(train: DataFrame, test: DataFrame, out_dir: str | None = None) -> tuple[dict, DataFrame]:
-    """Grid-searched logistic regression (refit on all train rows) and an untuned forest."""
+def train_classifiers(train: DataFrame, test: DataFrame, out_dir: str | None = None, only: list[str] | None = None) -> tuple[dict, DataFrame]:
+    """Grid-searched logistic regression (refit on all train rows) and an untuned forest, or ``only`` some of them."""
     train = train.withColumn("is_delayed", F.col("is_delayed").cast("double"))
     test = test.withColumn("is_delayed", F.col("is_delayed").cast("double"))
     n_train, n_test = train.count(), test.count()
-    chosen = grid_search(train).where("chosen").first()
-    models = {
-        "logistic_regression": (logistic(chosen["reg_param"], chosen["elastic_net_param"]), chosen),
-        "random_forest": (
-            RandomForestClassifier(featuresCol="features_vector", labelCol="is_delayed", numTrees=FOREST_TREES, seed=MODEL_SEED),
-            None,
-        ),
-    }
+    forest = RandomForestClassifier(featuresCol="features_vector", labelCol="is_delayed", numTrees=FOREST_TREES, seed=MODEL_SEED)
+    models = {"random_forest": (forest, None)}
+    if not only or "logistic_regression" in only:
+        chosen = grid_search(train).where("chosen").first()
+        models = {"logistic_regression": (logistic(chosen["reg_param"], chosen["elastic_net_param"]), chosen)} | models
+    if only:
+        models = {name: models[name] for name in only}
     fitted, rows = {}, []
     for name, (est, params) in models.items():
         model = est.fit(train)
@@ -233,7 +268,7 @@ def train_classifiers(train: DataFrame, test: DataFrame, out_dir: str | None = N
             F.lit(params["elastic_net_param"] if params else None).cast("double").alias("elastic_net_param"),
         )
         rows.append(row)
-    result = rows[0].unionByName(rows[1])
+    result = reduce(DataFrame.unionByName, rows)
     return fitted, result.withColumns({"train_rows": F.lit(n_train), "test_rows": F.lit(n_test)})
 
 
@@ -290,6 +325,31 @@ def model_run_records(spark: SparkSession, data_dir: str) -> DataFrame:
     return record_runs(spark, train, test, latest_batch(spark, bronze), out)
 
 
+def forest_importances(spark: SparkSession, data_dir: str, out_dir: str) -> DataFrame:
+    """Train both random forests, record their ten most important slots with the run, and name them."""
+    encoders, train, test = prepared_split(spark, data_dir)
+    run_id, version = uuid.uuid4().hex, train.unionByName(test).agg(F.max("year")).first()[0]
+    trained = {
+        "regression": (train_regressors(train, test, f"{out_dir}/regression", ["random_forest"]), REGRESSION_FIELDS),
+        "classification": (train_classifiers(train, test, f"{out_dir}/classification", ["random_forest"]), CLASSIFICATION_FIELDS),
+    }
+    train.unpersist(), test.unpersist()
+    slots, named = feat.slot_names(encoders), []
+    for task, ((models, results), fields) in trained.items():
+        top = top_importances(models["random_forest"])
+        records = [(run_id, task, "random_forest", name, value, version) for _, name, value in top]
+        run_records(results, task, fields, run_id, version).unionByName(spark.createDataFrame(records, RUN_SCHEMA)).write.mode("append").parquet(f"{out_dir}/runs")
+        for rank, name, value in top:
+            slot = int(name.removeprefix("idx_"))
+            named.append((task, rank, slot, *slots[slot], value))
+    return spark.createDataFrame(named, "task string, rank int, slot int, column_name string, category string, importance double")
+
+
+def delay_forest_importances(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The ten most important features of the delay regression and classification forests."""
+    return forest_importances(spark, data_dir, new_work_dir(spark, "forests"))
+
+
 # Metric columns of the comparison report, in report order.
 COMPARISON_FIELDS = ["rmse", "r2", "mae", "accuracy", "f1", "auc", "train_rows", "test_rows", "reg_param", "elastic_net_param"]
 
@@ -354,7 +414,8 @@ def _mismatches(name: str, scored: DataFrame, pairs: list[tuple[str, str]]) -> D
 def model_save_reload(spark: SparkSession, data_dir: str) -> DataFrame:
     """Save the delay and sentiment models, reload them from storage and count differing predictions."""
     out = new_work_dir(spark, "save-reload")
-    delay = fit_delay_model(spark, data_dir)
+    encoders, train, _ = prepared_split(spark, data_dir)
+    delay = delay_model(encoders, regressors()["linear_regression"].fit(train))
     delay.write().overwrite().save(f"{out}/delay")
     test_rows = flights.silver_frame(spark, data_dir).where(F.col("year") == TEST_YEAR)
     first = delay.transform(test_rows).select(*test_rows.columns, F.col("prediction").alias("_p1"))

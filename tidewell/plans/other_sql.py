@@ -125,6 +125,19 @@ SELECT product_category, to_timestamp(floor(epoch(event_time) / 300) * 300) AS t
 FROM decoded WHERE product_category IS NOT NULL AND event_time IS NOT NULL GROUP BY 1, 2
 """
 
+_FIGURES = ["train_rows", "test_rows", "rmse", "r2", "mae", "accuracy", "f1", "auc", "reg_param", "elastic_net_param"]
+MODEL_HISTORY_LATEST_SQL = f"""
+WITH latest AS (
+    SELECT * FROM training_records QUALIFY row_number() OVER (PARTITION BY task, model ORDER BY recorded_at DESC, record_no DESC) = 1
+),
+figures AS (
+    SELECT * FROM training_records QUALIFY row_number() OVER (PARTITION BY task, model, run_id, name ORDER BY recorded_at DESC, record_no DESC) = 1
+)
+SELECT l.task, l.model, l.run_id, timezone('UTC', l.recorded_at) AS recorded_at, l.data_version,
+       {', '.join(f"max(f.value) FILTER (f.name = '{c}') AS {c}" for c in _FIGURES)}
+FROM latest l JOIN figures f USING (task, model, run_id) GROUP BY ALL
+"""
+
 REVIEW_TABLE_SQL = f"""
 WITH {_DECODED}
 SELECT max(seq) AS seq, review_id, arg_max(struct_pack(t := text), seq).t AS text, arg_max(struct_pack(r := rating), seq).r AS rating,
@@ -151,5 +164,6 @@ OTHER_SQL = {
     "bad_message_quarantine": BAD_MESSAGE_QUARANTINE_SQL,
     "rating_counts": RATING_COUNTS_SQL,
     "review_table_from_topic": REVIEW_TABLE_SQL,
+    "model_history_latest": MODEL_HISTORY_LATEST_SQL,
     "review_rating_by_category": REVIEW_RATING_BY_CATEGORY_SQL,
 }

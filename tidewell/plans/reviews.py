@@ -16,7 +16,7 @@ from pyspark.sql import functions as F
 from tidewell.functions import join_text, polarity_rating
 from tidewell.ml import text as text_ml
 from tidewell.operators.ordering import sequence_ids
-from tidewell.session import ddl_names, new_work_dir
+from tidewell.session import cut_lineage, ddl_names, new_work_dir
 from tidewell.sources.files import read_text_csv, write_text_csv
 
 LABELLED_SCHEMA = (
@@ -104,9 +104,8 @@ def text_vocabulary(spark: SparkSession, data_dir: str) -> DataFrame:
 def tfidf_vectors(spark: SparkSession, data_dir: str) -> DataFrame:
     """(review_id, term, weight) for every vocabulary term of every review."""
     reviews = prepared_reviews(spark, data_dir)
-    tf = review_term_counts(reviews).persist()
-    vocab = text_ml.vocabulary(tf)
-    weights = text_ml.term_weights(tf, vocab, reviews.count())
+    tf = cut_lineage(review_term_counts(reviews))
+    weights = text_ml.term_weights(tf, text_ml.vocabulary(tf), tf.count())
     return weights.select(F.col("doc").alias("review_id"), "term", "weight")
 
 

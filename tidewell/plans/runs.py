@@ -80,3 +80,25 @@ def run_log_jsonl_roundtrip(spark: SparkSession, data_dir: str) -> DataFrame:
 def run_log_speedup(spark: SparkSession, data_dir: str) -> DataFrame:
     """Plain against optimised report time per input path, from the run log table."""
     return speedup_by_dataset(spark.read.parquet(f"{data_dir}/run_log.parquet"))
+
+
+FIGURES = ["train_rows", "test_rows", "rmse", "r2", "mae", "accuracy", "f1", "auc", "reg_param", "elastic_net_param"]
+
+
+def latest_models(records: DataFrame) -> DataFrame:
+    """The latest run of each task and model, with the figures it recorded side by side.
+
+    Records may reach the history in any order: ``recorded_at`` decides, then
+    ``record_no``. Figures are gathered per run and runs compared afterwards,
+    both with a partial step before the shuffle.
+    """
+    when = F.struct("recorded_at", "record_no")
+    figure = lambda name: F.max_by("value", F.when(F.col("name") == name, when)).alias(name)
+    runs = records.groupBy("task", "model", "run_id").agg(F.max(F.struct("recorded_at", "record_no", "data_version")).alias("last"), *map(figure, FIGURES))
+    latest = runs.groupBy("task", "model").agg(F.max_by(F.struct("run_id", "last", *FIGURES), F.struct("last.recorded_at", "last.record_no")).alias("run"))
+    return latest.select("task", "model", "run.run_id", "run.last.recorded_at", "run.last.data_version", *[f"run.{f}" for f in FIGURES])
+
+
+def model_history_latest(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The latest recorded run of every model in the training history."""
+    return latest_models(spark.read.parquet(f"{data_dir}/training_records.parquet"))
