@@ -400,6 +400,11 @@ def score_new_flights(spark: SparkSession, data_dir: str) -> DataFrame:
     return score_flights(PipelineModel.load(path), raw)
 
 
+def reload(spark: SparkSession, path: str) -> PipelineModel:
+    """A saved model as a new session finds it."""
+    return PipelineModel.read().session(spark.newSession()).load(path)
+
+
 def _mismatches(name: str, scored: DataFrame, pairs: list[tuple[str, str]]) -> DataFrame:
     same = F.lit(True)
     for a, b in pairs:
@@ -419,7 +424,7 @@ def model_save_reload(spark: SparkSession, data_dir: str) -> DataFrame:
     delay.write().overwrite().save(f"{out}/delay")
     test_rows = flights.silver_frame(spark, data_dir).where(F.col("year") == TEST_YEAR)
     first = delay.transform(test_rows).select(*test_rows.columns, F.col("prediction").alias("_p1"))
-    again = PipelineModel.load(f"{out}/delay").transform(first)
+    again = reload(spark, f"{out}/delay").transform(first)
     delay_check = _mismatches("linear_regression", again, [("_p1", "prediction")])
 
     reviews = prepared_reviews(spark, data_dir).select("review_id", "text")
@@ -428,7 +433,7 @@ def model_save_reload(spark: SparkSession, data_dir: str) -> DataFrame:
     original = predict_sentiment(sentiment, reviews).select(
         "review_id", "text", F.col("sentiment").alias("_s1"), F.col("confidence").alias("_c1")
     )
-    reloaded = predict_sentiment(PipelineModel.load(f"{out}/sentiment"), original)
+    reloaded = predict_sentiment(reload(spark, f"{out}/sentiment"), original)
     sentiment_check = _mismatches("sentiment", reloaded, [("_s1", "sentiment"), ("_c1", "confidence")])
     return delay_check.unionByName(sentiment_check)
 
