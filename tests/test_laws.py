@@ -7,7 +7,7 @@ import pytest
 from pyspark.sql import functions as F
 
 import helpers
-from tidewell.plans import flights, models, reviews, stream_jobs
+from tidewell.plans import employees, flights, models, reviews, runs, stream_jobs
 from tidewell.plans.flights_sql import CONFORMED_SQL
 from tidewell.streaming.decode import decode_messages
 
@@ -109,3 +109,31 @@ def test_sentiment_matches_most_labels_and_every_message_is_scored(spark, sf0001
     decoded = decode_messages(stream_jobs.topic_table(spark, sf0001))
     assert sorted(map(tuple, scored.select(decoded.columns).fillna("").collect()), key=str) == sorted(map(tuple, decoded.fillna("").collect()), key=str)
     assert scored.where("confidence not between 0.5 and 1 or sentiment not in ('positive', 'negative')").isEmpty()
+
+
+def test_sentiment_holds_on_unseen_messages(spark, sf0001):
+    r = stream_jobs.sentiment_model_holdout(spark, sf0001).first()
+    rated = decode_messages(stream_jobs.topic_table(spark, sf0001)).where("rating is not null")
+    assert (r.messages, r.positives) == (rated.count(), rated.where("rating >= 4").count())
+    assert 0.6 <= r.auc <= 1 and 0 <= r.f1 <= 1 and 0.5 < r.accuracy <= 1
+
+
+def test_review_chain_scores_every_review_and_counts_the_last_200(spark, sf0001):
+    rows = sorted(stream_jobs.review_stream_end_to_end(spark, sf0001).collect(), key=lambda r: r.review_id)
+    direct = {r.review_id: r for r in reviews.train_sentiment_model(spark, sf0001).collect()}
+    assert [r.review_id for r in rows] == sorted(r.review_id for r in reviews.prepare_review_table(spark, sf0001).where("text is not null").collect())
+    for i, r in enumerate(rows):
+        last = rows[max(0, i - 199) : i + 1]
+        positive = sum(x.sentiment == "positive" for x in last)
+        assert (r.window, r.positive, r.negative) == (len(last), positive, len(last) - positive)
+        assert r.sentiment == direct[r.review_id].sentiment and r.confidence == pytest.approx(direct[r.review_id].confidence)
+
+
+def test_timed_reports_are_added_to_the_log(spark, sf0001):
+    before = {tuple(r) for r in runs.run_log_jsonl_roundtrip(spark, sf0001).collect()}
+    after = employees.department_report_benchmark(spark, sf0001).collect()
+    new = sorted((r for r in after if tuple(r) not in before), key=lambda r: r.line_no)
+    last = max(r[0] for r in before)
+    assert len(after) == len(before) + 2
+    assert [(r.line_no, r.experiment, r.optimize, r.shuffle_partitions, r.repartition) for r in new] == [(last + 1, "base", False, 10, None), (last + 2, "opt", True, 10, 6)]
+    assert new[0].result_rows == new[1].result_rows == employees.department_report(spark, sf0001).count() and all(r.duration_sec > 0 for r in new)

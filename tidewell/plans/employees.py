@@ -184,6 +184,20 @@ def department_report_cached(spark: SparkSession, data_dir: str) -> DataFrame:
     )
 
 
+def benchmark_reports(spark: SparkSession, roster_path: str, log: str, out_dir: str) -> DataFrame:
+    """Time the report plain and cached, add both run records to ``log`` and return the whole log."""
+    for experiment, optimize in (("base", False), ("opt", True)):
+        run_report(spark, roster_path, f"{out_dir}/{experiment}", experiment, optimize, shuffle_partitions=CACHED_SHUFFLE_PARTITIONS, log=log)
+    return read_jsonl(spark, log, RUN_LOG_SCHEMA)
+
+
+def department_report_benchmark(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The run log after timing the department report both ways."""
+    out = new_work_dir(spark, "report-benchmark")
+    append_jsonl(spark.read.parquet(f"{data_dir}/run_log.parquet"), f"{out}/run_log")
+    return benchmark_reports(spark, f"{data_dir}/employee_roster.parquet", f"{out}/run_log", out)
+
+
 def employee_csv_roundtrip(spark: SparkSession, data_dir: str) -> DataFrame:
     """The roster written as CSV with a header and read back with its schema."""
     roster = spark.read.parquet(f"{data_dir}/employee_roster.parquet")

@@ -18,6 +18,7 @@ from tidewell.operators import marts
 from tidewell.operators.clean import DATE_PARTS, MEASURES, SILVER_COLUMNS, SILVER_KEY, add_derived, clean_flights, plausible
 from tidewell.operators.cluster import clustered
 from tidewell.operators.conform import CONFORMED_COLUMNS, conform_flights
+from tidewell.operators.history import delay_history, flight_versions
 from tidewell.operators.ordering import with_position
 from tidewell.operators.upsert import current_rows, latest_per_key, upsert, write_partitioned_table
 from tidewell.session import cut_lineage, literal_row, new_work_dir
@@ -419,6 +420,21 @@ def delay_linear_fit(spark: SparkSession, data_dir: str) -> DataFrame:
     )
 
 
+def flight_version_history(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Every version of each flight as exports revised it, stored by year and month."""
+    out = new_work_dir(spark, "flight-versions")
+    write_partitioned_table(flight_versions(cleaned_flights(spark, data_dir)), out, SILVER_PARTITIONS, SILVER_CLUSTER, SILVER_KEY)
+    return spark.read.parquet(out).select(*SILVER_COLUMNS, "version", "valid_from", "valid_to")
+
+
+def delay_history_features(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Recent delays of each flight's airline, origin and route, stored by year."""
+    out = new_work_dir(spark, "delay-history")
+    features = delay_history(cut_lineage(silver_frame(spark, data_dir)))
+    write_partitioned_table(features, out, ["year"], tiebreak=SILVER_KEY)
+    return spark.read.parquet(out).select(*features.columns)
+
+
 def flight_row_accounting(spark: SparkSession, data_dir: str) -> DataFrame:
     """What became of every raw flight row, per year: cancelled, outlier, superseded or in silver.
 

@@ -189,7 +189,36 @@ LEFT JOIN (SELECT column_name, count(*) AS k FROM counts WHERE value IS NOT NULL
 LEFT JOIN (SELECT column_name, rows FROM counts WHERE value IS NULL) z USING (column_name)
 """
 
+FLIGHT_VERSION_HISTORY_SQL = f"""
+WITH states AS (
+    SELECT *, row_number() OVER (PARTITION BY fl_date, crs_dep_time, origin_airport, dest_airport, airline, flight_num, landed_at
+        ORDER BY year DESC, month DESC, day_of_month DESC, route DESC, hour DESC, day_of_week DESC, season DESC, is_weekend DESC,
+                 is_rush_hour DESC, dep_delay DESC, arr_delay DESC, diverted DESC NULLS LAST) AS rn
+    FROM ({CLEAN_SQL}) c
+),
+compared AS (
+    SELECT *, struct_pack(year, month, day_of_month, day_of_week, dep_delay, arr_delay, diverted) AS state,
+           lag(struct_pack(year, month, day_of_month, day_of_week, dep_delay, arr_delay, diverted)) OVER w AS before
+    FROM states WHERE rn = 1
+    WINDOW w AS (PARTITION BY fl_date, crs_dep_time, origin_airport, dest_airport, airline, flight_num ORDER BY landed_at)
+)
+SELECT {SILVER_COLUMNS_SQL}, CAST(row_number() OVER w AS INTEGER) AS version, landed_at AS valid_from, lead(landed_at) OVER w AS valid_to
+FROM compared WHERE before IS NULL OR state IS DISTINCT FROM before
+WINDOW w AS (PARTITION BY fl_date, crs_dep_time, origin_airport, dest_airport, airline, flight_num ORDER BY landed_at)
+"""
+
+_PAST = "(SELECT {what} FROM silver p WHERE p.{key} IS NOT DISTINCT FROM s.{key} AND CAST(p.fl_date AS DATE) BETWEEN CAST(s.fl_date AS DATE) - 30 AND CAST(s.fl_date AS DATE) - 1)"
+DELAY_HISTORY_FEATURES_SQL = f"""
+WITH silver AS ({SILVER_SQL})
+SELECT fl_date, crs_dep_time, origin_airport, dest_airport, airline, flight_num, year, arr_delay,
+       {', '.join(f"{_PAST.format(what='count(*)', key=k)} AS {n}_flights, {_PAST.format(what='avg(arr_delay)', key=k)} AS {n}_delay"
+                  for n, k in (('airline', 'airline'), ('origin', 'origin_airport'), ('route', 'route')))}
+FROM silver s
+"""
+
 FLIGHT_SQL = {
+    "flight_version_history": FLIGHT_VERSION_HISTORY_SQL,
+    "delay_history_features": DELAY_HISTORY_FEATURES_SQL,
     "conform_flights": CONFORM_FLIGHTS_SQL,
     "clean_flights": CLEAN_FLIGHTS_SQL,
     "calendar_parts": CALENDAR_PARTS_SQL,

@@ -8,9 +8,12 @@ beside its output, and returns what it wrote.
 from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
-from tidewell.plans.reviews import save_sentiment_model
-from tidewell.session import new_work_dir
+from tidewell.ml import metrics
+from tidewell.ml.text import predict_sentiment
+from tidewell.plans.reviews import POSITIVE_RATING, prepared_reviews, publish_review_messages, save_sentiment_model, train_sentiment
+from tidewell.session import cut_lineage, new_work_dir
 from tidewell.streaming import jobs
 from tidewell.streaming.decode import decode_fields, decode_messages, decoded
 from tidewell.streaming.review_table import review_table, run_review_table
@@ -81,3 +84,49 @@ def review_rating_by_category(spark: SparkSession, data_dir: str) -> DataFrame:
     """Message count and mean rating per product category and five-minute event-time bucket."""
     fields = decode_fields(topic_table(spark, data_dir), extra=True)
     return jobs.category_rating_trend(decoded(fields, extra=True))
+
+
+def sentiment_quality(scored: DataFrame) -> DataFrame:
+    """How well scored messages agree with their ratings: messages, positives, accuracy, f1 and auc. Unrated ones don't count."""
+    positive = F.col("sentiment") == "positive"
+    rows = scored.where("rating is not null").select(
+        (F.col("rating") >= POSITIVE_RATING).cast("double").alias("label"),
+        positive.cast("double").alias("prediction"),
+        F.when(positive, F.col("confidence")).otherwise(1 - F.col("confidence")).alias("score"),
+    )
+    rows = cut_lineage(rows)
+    counts = rows.agg(F.count(F.lit(1)).alias("messages"), F.count_if(F.col("label") == 1).alias("positives"))
+    # Each side has one row.
+    agreement = metrics.classification_metrics(rows).select("accuracy", "f1")
+    return counts.crossJoin(agreement).crossJoin(metrics.roc_auc(rows).select("auc"))
+
+
+def sentiment_model_holdout(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The sentiment model, trained on labelled reviews only, measured on the messages of the topic."""
+    model = train_sentiment(prepared_reviews(spark, data_dir))
+    return sentiment_quality(predict_sentiment(model, decoded_messages(spark, data_dir)))
+
+
+def run_review_chain(messages: DataFrame, model_path: str, out_dir: str) -> DataFrame:
+    """Score a stream of raw messages, republish it, and keep rolling statistics and the dashboard over it.
+
+    Each step is a stream with a checkpoint of its own under ``out_dir``, so a
+    stopped chain goes on where it was. Returns every scored message with the
+    sentiment counts over it and the 199 before it.
+    """
+    spark = messages.sparkSession
+    jobs.run_scoring(messages, model_path, out_dir)
+    scored = lambda: spark.readStream.schema(SCORED_SCHEMA).json(f"{out_dir}/processed")
+    jobs.run_rolling_window(scored().withColumn("positive_flag", F.col("sentiment") == "positive"), f"{out_dir}/rolling")
+    jobs.run_recent_dashboard(scored(), f"{out_dir}/dashboard")
+    published = spark.read.schema(SCORED_SCHEMA).json(f"{out_dir}/processed")
+    statistics = spark.read.parquet(f"{out_dir}/rolling/stats")
+    return published.join(statistics, "seq").select("review_id", "rating", "sentiment", "confidence", "window", "positive", "negative", "positive_pct")
+
+
+def review_stream_end_to_end(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The whole review chain, from labelled reviews to published scores and rolling statistics."""
+    out = new_work_dir(spark, "review-chain")
+    topic = publish_review_messages(spark, data_dir).withColumn("arrived_at", F.current_timestamp())
+    topic.repartitionByRange("seq").write.parquet(f"{out}/topic")
+    return run_review_chain(jobs.message_stream(spark, f"{out}/topic"), save_sentiment_model(spark, data_dir), out)
