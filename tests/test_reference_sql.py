@@ -22,6 +22,7 @@ JOBS = {
     "rush_hour_delay_mart": flights.rush_hour_delay_mart,
     "late_flights_by_airline_season": flights.late_flights_by_airline_season,
     "gold_marts_refresh": flights.gold_marts_refresh,
+    "export_quality_report": flights.export_quality_report,
     "flight_version_history": flights.flight_version_history,
     "delay_history_features": flights.delay_history_features,
     "delay_linear_fit": flights.delay_linear_fit,
@@ -65,6 +66,6 @@ def test_job_matches_sql(spark, sf001, name):
                                   "weekday_delay_mart", "rush_hour_delay_mart",
                                   "review_csv_roundtrip", "decode_review_stream",
                                   "bad_message_quarantine", "text_vocabulary",
-                                  "review_rating_by_category", "review_table_from_topic", "silver_upsert_batches", "gold_marts_refresh", "model_history_latest", "tfidf_vectors", "flight_version_history", "delay_history_features"])
+                                  "review_rating_by_category", "review_table_from_topic", "silver_upsert_batches", "gold_marts_refresh", "model_history_latest", "tfidf_vectors", "export_quality_report", "flight_version_history", "delay_history_features"])
 def test_job_matches_sql_on_odd_rows(spark, odd, name):
     helpers.assert_same_rows(JOBS[name](spark, odd), odd, SQL[name])

@@ -18,6 +18,7 @@ from tidewell.operators import marts
 from tidewell.operators.clean import DATE_PARTS, MEASURES, SILVER_COLUMNS, SILVER_KEY, add_derived, clean_flights, plausible
 from tidewell.operators.cluster import clustered
 from tidewell.operators.conform import CONFORMED_COLUMNS, conform_flights
+from tidewell.operators.export_quality import export_quality
 from tidewell.operators.history import delay_history, flight_versions
 from tidewell.operators.ordering import with_position
 from tidewell.operators.upsert import current_rows, latest_per_key, upsert, write_partitioned_table
@@ -420,6 +421,11 @@ def delay_linear_fit(spark: SparkSession, data_dir: str) -> DataFrame:
     )
 
 
+def export_quality_report(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Missing and unreadable values in every column of every delivered export."""
+    return export_quality(raw_flights(spark, data_dir))
+
+
 def flight_version_history(spark: SparkSession, data_dir: str) -> DataFrame:
     """Every version of each flight as exports revised it, stored by year and month."""
     out = new_work_dir(spark, "flight-versions")

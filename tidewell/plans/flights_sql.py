@@ -216,7 +216,29 @@ SELECT fl_date, crs_dep_time, origin_airport, dest_airport, airline, flight_num,
 FROM silver s
 """
 
+_DATE = "try_strptime(regexp_extract(trim({c}), '^([0-9]{{4}}-[0-9]{{2}}-[0-9]{{2}})', 1), '%Y-%m-%d')"
+
+
+def _quality(column: str, substitute: str | None = None) -> str:
+    """One column's part of the export quality report."""
+    lacks = f"count({column}) OVER (PARTITION BY source_path) = 0" if substitute else "false"
+    text = f"CASE WHEN {lacks} THEN {substitute} ELSE {column} END" if substitute else column
+    read = _DATE.format(c="v") if column == "flight_date" else _decimal("v") if substitute else _int("v")
+    return f"""
+    SELECT source_path, '{column}' AS column_name, count(*) AS rows, count(*) FILTER (trim(coalesce(v, '')) = '') AS missing,
+           count(*) FILTER (trim(coalesce(v, '')) <> '' AND {read} IS NULL) AS unreadable,
+           count(*) FILTER (trim(coalesce(v, '')) <> '' AND {read} IS NOT NULL) AS usable,
+           any_value(lacks) AS substituted, min(v) FILTER (trim(coalesce(v, '')) <> '' AND {read} IS NULL) AS example
+    FROM (SELECT source_path, {text} AS v, {lacks} AS lacks FROM flight_records) GROUP BY source_path"""
+
+
+EXPORT_QUALITY_REPORT_SQL = " UNION ALL ".join(
+    [_quality(c) for c in ("flight_date", "flight_number", "dep_time", "arr_time", "cancelled", "diverted")]
+    + [_quality(c, f"{c}_minutes") for c in ("dep_delay", "arr_delay")]
+)
+
 FLIGHT_SQL = {
+    "export_quality_report": EXPORT_QUALITY_REPORT_SQL,
     "flight_version_history": FLIGHT_VERSION_HISTORY_SQL,
     "delay_history_features": DELAY_HISTORY_FEATURES_SQL,
     "conform_flights": CONFORM_FLIGHTS_SQL,
