@@ -3,9 +3,10 @@
 from __future__ import annotations
 
 import pytest
+from pyspark.sql import functions as F
 
 from tidewell.plans import flights
-from tidewell.plans.models import COMPARISON_FIELDS, backtest, category_index, compare_models, forest_importances, run_records
+from tidewell.plans.models import COMPARISON_FIELDS, backtest, category_index, compare_models, forecast_delays, forest_importances, run_records
 from tidewell.session import cut_lineage, new_work_dir
 
 
@@ -61,3 +62,17 @@ def test_forest_importances_are_named_and_recorded(spark, sf0001):
             assert r.slot == starts[r.column_name] + numbered[r.column_name, r.category]
     records = spark.read.parquet(f"{out}/runs").where("name like 'idx_%'").collect()
     assert {(r.task, r.name, r.value) for r in records} == {(r.task, f"idx_{r.slot}", r.importance) for r in rows}
+
+
+def test_forecasts_never_look_ahead(spark, sf001):
+    silver = cut_lineage(flights.silver_frame(spark, sf001))
+    day = "2024-06-15"
+    changed = silver.withColumn("arr_delay", F.when(F.col("fl_date") == day, 300.0).otherwise(F.col("arr_delay")))
+    before, after = (forecast_delays(rows, new_work_dir(spark, "forecast")).drop("arr_delay").collect() for rows in (silver, changed))
+    assert len(before) == silver.where("year = 2024").count() and all(r.prediction is not None for r in before)
+    key = lambda rows: {tuple(r)[:6]: r.prediction for r in rows}
+    old, new = key(before), key(after)
+    moved = {k[0] for k, p in new.items() if abs(p - old[k]) > 1e-6}
+    assert moved and min(moved) > day
+    errors = forecast_delays(silver, new_work_dir(spark, "forecast")).selectExpr("sqrt(avg(pow(arr_delay - prediction, 2))) model", "sqrt(avg(pow(arr_delay - baseline, 2))) mean").first()
+    assert errors.model <= 1.2 * errors["mean"]

@@ -41,13 +41,14 @@ def recent_delays(silver: DataFrame, key: str, day: Column, days: int = HISTORY_
     return daily.select("value", "day", F.coalesce(F.sum("n").over(past), F.lit(0)).alias("flights"), F.try_divide(F.sum("total").over(past), F.sum("known").over(past)).alias("delay"))
 
 
-def delay_history(silver: DataFrame, days: int = HISTORY_DAYS) -> DataFrame:
+def delay_history(silver: DataFrame, days: int = HISTORY_DAYS, keep: list[str] | None = None) -> DataFrame:
     """Each flight with its airline's, origin's and route's flights and mean delay in the ``days`` days before its date.
 
     The flight's own day is left out, so the figures are known the evening before.
+    ``keep`` names further columns of silver to return.
     """
     day = F.unix_date(F.try_to_date("fl_date", "yyyy-MM-dd"))
-    rows = silver.select(*SILVER_KEY, "year", "arr_delay", "route", day.alias("day"))
+    rows = silver.select(*SILVER_KEY, "year", "arr_delay", "route", *(keep or []), day.alias("day"))
     for name, key in HISTORY_KEYS.items():
         past = recent_delays(silver, key, day, days).select("value", F.col("day").alias("past_day"), F.col("flights").alias(f"{name}_flights"), F.col("delay").alias(f"{name}_delay"))
         rows = rows.join(past, F.col(key).eqNullSafe(F.col("value")) & (F.col("day") == F.col("past_day")), "left").drop("value", "past_day")

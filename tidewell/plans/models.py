@@ -13,9 +13,10 @@ from collections import Counter
 from functools import reduce
 
 from pyspark import StorageLevel
-from pyspark.ml import PipelineModel
+from pyspark.ml import Pipeline, PipelineModel
 from pyspark.ml.classification import LogisticRegression, RandomForestClassifier
 from pyspark.ml.evaluation import MulticlassClassificationEvaluator
+from pyspark.ml.feature import Imputer
 from pyspark.ml.functions import vector_to_array
 from pyspark.ml.regression import GBTRegressor, LinearRegression, RandomForestRegressor
 from pyspark.ml.tuning import CrossValidator
@@ -27,6 +28,7 @@ from tidewell.ml import metrics
 from tidewell.ml.text import predict_sentiment
 from tidewell.operators.clean import SILVER_KEY, clean_flights
 from tidewell.operators.conform import conform_flights
+from tidewell.operators.history import HISTORY_KEYS, delay_history
 from tidewell.plans import flights
 from tidewell.plans.reviews import prepared_reviews, train_sentiment
 from tidewell.session import cut_lineage, new_work_dir
@@ -197,6 +199,38 @@ def delay_model_backtest(spark: SparkSession, data_dir: str) -> DataFrame:
     return backtest(flights.silver_frame(spark, data_dir), range(2020, TEST_YEAR + 1))
 
 
+def forecast_model(train: DataFrame) -> PipelineModel:
+    """A linear model of arrival delay from what is known before the day of departure, with all its encoders.
+
+    ``train`` comes from ``delay_history``. Flights without a history get the mean delay of the others'.
+    """
+    delays = [f"{name}_delay" for name in HISTORY_KEYS]
+    known = [f"{c}_known" for c in delays]
+    schedule = [c for c in feat.NUMERIC_FEATURES if c != "dep_delay"]
+    encoders = feat.encoder_pipeline(numeric=schedule + [f"{name}_flights" for name in HISTORY_KEYS] + known)
+    return Pipeline(stages=[Imputer(inputCols=delays, outputCols=known), *encoders.getStages(), regressors()["linear_regression"]]).fit(train)
+
+
+def forecast_delays(silver: DataFrame, out_dir: str, year: int = TEST_YEAR) -> DataFrame:
+    """Forecast the delays of one year's flights by a model of the years before; model and forecasts are stored.
+
+    A flight's forecast depends on its schedule and on flights of earlier days only.
+    """
+    columns = [c for c in [*feat.NUMERIC_FEATURES, *feat.CATEGORY_COLUMNS] if c not in (*SILVER_KEY, "dep_delay")]
+    rows = cut_lineage(delay_history(silver, keep=columns))
+    train = rows.where(F.col("year") < year)
+    forecast_model(train).write().overwrite().save(f"{out_dir}/model")
+    scored = PipelineModel.load(f"{out_dir}/model").transform(rows.where(F.col("year") == year))
+    baseline = train.agg(F.avg("arr_delay")).first()[0]
+    scored.select(*SILVER_KEY, "arr_delay", F.lit(baseline).cast("double").alias("baseline"), "prediction").write.mode("overwrite").parquet(f"{out_dir}/forecasts")
+    return silver.sparkSession.read.parquet(f"{out_dir}/forecasts")
+
+
+def predeparture_delay_forecast(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Arrival delays of 2024's flights, forecast before their day of departure."""
+    return forecast_delays(cut_lineage(flights.silver_frame(spark, data_dir)), new_work_dir(spark, "forecast"))
+
+
 def top_importances(model, k: int = 10) -> list[tuple[int, str, float]]:
     """The ``k`` highest feature importances of a tree ensemble as (rank, idx_i, importance)."""
     imp = model.featureImportances.toArray()
