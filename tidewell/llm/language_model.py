@@ -99,11 +99,11 @@ def list_blocks(docs: DataFrame, shards: int) -> DataFrame:
             for kind, ids, own, shard in ((WORDS, sequence, keys, word_shards), (PAIRS, number, pair_keys, pair_shards(pairs, word_shards, shards))):
                 counts = [np.bincount(ids[part == p], minlength=len(own)).astype(np.uint32) for p in (1, 2)]
                 order = np.argsort(shard, kind="stable")
-                ends = np.searchsorted(shard[order], np.arange(shards + 1))
-                for s in range(shards):
-                    if len(at := order[ends[s] : ends[s + 1]]):
-                        places = [at.astype(np.uint32)] if kind == WORDS else []
-                        rows.append((block, s, kind, pack(own[at], counts[0][at], counts[1][at], *places)))
+                # Only shards that the block has words for, so its work doesn't grow with their number.
+                present, starts = np.unique(shard[order], return_index=True)
+                for s, at in zip(present.tolist(), np.split(order, starts[1:]), strict=True):
+                    places = [at.astype(np.uint32)] if kind == WORDS else []
+                    rows.append((block, s, kind, pack(own[at], counts[0][at], counts[1][at], *places)))
             yield row_batch(rows)
 
     return docs.mapInArrow(build, ROW)
