@@ -4,11 +4,14 @@ import json
 from collections import Counter
 
 import pytest
+from pyspark.ml import PipelineModel
 from pyspark.sql import functions as F
 
 import helpers
+from tidewell.ml.text import predict_sentiment
 from tidewell.plans import employees, flights, models, reviews, runs, stream_jobs
 from tidewell.plans.flights_sql import CONFORMED_SQL
+from tidewell.session import new_work_dir
 from tidewell.streaming.decode import decode_messages
 
 
@@ -137,3 +140,20 @@ def test_timed_reports_are_added_to_the_log(spark, sf0001):
     assert len(after) == len(before) + 2
     assert [(r.line_no, r.experiment, r.optimize, r.shuffle_partitions, r.repartition) for r in new] == [(last + 1, "base", False, 10, None), (last + 2, "opt", True, 10, 6)]
     assert new[0].result_rows == new[1].result_rows == employees.department_report(spark, sf0001).count() and all(r.duration_sec > 0 for r in new)
+
+
+def test_the_better_sentiment_model_is_deployed(spark, sf0001):
+    known = reviews.prepared_reviews(spark, sf0001)
+    rated = stream_jobs.review_table_from_topic(spark, sf0001).where("rating is not null")
+    arrived = rated.withColumn("arrived_at", F.when(F.crc32(F.col("seq").cast("string").cast("binary")) % 2 == 0, F.lit("2024-07-21 00:00:00")).otherwise("2024-07-20 23:59:59").cast("timestamp"))
+    path = new_work_dir(spark, "deployed")
+    current, candidate = stream_jobs.retrain_sentiment(known, arrived, "2024-07-21", path).collect()
+    newer = arrived.where("arrived_at >= '2024-07-21'")
+    assert current.test_reviews == candidate.test_reviews == newer.count() > 0
+    assert (current.train_reviews, candidate.train_reviews) == (known.count(), known.count() + rated.count() - newer.count())
+    assert candidate.deployed == (candidate.auc > current.auc) != current.deployed
+    won = candidate if candidate.deployed else current
+    scored = stream_jobs.sentiment_quality(predict_sentiment(PipelineModel.load(path), newer)).first()
+    assert (scored.accuracy, scored.auc) == pytest.approx((won.accuracy, won.auc))
+    untested = stream_jobs.retrain_sentiment(known, arrived.where("false"), "2024-07-21", path).collect()
+    assert [(r.test_reviews, r.auc, r.deployed) for r in untested] == [(0, None, True), (0, None, False)]

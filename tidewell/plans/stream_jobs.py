@@ -107,6 +107,38 @@ def sentiment_model_holdout(spark: SparkSession, data_dir: str) -> DataFrame:
     return sentiment_quality(predict_sentiment(model, decoded_messages(spark, data_dir)))
 
 
+def retrain_sentiment(labelled: DataFrame, streamed: DataFrame, since: str, model_path: str) -> DataFrame:
+    """Retrain the sentiment model with streamed reviews and keep it at ``model_path`` if it beats the current one.
+
+    ``labelled`` trained the current model. ``streamed`` holds rated reviews
+    with their ``arrived_at``: those before ``since`` (UTC) join the training,
+    newer ones only test both models. Stream scorers load ``model_path``.
+    Returns a row per model: train_reviews, test_reviews, accuracy, f1, auc and deployed.
+    """
+    spark = labelled.sparkSession
+    columns = ["review_id", "text", "rating"]
+    fresh = F.col("arrived_at") >= F.to_timestamp(F.lit(f"{since} 00:00:00 +0000"), "yyyy-MM-dd HH:mm:ss Z")
+    known = cut_lineage(labelled.select(*columns))
+    more, test = (cut_lineage(streamed.where(side).select(*columns)) for side in (~fresh, fresh))
+    models, rows = {}, []
+    for name, reviews in (("current", known), ("candidate", known.unionByName(more))):
+        models[name] = train_sentiment(reviews)
+        found = sentiment_quality(predict_sentiment(models[name], test)).first()
+        rows.append((name, reviews.count(), found.messages, *((found.accuracy, found.f1, found.auc) if found.messages else (None,) * 3)))
+    aucs = [row[-1] for row in rows]
+    better = None not in aucs and aucs[1] > aucs[0]
+    models["candidate" if better else "current"].write().overwrite().save(model_path)
+    schema = "model string, train_reviews long, test_reviews long, accuracy double, f1 double, auc double, deployed boolean"
+    return spark.createDataFrame([(*row, (row[0] == "candidate") == better) for row in rows], schema)
+
+
+def sentiment_model_retrain(spark: SparkSession, data_dir: str, since: str = "2024-07-21") -> DataFrame:
+    """The sentiment model retrained with the topic's older reviews and compared on its newer ones."""
+    first = topic_table(spark, data_dir).select(F.col("seq").alias("first_seq"), "arrived_at")
+    streamed = review_table_from_topic(spark, data_dir).where("rating is not null").join(first, "first_seq")
+    return retrain_sentiment(prepared_reviews(spark, data_dir), streamed, since, new_work_dir(spark, "deployed-model"))
+
+
 def run_review_chain(messages: DataFrame, model_path: str, out_dir: str) -> DataFrame:
     """Score a stream of raw messages, republish it, and keep rolling statistics and the dashboard over it.
 
