@@ -1,6 +1,5 @@
 """Boundary rows for the column helpers."""
 
-from pyspark.sql import functions as F
 
 from tidewell.functions import (
     calendar_parts,
