@@ -10,7 +10,7 @@ import helpers
 from tidewell.operators.clean import SILVER_KEY
 from tidewell.operators.upsert import current_rows, upsert
 from tidewell.plans import flights
-from tidewell.session import new_work_dir
+from tidewell.session import cut_lineage, new_work_dir
 
 
 def stored_files(path):
@@ -99,3 +99,29 @@ def test_percentiles_stay_current_by_month(spark, sf001):
         for percent, value in ((50, r.p50), (90, r.p90), (99, r.p99)):
             exact = -(-percent * n // 100)
             assert value in values[max(0, exact - 1 - n // 100) : exact + n // 100], (r, percent)
+
+
+def test_version_history_takes_exports_in_any_order(spark, odd):
+    raw = flights.raw_flights(spark, odd)
+    whole = rows(flights.flight_version_history(spark, odd))
+    deliveries = flights.arrivals(raw)
+    path = new_work_dir(spark, "versions")
+    for i in (2, 0, 1, 2):
+        flights.refresh_versions(spark, deliveries[i], path)
+    assert rows(flights.version_table(spark, path)) == whole
+    before = stored_files(path)
+    flights.refresh_versions(spark, raw.where("flight_date like '2021-03%'"), path)
+    assert rows(flights.version_table(spark, path)) == whole
+    gone = set(before) - set(stored_files(path))
+    assert gone and all("flight_month=2021-03/" in f for f in gone)
+
+
+def test_a_state_that_lands_late_comes_between_equal_ones(spark, sf0001):
+    flight = flights.raw_flights(spark, sf0001).where("cancelled = '0' and arr_delay = '5'").limit(1)
+    landed = lambda day, delay: cut_lineage(flight).withColumns({"landed_at": F.lit(f"2030-01-0{day}").cast("timestamp"), "arr_delay": F.lit(delay)})
+    path = new_work_dir(spark, "versions")
+    history = lambda: [(r.version, r.arr_delay, r.valid_from.day, r.valid_to and r.valid_to.day) for r in flights.version_table(spark, path).orderBy("version").collect()]
+    flights.refresh_versions(spark, landed(1, "5").unionByName(landed(3, "5")), path)
+    assert history() == [(1, 5.0, 1, None)]
+    flights.refresh_versions(spark, landed(2, "9"), path)
+    assert history() == [(1, 5.0, 1, 2), (2, 9.0, 2, 3), (3, 5.0, 3, None)]

@@ -5,28 +5,33 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from tidewell.operators.clean import SILVER_COLUMNS, SILVER_KEY
+from tidewell.operators.clean import DATE_PARTS, MEASURES, SILVER_COLUMNS, SILVER_KEY, add_derived
 
 HISTORY_DAYS = 30
 HISTORY_KEYS = {"airline": "airline", "origin": "origin_airport", "route": "route"}
 
 
-def flight_versions(clean: DataFrame) -> DataFrame:
-    """Every version of each flight with its time of validity: silver's columns, version, valid_from and valid_to.
+def flight_versions(states: DataFrame) -> DataFrame:
+    """Every state of each flight with its version and time of validity: silver's columns, landed_at, version and valid_to.
 
-    A flight's rows are its states in order of landing. One that repeats the
-    state before it starts no version. Of states that landed together the
-    greatest counts, as in silver. Rows valid at a time are silver as it stood
-    then; the current ones have no valid_to.
+    ``states`` holds cleaned flights, or what an earlier call returned, or both.
+    A flight's states are taken in order of landing. One that repeats the state
+    before it starts no version: its ``version`` and ``valid_to`` are NULL. It
+    is kept all the same, because a state that lands late can come between the
+    two. Of states that landed together the greatest counts, as in silver.
     """
-    rest = [c for c in SILVER_COLUMNS if c not in SILVER_KEY]
+    facts = DATE_PARTS + MEASURES
     # One state per flight and landing; copies are dropped before the shuffle.
-    states = clean.groupBy(*SILVER_KEY, "landed_at").agg(F.max(F.struct(*rest)).alias("state"))
+    landed = states.groupBy(*SILVER_KEY, "landed_at").agg(F.max(F.struct(*facts)).alias("state"))
     flight = Window.partitionBy(*SILVER_KEY).orderBy("landed_at")
-    before = F.lag(F.struct("state")).over(flight)
-    changed = states.withColumn("before", before).where(F.col("before").isNull() | ~F.col("before.state").eqNullSafe(F.col("state")))
-    versions = changed.withColumns({"version": F.row_number().over(flight), "valid_to": F.lead("landed_at").over(flight)})
-    return versions.select(*SILVER_KEY, "state.*", "version", F.col("landed_at").alias("valid_from"), "valid_to").select(*SILVER_COLUMNS, "version", "valid_from", "valid_to")
+    later = Window.partitionBy(*SILVER_KEY).orderBy(F.desc("landed_at")).rowsBetween(Window.unboundedPreceding, -1)
+    before = landed.withColumn("before", F.lag(F.struct("state")).over(flight))
+    starts = before.withColumn("starts", F.col("before").isNull() | ~F.col("before.state").eqNullSafe(F.col("state")))
+    numbered = starts.withColumns({
+        "version": F.when(F.col("starts"), F.count_if("starts").over(flight).cast("int")),
+        "valid_to": F.when(F.col("starts"), F.last(F.when(F.col("starts"), F.col("landed_at")), ignorenulls=True).over(later)),
+    })
+    return add_derived(numbered.select(*SILVER_KEY, "state.*", "landed_at", "version", "valid_to")).select(*SILVER_COLUMNS, "landed_at", "version", "valid_to")
 
 
 def recent_delays(silver: DataFrame, key: str, day: Column, days: int = HISTORY_DAYS) -> DataFrame:

@@ -426,11 +426,34 @@ def export_quality_report(spark: SparkSession, data_dir: str) -> DataFrame:
     return export_quality(raw_flights(spark, data_dir))
 
 
+def refresh_versions(spark: SparkSession, exports: DataFrame, path: str) -> None:
+    """Add newly delivered exports to the stored version history at ``path``.
+
+    Exports can come in any order and repeatedly. The history is stored by the
+    month of the flight date, which is part of a flight's key, so all states of
+    a flight lie together and only months with delivered flights are rewritten.
+    """
+    month = F.substring("fl_date", 1, 7)
+    states = clean_flights(conform_flights(exports)).select(*SILVER_KEY, *DATE_PARTS, *MEASURES, "landed_at")
+    if table_exists(spark, path):
+        states = cut_lineage(states)
+        months = states.select(month.alias("delivered")).distinct()  # a row for each month
+        stored = read_table(spark, path, merge_schema=False)
+        states = states.unionByName(stored.join(F.broadcast(months), F.col("flight_month").eqNullSafe(F.col("delivered")), "left_semi").select(*states.columns))
+    write_partitioned_table(flight_versions(states).withColumn("flight_month", month), path, ["flight_month"], SILVER_CLUSTER, SILVER_KEY, dynamic=True)
+
+
+def version_table(spark: SparkSession, path: str) -> DataFrame:
+    """The versions in a stored history: silver's columns, version, valid_from and valid_to (NULL for the current one)."""
+    versions = read_table(spark, path, merge_schema=False).where(F.col("version").isNotNull())
+    return versions.select(*SILVER_COLUMNS, "version", F.col("landed_at").alias("valid_from"), "valid_to")
+
+
 def flight_version_history(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Every version of each flight as exports revised it, stored by year and month."""
+    """Every version of each flight as exports revised it, stored by month."""
     out = new_work_dir(spark, "flight-versions")
-    write_partitioned_table(flight_versions(cleaned_flights(spark, data_dir)), out, SILVER_PARTITIONS, SILVER_CLUSTER, SILVER_KEY)
-    return spark.read.parquet(out).select(*SILVER_COLUMNS, "version", "valid_from", "valid_to")
+    refresh_versions(spark, raw_flights(spark, data_dir), out)
+    return version_table(spark, out)
 
 
 def delay_history_features(spark: SparkSession, data_dir: str) -> DataFrame:
