@@ -12,7 +12,6 @@ import uuid
 from collections import Counter
 from functools import reduce
 
-from pyspark import StorageLevel
 from pyspark.ml import Pipeline, PipelineModel
 from pyspark.ml.classification import LogisticRegression, RandomForestClassifier
 from pyspark.ml.evaluation import MulticlassClassificationEvaluator
@@ -31,7 +30,7 @@ from tidewell.operators.conform import conform_flights
 from tidewell.operators.history import HISTORY_KEYS, delay_history
 from tidewell.plans import flights
 from tidewell.plans.reviews import prepared_reviews, train_sentiment
-from tidewell.session import cut_lineage, new_work_dir
+from tidewell.session import cut_lineage, held, new_work_dir
 from tidewell.sources.tables import latest_batch
 
 TEST_YEAR = 2024
@@ -113,12 +112,11 @@ def split_sizes(train: DataFrame, test: DataFrame) -> DataFrame:
 
 
 def prepared_split(spark: SparkSession, data_dir: str, train_fit: bool = False) -> tuple[PipelineModel, DataFrame, DataFrame]:
-    """Encoders and the cached (train, test) split of the silver feature rows."""
+    """Encoders and the (train, test) split of the silver feature rows."""
     rows = silver_rows(spark, data_dir)
     fit_on = rows.where(F.col("year") < TEST_YEAR) if train_fit else None
     encoders, encoded = build_features(rows, fit_on)
-    train, test = temporal_split(encoded.select(*REQUIRED, *feat.FEATURE_SOURCE_COLUMNS[:1]))
-    return encoders, train.persist(StorageLevel.MEMORY_AND_DISK), test.persist(StorageLevel.MEMORY_AND_DISK)
+    return encoders, *temporal_split(encoded.select(*REQUIRED, *feat.FEATURE_SOURCE_COLUMNS[:1]))
 
 
 def temporal_split_job(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -161,8 +159,9 @@ def delay_regression_training(spark: SparkSession, data_dir: str) -> DataFrame:
     """Test RMSE, R2 and MAE of the linear, forest and boosted delay regressors."""
     out = new_work_dir(spark, "regression-models")
     _, train, test = prepared_split(spark, data_dir)
-    _, result = train_regressors(train, test, out)
-    return spark.createDataFrame(result.collect(), result.schema)
+    with held(train, test):
+        _, result = train_regressors(train, test, out)
+        return spark.createDataFrame(result.collect(), result.schema)
 
 
 def backtest(silver: DataFrame, test_years: range) -> DataFrame:
@@ -240,8 +239,9 @@ def top_importances(model, k: int = 10) -> list[tuple[int, str, float]]:
 
 def top_feature_importances(spark: SparkSession, data_dir: str) -> DataFrame:
     """The ten most important feature slots of the 100-tree delay forest."""
-    _, train, test = prepared_split(spark, data_dir)
-    forest = regressors()["random_forest"].fit(train)
+    _, train, _ = prepared_split(spark, data_dir)
+    with held(train):
+        forest = regressors()["random_forest"].fit(train)
     return spark.createDataFrame(top_importances(forest), "rank int, feature string, importance double")
 
 
@@ -268,7 +268,8 @@ def grid_search(train: DataFrame, grid=GRID, folds: int = GRID_FOLDS, seed: int
 
 def logistic_grid_search(spark: SparkSession, data_dir: str) -> DataFrame:
     _, train, _ = prepared_split(spark, data_dir)
-    return grid_search(train)
+    with held(train):
+        return grid_search(train)
 
 
 def _classifier_metrics(scored: DataFrame) -> DataFrame:
@@ -310,8 +311,9 @@ def delay_classification_training(spark: SparkSession, data_dir: str) -> DataFra
     """Test accuracy, weighted F1 and AUC of the tuned logistic regression and the forest."""
     out = new_work_dir(spark, "classification-models")
     _, train, test = prepared_split(spark, data_dir)
-    _, result = train_classifiers(train, test, out)
-    return spark.createDataFrame(result.collect(), result.schema)
+    with held(train, test):
+        _, result = train_classifiers(train, test, out)
+        return spark.createDataFrame(result.collect(), result.schema)
 
 
 # ---------------------------------------------------------------- run records
@@ -337,12 +339,13 @@ def run_records(results: DataFrame, task: str, fields: list[str], run_id: str, d
 def record_runs(spark: SparkSession, train: DataFrame, test: DataFrame, data_version: int, out_dir: str) -> DataFrame:
     """Train all five models, append their records to ``out_dir/runs`` and return this run's rows."""
     run_id = uuid.uuid4().hex
-    _, reg = train_regressors(train, test, f"{out_dir}/models")
-    _, cls = train_classifiers(train, test, f"{out_dir}/models")
-    records = run_records(reg, "regression", REGRESSION_FIELDS, run_id, data_version).unionByName(
-        run_records(cls, "classification", CLASSIFICATION_FIELDS, run_id, data_version)
-    )
-    records.write.mode("append").parquet(f"{out_dir}/runs")
+    with held(train, test):
+        _, reg = train_regressors(train, test, f"{out_dir}/models")
+        _, cls = train_classifiers(train, test, f"{out_dir}/models")
+        records = run_records(reg, "regression", REGRESSION_FIELDS, run_id, data_version).unionByName(
+            run_records(cls, "classification", CLASSIFICATION_FIELDS, run_id, data_version)
+        )
+        records.write.mode("append").parquet(f"{out_dir}/runs")
     return spark.read.parquet(f"{out_dir}/runs").where(F.col("run_id") == run_id)
 
 
@@ -355,27 +358,26 @@ def model_run_records(spark: SparkSession, data_dir: str) -> DataFrame:
     rows = feat.labelled_rows(flights.silver_table(spark, silver))
     _, encoded = build_features(rows)
     train, test = temporal_split(encoded)
-    train, test = train.persist(), test.persist()
     return record_runs(spark, train, test, latest_batch(spark, bronze), out)
 
 
 def forest_importances(spark: SparkSession, data_dir: str, out_dir: str) -> DataFrame:
     """Train both random forests, record their ten most important slots with the run, and name them."""
     encoders, train, test = prepared_split(spark, data_dir)
-    run_id, version = uuid.uuid4().hex, train.unionByName(test).agg(F.max("year")).first()[0]
-    trained = {
-        "regression": (train_regressors(train, test, f"{out_dir}/regression", ["random_forest"]), REGRESSION_FIELDS),
-        "classification": (train_classifiers(train, test, f"{out_dir}/classification", ["random_forest"]), CLASSIFICATION_FIELDS),
-    }
-    train.unpersist(), test.unpersist()
-    slots, named = feat.slot_names(encoders), []
-    for task, ((models, results), fields) in trained.items():
-        top = top_importances(models["random_forest"])
-        records = [(run_id, task, "random_forest", name, value, version) for _, name, value in top]
-        run_records(results, task, fields, run_id, version).unionByName(spark.createDataFrame(records, RUN_SCHEMA)).write.mode("append").parquet(f"{out_dir}/runs")
-        for rank, name, value in top:
-            slot = int(name.removeprefix("idx_"))
-            named.append((task, rank, slot, *slots[slot], value))
+    run_id, slots, named = uuid.uuid4().hex, feat.slot_names(encoders), []
+    with held(train, test):
+        version = train.unionByName(test).agg(F.max("year")).first()[0]
+        trained = {
+            "regression": (train_regressors(train, test, f"{out_dir}/regression", ["random_forest"]), REGRESSION_FIELDS),
+            "classification": (train_classifiers(train, test, f"{out_dir}/classification", ["random_forest"]), CLASSIFICATION_FIELDS),
+        }
+        for task, ((models, results), fields) in trained.items():
+            top = top_importances(models["random_forest"])
+            records = [(run_id, task, "random_forest", name, value, version) for _, name, value in top]
+            run_records(results, task, fields, run_id, version).unionByName(spark.createDataFrame(records, RUN_SCHEMA)).write.mode("append").parquet(f"{out_dir}/runs")
+            for rank, name, value in top:
+                slot = int(name.removeprefix("idx_"))
+                named.append((task, rank, slot, *slots[slot], value))
     return spark.createDataFrame(named, "task string, rank int, slot int, column_name string, category string, importance double")
 
 
@@ -487,5 +489,4 @@ def flight_end_to_end(spark: SparkSession, data_dir: str) -> DataFrame:
     encoders.write().overwrite().save(f"{out}/encoders")
     table = write_feature_table(encoded, f"{out}/features")
     train, test = temporal_split(table)
-    train, test = train.persist(), test.persist()
     return record_runs(spark, train, test, latest_batch(spark, bronze), out)

@@ -16,7 +16,7 @@ from pyspark.sql import functions as F
 from tidewell.functions import join_text, polarity_rating
 from tidewell.ml import text as text_ml
 from tidewell.operators.ordering import sequence_ids
-from tidewell.session import cut_lineage, ddl_names, new_work_dir
+from tidewell.session import cut_lineage, ddl_names, held, new_work_dir
 from tidewell.sources.files import read_text_csv, write_text_csv
 
 LABELLED_SCHEMA = (
@@ -120,7 +120,9 @@ def train_sentiment(reviews: DataFrame, stop_words: list[str] | None = None) ->
     tf = review_term_counts(reviews, stop_words)
     vocab = text_ml.vocabulary(tf)
     features = text_ml.tfidf_pipeline(vocab, reviews.count(), "text", stop_words)
-    return text_ml.fit_sentiment(sentiment_training_set(reviews).persist(), features)
+    labelled = sentiment_training_set(reviews)
+    with held(labelled):
+        return text_ml.fit_sentiment(labelled, features)
 
 
 def save_sentiment_model(spark: SparkSession, data_dir: str, path: str | None = None) -> str:

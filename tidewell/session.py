@@ -4,7 +4,10 @@ from __future__ import annotations
 
 import tempfile
 import uuid
+from collections.abc import Iterator
+from contextlib import contextmanager
 
+from pyspark import StorageLevel
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -48,6 +51,18 @@ def cut_lineage(df: DataFrame) -> DataFrame:
     return df.checkpoint(eager=True)
 
 
+@contextmanager
+def held(*frames: DataFrame) -> Iterator[None]:
+    """Cache ``frames`` for the steps of a block, which read them repeatedly, and release them after it."""
+    for df in frames:
+        df.persist(StorageLevel.MEMORY_AND_DISK)
+    try:
+        yield
+    finally:
+        for df in frames:
+            df.unpersist()
+
+
 def literal_row(spark: SparkSession, ddl: str, values: list) -> DataFrame:
     """A one-row frame of ``values`` typed by the flat schema ``ddl``, built from literals on the JVM.
 
