@@ -13,7 +13,7 @@ from collections import Counter
 from functools import reduce
 
 from pyspark.ml import Pipeline, PipelineModel
-from pyspark.ml.classification import LogisticRegression, RandomForestClassifier
+from pyspark.ml.classification import LogisticRegression, LogisticRegressionModel, RandomForestClassifier
 from pyspark.ml.evaluation import MulticlassClassificationEvaluator
 from pyspark.ml.feature import Imputer
 from pyspark.ml.functions import vector_to_array
@@ -248,28 +248,25 @@ def top_feature_importances(spark: SparkSession, data_dir: str) -> DataFrame:
 # ---------------------------------------------------------------- classification
 
 
-def logistic(reg: float = 0.0, enet: float = 0.0) -> LogisticRegression:
-    return LogisticRegression(featuresCol="features_vector", labelCol="is_delayed", regParam=reg, elasticNetParam=enet)
+def tuned_logistic(train: DataFrame, grid=GRID, folds: int = GRID_FOLDS, seed: int = SPLIT_SEED) -> tuple[LogisticRegressionModel, DataFrame]:
+    """The logistic regression of the best grid point, fitted on all rows, and the grid's scores.
 
-
-def grid_search(train: DataFrame, grid=GRID, folds: int = GRID_FOLDS, seed: int = SPLIT_SEED) -> DataFrame:
-    """Mean held-out accuracy of each grid point over ``folds`` folds; the best (first on ties) chosen."""
-    est = logistic()
+    The scores are each point's mean held-out accuracy over ``folds`` folds; the best (first on ties) is chosen.
+    """
+    est = LogisticRegression(featuresCol="features_vector", labelCol="is_delayed")
     maps = [{est.regParam: r, est.elasticNetParam: e} for r, e in grid]
     evaluator = MulticlassClassificationEvaluator(labelCol="is_delayed", predictionCol="prediction", metricName="accuracy")
     cv = CrossValidator(estimator=est, estimatorParamMaps=maps, evaluator=evaluator, numFolds=folds, seed=seed)
-    scores = cv.fit(train.withColumn("is_delayed", F.col("is_delayed").cast("double"))).avgMetrics
-    best = max(range(len(grid)), key=lambda i: (scores[i], -i))
-    rows = [(float(r), float(e), float(s), i == best) for i, ((r, e), s) in enumerate(zip(grid, scores))]
-    return train.sparkSession.createDataFrame(
-        rows, "reg_param double, elastic_net_param double, mean_accuracy double, chosen boolean"
-    )
+    tuned = cv.fit(train.withColumn("is_delayed", F.col("is_delayed").cast("double")))
+    best = max(range(len(grid)), key=lambda i: (tuned.avgMetrics[i], -i))
+    rows = [(float(r), float(e), float(s), i == best) for i, ((r, e), s) in enumerate(zip(grid, tuned.avgMetrics, strict=True))]
+    return tuned.bestModel, train.sparkSession.createDataFrame(rows, "reg_param double, elastic_net_param double, mean_accuracy double, chosen boolean")
 
 
 def logistic_grid_search(spark: SparkSession, data_dir: str) -> DataFrame:
     _, train, _ = prepared_split(spark, data_dir)
     with held(train):
-        return grid_search(train)
+        return tuned_logistic(train)[1]
 
 
 def _classifier_metrics(scored: DataFrame) -> DataFrame:
@@ -280,21 +277,19 @@ def _classifier_metrics(scored: DataFrame) -> DataFrame:
 
 
 def train_classifiers(train: DataFrame, test: DataFrame, out_dir: str | None = None, only: list[str] | None = None) -> tuple[dict, DataFrame]:
-    """Grid-searched logistic regression (refit on all train rows) and an untuned forest, or ``only`` some of them."""
+    """Grid-searched logistic regression and an untuned forest, or ``only`` some of them."""
     train = train.withColumn("is_delayed", F.col("is_delayed").cast("double"))
     test = test.withColumn("is_delayed", F.col("is_delayed").cast("double"))
     n_train, n_test = train.count(), test.count()
-    forest = RandomForestClassifier(featuresCol="features_vector", labelCol="is_delayed", numTrees=FOREST_TREES, seed=MODEL_SEED)
-    models = {"random_forest": (forest, None)}
+    fitted, chosen, rows = {}, {}, []
     if not only or "logistic_regression" in only:
-        chosen = grid_search(train).where("chosen").first()
-        models = {"logistic_regression": (logistic(chosen["reg_param"], chosen["elastic_net_param"]), chosen)} | models
-    if only:
-        models = {name: models[name] for name in only}
-    fitted, rows = {}, []
-    for name, (est, params) in models.items():
-        model = est.fit(train)
-        fitted[name] = model
+        fitted["logistic_regression"], scores = tuned_logistic(train)
+        chosen["logistic_regression"] = scores.where("chosen").first()
+    if not only or "random_forest" in only:
+        forest = RandomForestClassifier(featuresCol="features_vector", labelCol="is_delayed", numTrees=FOREST_TREES, seed=MODEL_SEED)
+        fitted["random_forest"] = forest.fit(train)
+    for name, model in fitted.items():
+        params = chosen.get(name)
         if out_dir:
             model.write().overwrite().save(f"{out_dir}/{name}")
         row = _classifier_metrics(model.transform(test)).select(
