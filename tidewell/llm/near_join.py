@@ -14,6 +14,9 @@ families. Each set is sent to its family, where the exact similarity is
 computed. To count each document's links, all pairs of a family are compared.
 For the groups alone, links are searched breadth first, so a family of n copies
 costs about n comparisons.
+
+All tables here grow with the corpus. Joins are hinted to merge, as tables just
+small enough to broadcast would pile up in the driver's memory.
 """
 
 from __future__ import annotations
@@ -190,17 +193,17 @@ def close_sets(reps: DataFrame, percent: int) -> DataFrame:
     """Links between sets that share a signature and have close bitmaps; all truly similar sets are connected by them."""
     signs = reps.select("rep", "n", F.explode("signs").alias("sign"))
     shared = signs.groupBy("sign").agg(F.count(F.lit(1)).alias("members"), part_count().alias("parts")).where("members > 1")
-    meeting = cut_lineage(signs.join(shared, "sign"))
+    meeting = cut_lineage(signs.join(shared.hint("merge"), "sign"))
     small = meeting.where(F.col("members") <= SMALL_BUCKET)
     other = small.select("sign", F.col("rep").alias("b"), F.col("n").alias("n_b"))
     sized = F.least("n", "n_b") * 100 >= F.greatest("n", "n_b") * percent
-    pairs = small.join(other, "sign").where((F.col("rep") < F.col("b")) & sized).select(F.col("rep").alias("a"), "b").distinct()
+    pairs = small.join(other.hint("merge"), "sign").where((F.col("rep") < F.col("b")) & sized).select(F.col("rep").alias("a"), "b").distinct()
     side = lambda x: reps.select(F.col("rep").alias(x), F.col("n").alias(f"n_{x}"), F.col("bitmap").alias(f"bits_{x}"))
     # Sizes so close differ in bitmap width by one fold at most.
     fold = lambda x, y: f"if(size({x}) > size({y}), zip_with(slice({x}, 1, size({y})), slice({x}, size({y}) + 1, size({y})), (p, q) -> p ^ q), {x})"
     apart = F.expr(f"aggregate(zip_with({fold('bits_a', 'bits_b')}, {fold('bits_b', 'bits_a')}, (p, q) -> bit_count(p ^ q)), 0, (t, x) -> t + x)")
-    near = pairs.join(side("a"), "a").join(side("b"), "b").where(apart * (100 + percent) <= (F.col("n_a") + F.col("n_b")) * (100 - percent))
-    large = meeting.where(F.col("members") > SMALL_BUCKET).select("sign", "rep", "parts").join(reps.select("rep", "n", "bitmap"), "rep")
+    near = pairs.join(side("a").hint("merge"), "a").join(side("b").hint("merge"), "b").where(apart * (100 + percent) <= (F.col("n_a") + F.col("n_b")) * (100 - percent))
+    large = meeting.where(F.col("members") > SMALL_BUCKET).select("sign", "rep", "parts").join(reps.select("rep", "n", "bitmap").hint("merge"), "rep")
     spread = large.select("sign", "rep", "n", "bitmap", F.explode(tiles(F.col("parts"))).alias("tile"))
     return near.select("a", "b").unionByName(spread.groupBy("sign", "tile").applyInArrow(near_in_bucket(percent), "a long, b long")).distinct()
 
@@ -277,7 +280,7 @@ def token_sets(docs: DataFrame, members: DataFrame, size: int) -> DataFrame:
                 yield pa.RecordBatch.from_arrays([found.column("doc_id"), pa.array(sets, pa.binary())], ["rep", "tokens"])
 
     placed = docs.where("doc_id is not null").select("doc_id", "text", (F.pmod(F.xxhash64("doc_id"), F.lit(MEMBER_BITS)) + 1).alias("slot"))
-    return placed.mapInArrow(build, "rep long, tokens binary").join(members, "rep").dropDuplicates(["rep", "tokens"])
+    return placed.mapInArrow(build, "rep long, tokens binary").join(members.hint("merge"), "rep").dropDuplicates(["rep", "tokens"])
 
 
 def similar_documents(docs: DataFrame, words: int = 5, percent: int = 80, counted: bool = False) -> DataFrame:
@@ -300,20 +303,20 @@ def similar_documents(docs: DataFrame, words: int = 5, percent: int = 80, counte
         known.groupBy("key").agg(F.min("doc_id").alias("rep"), F.count(F.lit(1)).alias("copies"), *[F.first(c).alias(c) for c in ("n", "bitmap", "signs")])
     )
     families = components(close_sets(reps, percent))
-    members = families.select(F.col("node").alias("rep"), F.col("component").alias("family")).join(reps.select("rep", "n", "copies"), "rep")
+    members = families.select(F.col("node").alias("rep"), F.col("component").alias("family")).join(reps.select("rep", "n", "copies").hint("merge"), "rep")
     parts = members.groupBy("family").agg(part_count().alias("parts"))
     sets = token_sets(texts, members.drop("n"), words)
     # Each part of a family meets every other part once; a family of one part is one group.
-    spread = sets.join(parts, "family").select(
+    spread = sets.join(parts.hint("merge"), "family").select(
         "rep", "family", "tokens", "copies", part_of(F.col("parts")).alias("part"), F.explode(tiles(F.col("parts"))).alias("tile")
     )
     links = cut_lineage(spread.groupBy("family", "tile").applyInArrow(verify(percent, counted), "a long, b long, links long"))
     found = components(links.where("a != b")).select(F.col("node").alias("rep"), "component")
     others = links.where("a = b").groupBy(F.col("a").alias("rep")).agg(F.sum("links").alias("others"))
-    placed = reps.join(found, "rep", "left").join(others, "rep", "left").select(
+    placed = reps.join(found.hint("merge"), "rep", "left").join(others.hint("merge"), "rep", "left").select(
         "key", "copies", F.coalesce("component", "rep").alias("component"), (F.coalesce("others", F.lit(0)) + F.col("copies") - 1).alias("links")
     )
-    grouped = described.join(placed, (described["key"] == placed["key"]) & (described["n"] > 0) & described["doc_id"].isNotNull(), "left").select(
+    grouped = described.join(placed.hint("merge"), (described["key"] == placed["key"]) & (described["n"] > 0) & described["doc_id"].isNotNull(), "left").select(
         "doc_id",
         F.col("n").alias("n_shingles"),
         F.coalesce("component", "doc_id").alias("component_id"),
@@ -326,7 +329,7 @@ def similar_documents(docs: DataFrame, words: int = 5, percent: int = 80, counte
 def drop_similar(docs: DataFrame, words: int = 5, percent: int = 80) -> DataFrame:
     """The rows of ``docs`` without near duplicates: of each group, the document with the smallest doc_id stays."""
     gone = similar_documents(docs, words, percent).where("component_id != doc_id").select(F.col("doc_id").alias("gone_id"))
-    return docs.join(gone, docs["doc_id"] == gone["gone_id"], "left_anti")
+    return docs.join(gone.hint("merge"), docs["doc_id"] == gone["gone_id"], "left_anti")
 
 
 def corpus_near_groups(spark, folder: str) -> DataFrame:
