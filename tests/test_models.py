@@ -6,7 +6,7 @@ import pytest
 from pyspark.sql import functions as F
 
 from tidewell.plans import flights
-from tidewell.plans.models import COMPARISON_FIELDS, backtest, category_index, compare_models, forecast_delays, forest_importances, run_records
+from tidewell.plans.models import COMPARISON_FIELDS, backtest, category_index, compare_models, forecast_delays, forest_importances, prepared_split, run_records
 from tidewell.session import cut_lineage, new_work_dir
 
 
@@ -76,3 +76,9 @@ def test_forecasts_never_look_ahead(spark, sf001):
     assert moved and min(moved) > day
     errors = forecast_delays(silver, new_work_dir(spark, "forecast")).selectExpr("sqrt(avg(pow(arr_delay - prediction, 2))) model", "sqrt(avg(pow(arr_delay - baseline, 2))) mean").first()
     assert errors.model <= 1.2 * errors["mean"]
+
+
+def test_feature_rows_are_computed_once(spark, sf0001):
+    _, train, test = prepared_split(spark, sf0001)
+    plans = [df._jdf.queryExecution().executedPlan().toString() for df in (train, test)]
+    assert not any("Exchange" in plan or "flight_records" in plan for plan in plans)

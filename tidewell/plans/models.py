@@ -30,7 +30,7 @@ from tidewell.operators.conform import conform_flights
 from tidewell.operators.history import HISTORY_KEYS, delay_history
 from tidewell.plans import flights
 from tidewell.plans.reviews import prepared_reviews, train_sentiment
-from tidewell.session import cut_lineage, held, new_work_dir
+from tidewell.session import cut_lineage, held, new_work_dir, stored
 from tidewell.sources.tables import latest_batch
 
 TEST_YEAR = 2024
@@ -112,8 +112,12 @@ def split_sizes(train: DataFrame, test: DataFrame) -> DataFrame:
 
 
 def prepared_split(spark: SparkSession, data_dir: str, train_fit: bool = False) -> tuple[PipelineModel, DataFrame, DataFrame]:
-    """Encoders and the (train, test) split of the silver feature rows."""
-    rows = silver_rows(spark, data_dir)
+    """Encoders and the (train, test) split of the silver feature rows, which are computed once and stored."""
+    return encoded_split(stored(silver_rows(spark, data_dir), "feature-rows"), train_fit)
+
+
+def encoded_split(rows: DataFrame, train_fit: bool = False) -> tuple[PipelineModel, DataFrame, DataFrame]:
+    """Encoders and the (train, test) split of ``rows``, which are read several times."""
     fit_on = rows.where(F.col("year") < TEST_YEAR) if train_fit else None
     encoders, encoded = build_features(rows, fit_on)
     return encoders, *temporal_split(encoded.select(*REQUIRED, *feat.FEATURE_SOURCE_COLUMNS[:1]))
