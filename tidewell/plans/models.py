@@ -454,18 +454,19 @@ def _mismatches(name: str, scored: DataFrame, pairs: list[tuple[str, str]]) -> D
 def model_save_reload(spark: SparkSession, data_dir: str) -> DataFrame:
     """Save the delay and sentiment models, reload them from storage and count differing predictions."""
     out = new_work_dir(spark, "save-reload")
-    encoders, train, _ = prepared_split(spark, data_dir)
+    flown = stored(silver_rows(spark, data_dir), "feature-rows")
+    encoders, train, _ = encoded_split(flown)
     delay = delay_model(encoders, regressors()["linear_regression"].fit(train))
     delay.write().overwrite().save(f"{out}/delay")
-    test_rows = flights.silver_frame(spark, data_dir).where(F.col("year") == TEST_YEAR)
+    test_rows = flown.where(F.col("year") == TEST_YEAR)
     first = delay.transform(test_rows).select(*test_rows.columns, F.col("prediction").alias("_p1"))
     again = reload(spark, f"{out}/delay").transform(first)
     delay_check = _mismatches("linear_regression", again, [("_p1", "prediction")])
 
-    reviews = prepared_reviews(spark, data_dir).select("review_id", "text")
-    sentiment = train_sentiment(prepared_reviews(spark, data_dir))
+    reviews = stored(prepared_reviews(spark, data_dir).select("review_id", "text", "rating"), "reviews")
+    sentiment = train_sentiment(reviews)
     sentiment.write().overwrite().save(f"{out}/sentiment")
-    original = predict_sentiment(sentiment, reviews).select(
+    original = predict_sentiment(sentiment, reviews.select("review_id", "text")).select(
         "review_id", "text", F.col("sentiment").alias("_s1"), F.col("confidence").alias("_c1")
     )
     reloaded = predict_sentiment(reload(spark, f"{out}/sentiment"), original)
