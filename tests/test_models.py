@@ -5,8 +5,8 @@ from __future__ import annotations
 import pytest
 from pyspark.sql import functions as F
 
-from tidewell.plans import flights
-from tidewell.plans.models import COMPARISON_FIELDS, backtest, category_index, compare_models, forecast_delays, forest_importances, prepared_split, run_records
+from tidewell.plans import flights, models
+from tidewell.plans.models import COMPARISON_FIELDS, backtest, category_index, compare_models, dealt, forecast_delays, forest_importances, prepared_split, run_records
 from tidewell.session import cut_lineage, new_work_dir
 
 
@@ -82,3 +82,14 @@ def test_feature_rows_are_computed_once(spark, sf0001):
     _, train, test = prepared_split(spark, sf0001)
     plans = [df._jdf.queryExecution().executedPlan().toString() for df in (train, test)]
     assert not any("Exchange" in plan or "flight_records" in plan for plan in plans)
+
+
+def test_training_rows_are_dealt_evenly(spark, monkeypatch):
+    cores = spark.sparkContext.defaultParallelism
+    rows = spark.range(0, 1000 * cores, 1, 7 * cores).where("id % 7 != 3")
+    few = dealt(rows)
+    assert few.rdd.getNumPartitions() == cores
+    assert sorted(r.id for r in few.collect()) == sorted(r.id for r in rows.collect())
+    monkeypatch.setattr(models, "TASK_ROWS", 300)
+    sizes = dealt(rows).rdd.mapPartitions(lambda part: [sum(1 for _ in part)]).collect()
+    assert len(sizes) == 3 * cores and max(sizes) <= 300
