@@ -3,6 +3,7 @@
 from __future__ import annotations
 
 import pytest
+from pyspark.ml.linalg import Vectors, VectorUDT
 from pyspark.sql import functions as F
 
 from tidewell.plans import flights, models
@@ -93,3 +94,18 @@ def test_training_rows_are_dealt_evenly(spark, monkeypatch):
     monkeypatch.setattr(models, "TASK_ROWS", 300)
     sizes = dealt(rows).rdd.mapPartitions(lambda part: [sum(1 for _ in part)]).collect()
     assert len(sizes) == 3 * cores and max(sizes) <= 300
+
+
+def test_classifier_rows_are_scored_once(spark):
+    scored = spark.sparkContext.accumulator(0)
+
+    def probability(i):
+        scored.add(1)
+        return Vectors.dense(1 - i / 100, i / 100)
+
+    rows = spark.range(100).select(
+        (F.col("id") >= 40).cast("double").alias("is_delayed"), (F.col("id") >= 50).cast("double").alias("prediction"),
+        F.udf(probability, VectorUDT())("id").alias("probability"),
+    )
+    got = models._classifier_metrics(rows).first()
+    assert (got.accuracy, got.auc, scored.value) == (0.9, 1.0, 100)

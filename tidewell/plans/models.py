@@ -288,7 +288,8 @@ def logistic_grid_search(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def _classifier_metrics(scored: DataFrame) -> DataFrame:
-    scored = scored.withColumn("_score", vector_to_array("probability")[1])
+    # The metrics read the rows several times, so each row is scored once and stored.
+    scored = stored(scored.select("is_delayed", "prediction", vector_to_array("probability")[1].alias("_score")), "scored")
     base = metrics.classification_metrics(scored, "is_delayed", "prediction")
     auc = metrics.roc_auc(scored, "is_delayed", "_score").select("auc")
     return base.crossJoin(auc).select("accuracy", "f1", "auc")
