@@ -2,7 +2,10 @@
 
 from __future__ import annotations
 
+from threading import Barrier
+
 import pytest
+from pyspark.ml.evaluation import MulticlassClassificationEvaluator
 from pyspark.ml.linalg import Vectors, VectorUDT
 from pyspark.sql import functions as F
 
@@ -109,3 +112,17 @@ def test_classifier_rows_are_scored_once(spark):
     )
     got = models._classifier_metrics(rows).first()
     assert (got.accuracy, got.auc, scored.value) == (0.9, 1.0, 100)
+
+
+def test_grid_points_are_trained_two_at_a_time(spark, monkeypatch):
+    both = Barrier(2)
+
+    class Meeting(MulticlassClassificationEvaluator):
+        def evaluate(self, *args):
+            both.wait(60)
+            return super().evaluate(*args)
+
+    monkeypatch.setattr(models, "MulticlassClassificationEvaluator", Meeting)
+    rows = [(Vectors.dense(i % 10, i % 3), int(i % 10 > 4)) for i in range(200)]
+    _, scores = models.tuned_logistic(spark.createDataFrame(rows, ["features_vector", "is_delayed"]))
+    assert [(r.reg_param, r.elastic_net_param) for r in scores.collect()] == models.GRID

@@ -40,6 +40,8 @@ FOREST_TREES = 100
 BOOSTING_ROUNDS = 50
 GRID = [(0.01, 0.0), (0.01, 0.5), (0.1, 0.0), (0.1, 0.5)]
 GRID_FOLDS = 3
+# Grid points trained at a time, each with its own cached copy of the rows.
+GRID_AT_ONCE = 2
 # Training rows in one task, at most.
 TASK_ROWS = 250_000
 REQUIRED = ["features_vector", "arr_delay", "is_delayed", "year"]
@@ -273,7 +275,7 @@ def tuned_logistic(train: DataFrame, grid=GRID, folds: int = GRID_FOLDS, seed: i
     est = LogisticRegression(featuresCol="features_vector", labelCol="is_delayed")
     maps = [{est.regParam: r, est.elasticNetParam: e} for r, e in grid]
     evaluator = MulticlassClassificationEvaluator(labelCol="is_delayed", predictionCol="prediction", metricName="accuracy")
-    cv = CrossValidator(estimator=est, estimatorParamMaps=maps, evaluator=evaluator, numFolds=folds, seed=seed)
+    cv = CrossValidator(estimator=est, estimatorParamMaps=maps, evaluator=evaluator, numFolds=folds, seed=seed, parallelism=GRID_AT_ONCE)
     tuned = cv.fit(train.withColumn("is_delayed", F.col("is_delayed").cast("double")))
     best = max(range(len(grid)), key=lambda i: (tuned.avgMetrics[i], -i))
     rows = [(float(r), float(e), float(s), i == best) for i, ((r, e), s) in enumerate(zip(grid, tuned.avgMetrics, strict=True))]
