@@ -88,6 +88,12 @@ def test_feature_rows_are_computed_once(spark, sf0001):
     assert not any("Exchange" in plan or "flight_records" in plan for plan in plans)
 
 
+def test_counting_split_rows_encodes_none(spark, sf0001):
+    for side in prepared_split(spark, sf0001)[1:]:
+        plan = side.groupBy().count()._jdf.queryExecution().optimizedPlan().toString()
+        assert "UDF" in side._jdf.queryExecution().optimizedPlan().toString() and "UDF" not in plan
+
+
 def test_training_rows_are_dealt_evenly(spark, monkeypatch):
     cores = spark.sparkContext.defaultParallelism
     rows = spark.range(0, 1000 * cores, 1, 7 * cores).where("id % 7 != 3")

@@ -98,8 +98,11 @@ def feature_table_train_fit(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def temporal_split(features: DataFrame, test_year: int = TEST_YEAR, seed: int = SPLIT_SEED) -> tuple[DataFrame, DataFrame]:
-    """Train on years before ``test_year`` and test on it; a seeded 80/20 split if a side is empty."""
-    kept = features.na.drop(subset=REQUIRED)
+    """Train on years before ``test_year`` and test on it; a seeded 80/20 split if a side is empty.
+
+    The rows may be encoded or not; those without a label, a year or (if encoded) a vector are left out.
+    """
+    kept = features.na.drop(subset=[c for c in REQUIRED if c in features.columns])
     train = kept.where(F.col("year") < test_year)
     test = kept.where(F.col("year") == test_year)
     if train.isEmpty() or test.isEmpty():
@@ -121,10 +124,13 @@ def prepared_split(spark: SparkSession, data_dir: str, train_fit: bool = False)
 
 
 def encoded_split(rows: DataFrame, train_fit: bool = False) -> tuple[PipelineModel, DataFrame, DataFrame]:
-    """Encoders and the (train, test) split of ``rows``, which are read several times."""
-    fit_on = rows.where(F.col("year") < TEST_YEAR) if train_fit else None
-    encoders, encoded = build_features(rows, fit_on)
-    return encoders, *temporal_split(encoded.select(*REQUIRED, *feat.FEATURE_SOURCE_COLUMNS[:1]))
+    """Encoders and the (train, test) split of ``rows``, which are read several times.
+
+    Encoding costs more than all else here, so rows are split first: a filter on the vector would encode each row once more.
+    """
+    encoders = feat.fit_encoders(rows.where(F.col("year") < TEST_YEAR) if train_fit else rows)
+    train, test = (feat.encode(encoders, side).select(*REQUIRED, *feat.FEATURE_SOURCE_COLUMNS[:1]) for side in temporal_split(rows))
+    return encoders, train, test
 
 
 def dealt(train: DataFrame) -> DataFrame:
