@@ -94,6 +94,12 @@ def test_counting_split_rows_encodes_none(spark, sf0001):
         assert "UDF" in side._jdf.queryExecution().optimizedPlan().toString() and "UDF" not in plan
 
 
+def test_counting_the_rows_of_a_run_encodes_none(spark, sf0001, monkeypatch):
+    monkeypatch.setattr(models, "record_runs", lambda spark, train, test, *_: train.unionByName(test))
+    rows = models.model_run_records(spark, sf0001).groupBy().count()
+    assert "UDF" not in rows._jdf.queryExecution().optimizedPlan().toString()
+
+
 def test_training_rows_are_dealt_evenly(spark, monkeypatch):
     cores = spark.sparkContext.defaultParallelism
     rows = spark.range(0, 1000 * cores, 1, 7 * cores).where("id % 7 != 3")
